@@ -80,7 +80,7 @@ def parse_period_end(col) -> tuple:
     text = trim_ws(col)
     head = F.substring(text, 1, 10)
     date = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(head, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(head, "yyyy-MM-dd"))
     return date, F.length(text) > 10
 
 
