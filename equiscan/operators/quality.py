@@ -18,6 +18,8 @@ from equiscan.sources.landed import PRICE_COLUMNS, PRICE_START, master_keys
 AS_OF = dt.date(2026, 4, 20)
 PERIOD_END = dt.date(2025, 12, 31)
 INCOMPLETE_PERIOD_TYPES = ("annual", "quarterly")
+# RSI at or below which a stock counts as oversold for alerts.
+MAX_RSI_ALERT = 30
 # Largest magnitude a decimal(18,4) price column can hold.
 PRICE_LIMIT = 1e14
 

@@ -50,27 +50,33 @@ def prices_wide_to_long(wide: DataFrame, date_col: str = "Date",
 
     Every struct column becomes rows of (ticker, price_date, close, high,
     low); a NULL struct gives a padding row with three NULL prices, which is
-    kept.  NaN becomes NULL.
+    kept.  NaN becomes NULL.  Columns are addressed by position, so tickers
+    that differ only in case or surrounding spaces stay separate.
     """
-    tickers = [f.name for f in wide.schema.fields
-               if isinstance(f.dataType, T.StructType) and f.name not in id_cols]
+    fields = wide.schema.fields
     ids = [*id_cols, date_col]
+    safe = [f"_w{i}" for i in range(len(fields))]
+    renamed = wide.toDF(*safe)
+    by_name = {f.name: s for f, s in zip(fields, safe)}
+    tickers = [(s, f.name) for f, s in zip(fields, safe)
+               if isinstance(f.dataType, T.StructType) and f.name not in ids]
+    id_safe = [by_name[c] for c in ids]
     if not tickers:
         schema = T.StructType([*(wide.schema[c] for c in ids),
                                T.StructField("ticker", T.StringType()),
-                               T.StructField("bar", T.StructType([
-                                   T.StructField("Close", T.DoubleType()),
-                                   T.StructField("High", T.DoubleType()),
-                                   T.StructField("Low", T.DoubleType())]))])
-        long = wide.sparkSession.createDataFrame([], schema)
-    else:
-        bars = wide.select(*ids, *[F.struct(
-            F.col(f"`{t}`.Close").cast("double").alias("Close"),
-            F.col(f"`{t}`.High").cast("double").alias("High"),
-            F.col(f"`{t}`.Low").cast("double").alias("Low")).alias(t) for t in tickers])
-        long = bars.unpivot(ids, tickers, "ticker", "bar")
-    return long.select(*id_cols, F.col("ticker"),
-                       F.to_date(F.col(date_col)).alias("price_date"),
+                               T.StructField("price_date", T.DateType()),
+                               *(T.StructField(c, T.DoubleType())
+                                 for c in ("price_close", "price_high", "price_low"))])
+        return wide.sparkSession.createDataFrame([], schema).drop(date_col)
+    bars = renamed.select(*id_safe, *[F.struct(
+        F.col(f"{s}.Close").cast("double").alias("Close"),
+        F.col(f"{s}.High").cast("double").alias("High"),
+        F.col(f"{s}.Low").cast("double").alias("Low")).alias(s) for s, _ in tickers])
+    long = bars.unpivot(id_safe, [s for s, _ in tickers], "_col", "bar")
+    names = F.create_map(*[x for s, t in tickers for x in (F.lit(s), F.lit(t))])
+    return long.select(*[F.col(by_name[c]).alias(c) for c in id_cols],
+                       names[F.col("_col")].alias("ticker"),
+                       F.to_date(F.col(by_name[date_col])).alias("price_date"),
                        nan_to_null("bar.Close").alias("price_close"),
                        nan_to_null("bar.High").alias("price_high"),
                        nan_to_null("bar.Low").alias("price_low"))

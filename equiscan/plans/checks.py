@@ -16,13 +16,15 @@ from equiscan.plans.tables import StoredTables, freeze, loaded_tables, purge_tab
 from equiscan.session import job_dir
 from equiscan.sources.landed import master_keys, read_landed, read_master, read_price_bars
 from equiscan.sources.landed import read_income_statements
-from equiscan.store import TableStore
+from equiscan.store import TableStore, TableWrite
 
 AS_OF = quality.AS_OF
 PERIOD_END = quality.PERIOD_END
 TABLE_KEYS = {"stock_master": ["stock_id"], "stock_data": ["stock_id", "price_date"],
-              "stock_income_data": INCOME_KEY}
+              "stock_income_data": INCOME_KEY, "price_series": ["stock_id", "price_date"],
+              "statement_columns": ["source_seq"]}
 PURGE_ORDER = ("stock_income_data", "stock_data", "stock_master")
+STATE_TABLES = ("price_series", "statement_columns")
 
 
 def incomplete_stocks(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
@@ -42,18 +44,26 @@ def _read(store: TableStore) -> StoredTables:
                         store.read("stock_income_data"))
 
 
-def purge_store(store: TableStore, as_of: dt.date = AS_OF,
-                period_end: dt.date = PERIOD_END) -> list[tuple[str, int, int, int]]:
-    """Remove incomplete stocks from the three published tables at once.
+def purge_store(store: TableStore, as_of: dt.date = AS_OF, period_end: dt.date = PERIOD_END,
+                marks: dict | None = None) -> list[tuple[str, int, int, int]]:
+    """Remove incomplete stocks from the published tables, all in one version.
 
-    The key set is frozen first, so the three anti-joins see the same keys;
-    the purged tables are published in one catalog version.
+    The key set is frozen first, so every anti-join sees the same keys.  The
+    load state tables (``price_series``, ``statement_columns``), when present,
+    are purged too; bucketed tables keep their bucket layout.
     """
     before = _read(store)
     counts_before = {name: df.count() for name, df in _as_dict(before).items()}
     bad = freeze(quality.incomplete_stocks(before.stock_data, before.income, as_of, period_end))
-    after = purge_tables(before, bad)
-    store.publish(_as_dict(after), keys=TABLE_KEYS)
+    writes = {}
+    for name in (*PURGE_ORDER, *STATE_TABLES):
+        if not store.has(name):
+            continue
+        purged = quality.purge(store.read(name), bad)
+        buckets = store.num_buckets(name)
+        writes[name] = TableWrite(purged, TABLE_KEYS.get(name), "stock_id" if buckets else None,
+                                  buckets or 64)
+    store.publish(writes, marks=marks)
     now = _read(store)
     counts_after = {name: df.count() for name, df in _as_dict(now).items()}
     return [(name, counts_before[name], counts_before[name] - counts_after[name],

@@ -79,14 +79,17 @@ def income_load(spark: SparkSession, tables_dir: str, store_root: str | None = N
     """Run the income load and return the published ``stock_income_data``.
 
     The tickers whose statement fetch failed are published beside it as
-    ``income_failed_tickers``, in the same catalog version.
+    ``income_failed_tickers`` and rows with unparsable period ends as
+    ``income_quarantine``; ``statement_columns`` keeps the state that later
+    upserts build on.
     """
+    from equiscan.plans.incremental import publish_income_tables
+
     store = TableStore(spark, store_root or job_dir(spark, "income_load"))
     read = read_income_statements(spark, tables_dir)
-    rows = income_rows(statement_columns(read.rows))
-    store.publish({"stock_income_data": rows, "income_failed_tickers": read.failed_tickers,
-                   "income_quarantine": read.quarantine},
-                  keys={"stock_income_data": INCOME_KEY})
+    store.publish({"income_failed_tickers": read.failed_tickers,
+                   "income_quarantine": read.quarantine})
+    publish_income_tables(store, statement_columns(read.rows))
     return store.read("stock_income_data")
 
 
@@ -104,7 +107,7 @@ def dedupe_income(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ticker", "period_type", "period_end", "source_seq", "revenue", "net_income")
 
 
-def parse_period_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_period_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct period-end text with its date and whether it carries a time."""
     from equiscan.sources.landed import parse_period_end as parse
 

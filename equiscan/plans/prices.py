@@ -95,9 +95,16 @@ def publish_stock_data(store: TableStore, series: DataFrame) -> DataFrame:
 
 
 def price_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Run the price load and return the published ``stock_data``."""
+    """Run the price load and return the published ``stock_data``.
+
+    ``stock_data`` is published together with ``price_series`` (the winning
+    delivery per bar), which later incremental merges build on.
+    """
+    from equiscan.plans.incremental import publish_price_tables
+
     store = TableStore(spark, store_root or job_dir(spark, "price_load"))
-    return publish_stock_data(store, load_series(spark, tables_dir))
+    publish_price_tables(store, load_series(spark, tables_dir))
+    return store.read("stock_data")
 
 
 def price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +131,26 @@ def week_52_high(spark: SparkSession, tables_dir: str, window: int = HIGH_WINDOW
             .select(F.col("stock_id").cast("bigint"), "price_date", "week_52_high"))
 
 
+def rsi_state_rollforward(spark: SparkSession, tables_dir: str,
+                          state_date: dt.date | None = None) -> DataFrame:
+    """RSI state per stock after its last bar.
+
+    With ``state_date`` the state is first taken over the bars up to that
+    date and then rolled forward over the later bars, as a daily run does;
+    the result is the same either way.
+    """
+    from equiscan.operators.indicators import RSI_STATE_COLUMNS, roll_forward_rsi, rsi_state
+
+    series = load_series(spark, tables_dir)
+    if state_date is None:
+        state = rsi_state(series)
+    else:
+        early = rsi_state(series.where(F.col("price_date") <= F.lit(state_date)))
+        state = roll_forward_rsi(early, series.where(F.col("price_date") > F.lit(state_date)))
+    return state.select(F.col("stock_id").cast("bigint").alias("stock_id"),
+                        *RSI_STATE_COLUMNS[1:5], F.col("deltas").cast("bigint"), "rsi")
+
+
 def dedupe_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One landed bar per normalised ticker and day; the latest fetch wins."""
     from equiscan.operators.dedupe import dedupe_price_bars as dedupe

@@ -2,19 +2,26 @@
 
 Plain Parquet folders cannot be updated in place, and overwriting a folder
 that is being read breaks its readers.  A ``TableStore`` therefore writes
-every new table content to a fresh snapshot folder and publishes it by
-writing a new, numbered catalog file that names the current snapshot parts of
-every table.  Readers resolve a table through the newest catalog file, so
-they see either the whole old or the whole new content, never a mix:
+every new table content to a fresh part folder and publishes it by writing a
+new, numbered catalog file that names the current parts of every table.
+Readers resolve a table through the newest catalog file, so they see either
+the whole old or the whole new content, never a mix::
 
     <root>/_catalog/v0000000000000000001.json
-    <root>/<table>/part-<stamp>-<uuid>/*.parquet
+    <root>/<table>/part-<stamp>-<uuid>/...
 
 Publishing several tables in one catalog version makes them change together
-(the purge removes a stock from three tables at once).  A snapshot is
-checked before its catalog version is written; a failed check or a failed
-write leaves the previous version current, and the rejected snapshot folder,
-which this run created, is removed.
+(the purge removes a stock from three tables at once).  A catalog version
+can also carry marks, such as the last micro-batch a stream applied, so a
+replayed batch is recognised.
+
+A table may be bucketed: its rows carry a bucket number (a hash of the
+stock id) and each bucket lives in its own folder.  An incremental write
+replaces only the buckets it touches; every other bucket keeps its files.
+
+A snapshot is checked before its catalog version is written; a failed check
+or a failed write leaves the previous version current, and the rejected part
+folder, which this run created, is removed.
 """
 
 from __future__ import annotations
@@ -22,18 +29,49 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CATALOG = "_catalog"
 DUP_FLAG = "_dup_key"
+BUCKET = "_bucket"
 
 
 class PublishError(RuntimeError):
-    """A snapshot failed its checks; nothing was published."""
+    """A snapshot failed its checks, or another writer published first."""
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """Bucket number of a key: its Murmur3 hash modulo the bucket count.
+
+    This is the hash Spark's hash partitioning uses, so rows that come out of
+    an exchange on the key with as many partitions as buckets are written one
+    bucket per task.
+    """
+    col = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.hash(col), F.lit(buckets)).cast("int")
+
+
+@dataclass
+class TableWrite:
+    """New content for one table.
+
+    ``keys`` is checked for uniqueness before publishing.  With
+    ``bucket_by`` the rows are written per bucket of that column; with
+    ``replace_buckets`` only those buckets change (the others keep their
+    current content), otherwise the whole table is replaced.  With
+    ``append`` the rows are added as a new part beside the existing ones.
+    """
+
+    df: DataFrame
+    keys: list[str] | None = None
+    bucket_by: str | None = None
+    buckets: int = 64
+    replace_buckets: list[int] | None = None
+    append: bool = False
 
 
 @dataclass
@@ -56,8 +94,10 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
     def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` with ``text``; False if it already exists."""
+        """Create ``p`` holding ``text``; False if it already exists."""
         fs = self._fs(p)
+        if fs.exists(self._path(p)):
+            return False
         try:
             out = fs.create(self._path(p), False)
         except Exception as exc:
@@ -82,6 +122,13 @@ class _Fs:
         self._fs(p).delete(self._path(p), True)
 
 
+@dataclass
+class _Written:
+    rel: str
+    schema: T.StructType
+    buckets: dict[str, str] = field(default_factory=dict)
+
+
 class TableStore:
     """A folder of snapshot tables published through a versioned catalog."""
 
@@ -102,83 +149,144 @@ class TableStore:
         return sorted(out)
 
     def catalog(self) -> dict:
-        """The current catalog: ``{"version": n, "tables": {...}}``."""
+        """The current catalog: ``{"version": n, "tables": {...}, "marks": {...}}``."""
         versions = self._versions()
         if not versions:
-            return {"version": 0, "tables": {}}
+            return {"version": 0, "tables": {}, "marks": {}}
         text = self._fs.read_text(f"{self._catalog_dir()}/v{versions[-1]:019d}.json")
-        return json.loads(text)
+        cat = json.loads(text)
+        cat.setdefault("marks", {})
+        return cat
 
     def tables(self) -> list[str]:
         return sorted(self.catalog()["tables"])
 
-    def _commit(self, base: dict, changes: dict[str, dict]) -> int:
+    def mark(self, name: str, default=None):
+        return self.catalog()["marks"].get(name, default)
+
+    def _commit(self, base: dict, changes: dict[str, dict], marks: dict | None = None) -> int:
         version = base["version"] + 1
         tables = dict(base["tables"])
         tables.update(changes)
-        body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
+        all_marks = dict(base.get("marks", {}))
+        all_marks.update(marks or {})
+        body = json.dumps({"version": version, "tables": tables, "marks": all_marks},
+                          sort_keys=True)
         path = f"{self._catalog_dir()}/v{version:019d}.json"
         if not self._fs.create_exclusive(path, body):
             raise PublishError(f"catalog version {version} was published concurrently")
         return version
 
     # ------------------------------------------------------------ reading
-    def read(self, name: str) -> DataFrame:
-        """The published content of ``name`` (empty with its schema if no rows)."""
+    def _paths(self, entry: dict) -> list[str]:
+        rels = list(entry.get("parts", [])) + sorted(entry.get("buckets", {}).values())
+        return [f"{self.root}/{p}" for p in rels]
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The published content of ``name`` (empty with its schema if no rows).
+
+        For a bucketed table, ``buckets`` limits the read to those buckets'
+        folders, so an incremental job scans only what it rewrites.
+        """
         entry = self.catalog()["tables"].get(name)
         if entry is None:
             raise KeyError(f"table {name!r} is not published in {self.root}")
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        parts = [f"{self.root}/{p}" for p in entry["parts"]]
-        if not parts:
+        if buckets is not None:
+            if "buckets" not in entry:
+                raise ValueError(f"table {name!r} is not bucketed")
+            wanted = {str(b) for b in buckets}
+            entry = {"buckets": {b: p for b, p in entry["buckets"].items() if b in wanted}}
+        paths = self._paths(entry)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def num_buckets(self, name: str) -> int | None:
+        return self.catalog()["tables"].get(name, {}).get("num_buckets")
+
+    def has(self, name: str) -> bool:
+        return name in self.catalog()["tables"]
 
     # ------------------------------------------------------------ writing
-    def _write_part(self, name: str, df: DataFrame, keys: list[str] | None) -> tuple[str, T.StructType]:
+    def _check_keys(self, name: str, path_df: DataFrame, keys: list[str]) -> None:
+        dups = path_df.groupBy(*keys).count().where("count > 1").limit(1).count()
+        if dups:
+            raise PublishError(f"{name}: key {keys} is not unique; not published")
+
+    def _write(self, name: str, w: TableWrite) -> _Written:
         rel = f"{name}/part-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{rel}"
+        df = w.df
         has_flag = DUP_FLAG in df.columns
         obs = Observation(f"checks_{uuid.uuid4().hex[:8]}")
         if has_flag:
             df = df.observe(obs, F.count_if(F.col(DUP_FLAG)).alias("dups")).drop(DUP_FLAG)
-        schema = df.schema
         try:
-            df.write.mode("errorifexists").parquet(path)
-            if has_flag:
-                dups = obs.get["dups"]
-            elif keys:
-                written = self.spark.read.schema(schema).parquet(path)
-                dups = written.groupBy(*keys).count().where("count > 1").limit(1).count()
+            if w.bucket_by:
+                data = df.withColumn(BUCKET, bucket_of(w.bucket_by, w.buckets))
+                schema = df.schema
+                data.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
             else:
-                dups = 0
-            if dups:
-                raise PublishError(f"{name}: key {keys} is not unique; not published")
+                schema = df.schema
+                df.write.mode("errorifexists").parquet(path)
+            if has_flag:
+                if obs.get["dups"]:
+                    raise PublishError(f"{name}: key {w.keys} is not unique; not published")
+            elif w.keys:
+                self._check_keys(name, self.spark.read.schema(schema).parquet(path), w.keys)
         except Exception:
             if self._fs.exists(path):
                 self._fs.delete(path)
             raise
-        return rel, schema
-
-    def publish(self, tables: dict[str, DataFrame],
-                keys: dict[str, list[str]] | None = None) -> int:
-        """Replace each named table by the given content, all in one version.
-
-        ``keys`` names the unique key of a table.  A frame carrying a boolean
-        ``_dup_key`` column has its key checked while it is written (the flag
-        marks a row repeating the previous row's key in key order); otherwise
-        the written snapshot is grouped by the key.  Any duplicate refuses the
-        whole publish.
+        out = _Written(rel, schema)
+        if w.bucket_by:
+            for leaf in self._fs.list_names(path):
+                if leaf.startswith(f"{BUCKET}="):
+                    out.buckets[leaf.split("=", 1)[1]] = f"{rel}/{leaf}"
+        return out
+
+    def publish(self, tables: dict[str, DataFrame | TableWrite],
+                keys: dict[str, list[str]] | None = None,
+                marks: dict | None = None, expect_version: int | None = None) -> int:
+        """Replace the named tables' content, all in one catalog version.
+
+        A frame carrying a boolean ``_dup_key`` column has its key checked
+        while it is written (the flag marks a row repeating the previous
+        row's key in key order); otherwise the written part is grouped by the
+        key.  Any duplicate refuses the whole publish.  ``marks`` are stored
+        with the version.  With ``expect_version`` the publish fails if
+        another version was published since.
         """
         base = self.catalog()
-        written: dict[str, dict] = {}
+        if expect_version is not None and base["version"] != expect_version:
+            raise PublishError("the catalog changed since it was read")
+        changes: dict[str, dict] = {}
         made: list[str] = []
         try:
-            for name, df in tables.items():
-                rel, schema = self._write_part(name, df, (keys or {}).get(name))
-                made.append(rel)
-                written[name] = {"parts": [rel], "schema": schema.json()}
-            return self._commit(base, written)
+            for name, spec in tables.items():
+                w = spec if isinstance(spec, TableWrite) else TableWrite(spec)
+                if w.keys is None and keys and name in keys:
+                    w.keys = keys[name]
+                written = self._write(name, w)
+                made.append(written.rel)
+                entry = {"schema": written.schema.json(), "parts": []}
+                if w.bucket_by:
+                    old = base["tables"].get(name, {}).get("buckets", {})
+                    if w.replace_buckets is None:
+                        current = {}
+                    else:
+                        drop = {str(b) for b in w.replace_buckets}
+                        current = {b: p for b, p in old.items() if b not in drop}
+                    current.update(written.buckets)
+                    entry.update({"buckets": current, "bucket_by": w.bucket_by,
+                                  "num_buckets": w.buckets})
+                elif w.append:
+                    entry["parts"] = list(base["tables"].get(name, {}).get("parts", [])) + [written.rel]
+                else:
+                    entry["parts"] = [written.rel]
+                changes[name] = entry
+            return self._commit(base, changes, marks)
         except Exception:
             for rel in made:
                 self._fs.delete(f"{self.root}/{rel}")
@@ -187,8 +295,8 @@ class TableStore:
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> int:
         """Add rows to ``name`` as a new part, leaving existing parts untouched.
 
-        With ``schema`` the rows are fitted to it first (extra columns
-        dropped).  An empty frame changes nothing.
+        With ``schema`` (or the table's stored schema) the rows are fitted
+        first: extra columns are dropped.  An empty frame changes nothing.
         """
         from equiscan.schemas import conform_to_schema
 
@@ -201,12 +309,14 @@ class TableStore:
             if entry is None:
                 return self._commit(base, {name: {"parts": [], "schema": df.schema.json()}})
             return base["version"]
-        rel, written_schema = self._write_part(name, df, None)
-        parts = (entry["parts"] if entry else []) + [rel]
+        written = self._write(name, TableWrite(df))
+        parts = (entry["parts"] if entry else []) + [written.rel]
+        new_entry = dict(entry or {})
+        new_entry.update({"parts": parts, "schema": written.schema.json()})
         try:
-            return self._commit(base, {name: {"parts": parts, "schema": written_schema.json()}})
+            return self._commit(base, {name: new_entry})
         except Exception:
-            self._fs.delete(f"{self.root}/{rel}")
+            self._fs.delete(f"{self.root}/{written.rel}")
             raise
 
     def create_empty(self, name: str, schema: T.StructType) -> int:
