@@ -38,13 +38,19 @@ def _zero_or_null(c: Column) -> Column:
     return c.isNull() | (c == 0)
 
 
+def incomplete_period(period_end: dt.date = PERIOD_END,
+                      period_types: tuple[str, ...] = INCOMPLETE_PERIOD_TYPES) -> Column:
+    """True for an income row at ``period_end`` with zero or missing amounts."""
+    return ((F.col("period_end") == F.lit(period_end))
+            & F.col("period_type").isin(*period_types)
+            & (_zero_or_null(F.col("revenue")) | _zero_or_null(F.col("net_income"))))
+
+
 def incomplete_income_periods(income: DataFrame, period_end: dt.date = PERIOD_END,
                               period_types: tuple[str, ...] = INCOMPLETE_PERIOD_TYPES
                               ) -> DataFrame:
     """Income rows at ``period_end`` with zero or missing revenue or net income."""
-    return (income.where((F.col("period_end") == F.lit(period_end))
-                         & F.col("period_type").isin(*period_types)
-                         & (_zero_or_null(F.col("revenue")) | _zero_or_null(F.col("net_income"))))
+    return (income.where(incomplete_period(period_end, period_types))
             .select("stock_id", "period_type", "period_end", "revenue", "net_income"))
 
 

@@ -21,6 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +50,34 @@ def _affected(df: DataFrame, buckets: int) -> list[int]:
 # ---------------------------------------------------------------- prices
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached while several writes read it; lost blocks are recomputed."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def by_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Hash-partition on ``stock_id`` into one partition per bucket.
+
+    The series windows reuse this partitioning, and each write task then
+    holds exactly one bucket, so a bucket is written as one file set.
+    """
+    return df.repartition(buckets, "stock_id")
+
+
 def price_writes(series: DataFrame, buckets: int, replace: list[int] | None) -> dict:
+    """Writes of ``price_series`` and ``stock_data`` from a bucket-partitioned series.
+
+    ``price_series`` comes out of a grouping on its key, so it is unique by
+    construction; ``stock_data`` is checked while it is written.
+    """
     stock_data = to_stock_data(with_indicators(series), flag_duplicates=True)
     return {
-        "price_series": TableWrite(series, PRICE_KEY, "stock_id", buckets, replace),
+        "price_series": TableWrite(series, None, "stock_id", buckets, replace),
         "stock_data": TableWrite(stock_data, PRICE_KEY, "stock_id", buckets, replace),
     }
 
@@ -58,7 +85,8 @@ def price_writes(series: DataFrame, buckets: int, replace: list[int] | None) ->
 def publish_price_tables(store: TableStore, series: DataFrame, buckets: int = PRICE_BUCKETS,
                          marks: dict | None = None) -> int:
     """Publish ``price_series`` and ``stock_data`` computed from ``series``."""
-    return store.publish(price_writes(series, buckets, None), marks=marks)
+    with persisted(by_bucket(series, buckets)) as cached:
+        return store.publish(price_writes(cached, buckets, None), marks=marks)
 
 
 def price_merge_writes(store: TableStore, new_rows: DataFrame, master: DataFrame,
@@ -72,7 +100,7 @@ def price_merge_writes(store: TableStore, new_rows: DataFrame, master: DataFrame
     stored = store.read("price_series", affected).select(
         "stock_id", "price_date", "batch_id", "fetched_at",
         "price_close", "price_high", "price_low")
-    merged = latest_bar(stored.unionByName(incoming), PRICE_KEY)
+    merged = by_bucket(latest_bar(stored.unionByName(incoming), PRICE_KEY), buckets)
     return price_writes(merged, buckets, affected), affected
 
 
@@ -84,7 +112,11 @@ def merge_price_rows(store: TableStore, new_rows: DataFrame, master: DataFrame,
     their stored rows unchanged.
     """
     writes, affected = price_merge_writes(store, new_rows, master, start)
-    if writes or marks:
+    if not writes:
+        if marks:
+            store.publish({}, marks=marks)
+        return affected
+    with persisted(writes["price_series"].df):
         store.publish(writes, marks=marks)
     return affected
 
@@ -102,8 +134,9 @@ def merge_columns(columns: DataFrame) -> DataFrame:
 
 def income_writes(columns: DataFrame, income: DataFrame, buckets: int,
                   replace: list[int] | None) -> dict:
+    """Writes of the income tables; both come out of groupings on their keys."""
     return {
-        "statement_columns": TableWrite(columns, ["source_seq"], "stock_id", buckets, replace),
+        "statement_columns": TableWrite(columns, None, "stock_id", buckets, replace),
         "stock_income_data": TableWrite(income, INCOME_KEY, "stock_id", buckets, replace),
     }
 
@@ -111,11 +144,12 @@ def income_writes(columns: DataFrame, income: DataFrame, buckets: int,
 def publish_income_tables(store: TableStore, columns: DataFrame, buckets: int = INCOME_BUCKETS,
                           marks: dict | None = None) -> int:
     """Publish ``statement_columns`` and ``stock_income_data`` (ids = source_seq)."""
-    kept = first_statement(columns, INCOME_KEY).withColumn("id", F.col("source_seq"))
-    income = conform_to_schema(kept, STOCK_INCOME_DATA, INCOME_KEY)
-    max_id = columns.agg(F.max("source_seq")).first()[0] or 0
-    return store.publish(income_writes(columns, income, buckets, None),
-                         marks={MAX_INCOME_ID: int(max_id), **(marks or {})})
+    with persisted(by_bucket(columns, buckets)) as cached:
+        kept = first_statement(cached, INCOME_KEY).withColumn("id", F.col("source_seq"))
+        income = conform_to_schema(kept, STOCK_INCOME_DATA, INCOME_KEY)
+        max_id = cached.agg(F.max("source_seq")).first()[0] or 0
+        return store.publish(income_writes(cached, income, buckets, None),
+                             marks={MAX_INCOME_ID: int(max_id), **(marks or {})})
 
 
 def income_merge_writes(store: TableStore, new_items: DataFrame, master: DataFrame
@@ -129,7 +163,8 @@ def income_merge_writes(store: TableStore, new_items: DataFrame, master: DataFra
     if not affected:
         return {}, [], {}
     stored_cols = store.read("statement_columns", affected)
-    columns = merge_columns(stored_cols.unionByName(incoming.select(*stored_cols.columns)))
+    columns = by_bucket(merge_columns(
+        stored_cols.unionByName(incoming.select(*stored_cols.columns))), buckets)
     kept = first_statement(columns, INCOME_KEY)
     stored_ids = store.read("stock_income_data", affected).select(*INCOME_KEY, "id")
     with_ids = kept.join(stored_ids, INCOME_KEY, "left")
@@ -153,6 +188,10 @@ def merge_income_rows(store: TableStore, new_items: DataFrame, master: DataFrame
     its id and a new key gets an id above the largest id ever assigned.
     """
     writes, affected, id_marks = income_merge_writes(store, new_items, master)
-    if writes or marks:
+    if not writes:
+        if marks:
+            store.publish({}, marks=marks)
+        return affected
+    with persisted(writes["statement_columns"].df):
         store.publish(writes, marks={**id_marks, **(marks or {})})
     return affected

@@ -17,7 +17,7 @@ from equiscan.functions import (
     dip, dip_pct, in_billions, net_margin_label, profitability, pullback_category, rsi_level)
 from equiscan.operators.quality import AS_OF, PERIOD_END
 from equiscan.operators.ranking import with_global_rank
-from equiscan.plans.tables import StoredTables, loaded_tables, purged_tables
+from equiscan.plans.tables import StoredTables, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
 from equiscan.sources.landed import read_landed
 from equiscan.operators.universe import refresh_index_flag
@@ -100,7 +100,7 @@ def stock_screen(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                  period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END,
                  min_price: float = MIN_PRICE) -> DataFrame:
     """Flagship screen over the purged tables with filled sectors."""
-    return screen(purged_tables(spark, tables_dir, as_of, period_end),
+    return screen(screen_tables(spark, tables_dir, as_of, period_end),
                   as_of, period_type, period_end, min_price)
 
 
@@ -112,7 +112,7 @@ def oversold_candidates(spark: SparkSession, tables_dir: str, max_rsi: float = M
 
 def index_member_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The screen limited to current index members, renumbered as ``member_rank``."""
-    tables = purged_tables(spark, tables_dir)
+    tables = screen_tables(spark, tables_dir)
     members = current_members(read_landed(spark, tables_dir, "index_pages"))
     flagged = refresh_index_flag(tables.master, members)
     ranked = screen(tables)
@@ -125,7 +125,7 @@ def index_member_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_latest_fiscal_year(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                               min_price: float = MIN_PRICE) -> DataFrame:
     """The screen with each stock's latest annual statement on or before ``as_of``."""
-    tables = purged_tables(spark, tables_dir, as_of)
+    tables = screen_tables(spark, tables_dir, as_of)
     annual = tables.income.where((F.col("period_type") == F.lit(PERIOD_TYPE))
                                  & (F.col("period_end") <= F.lit(as_of)))
     latest = (annual.groupBy("stock_id")
@@ -147,7 +147,7 @@ def screen_history(spark: SparkSession, tables_dir: str, period_type: str = PERI
     candidates are ranked in their own window partition, so dates spread
     over tasks; a date holds at most one row per stock.
     """
-    tables = purged_tables(spark, tables_dir)
+    tables = screen_tables(spark, tables_dir)
     income = tables.income.where((F.col("period_type") == F.lit(period_type))
                                  & (F.col("period_end") == F.lit(period_end)))
     rows = screen_frame(tables.stock_data, income, tables.master, min_price)

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from equiscan.operators.quality import AS_OF, PERIOD_END, incomplete_stocks, purge
+from equiscan.operators.quality import (
+    AS_OF, PERIOD_END, incomplete_period, incomplete_stocks, purge)
 from equiscan.operators.universe import fill_missing_sector
 from equiscan.plans.income import compute_income_data
 from equiscan.plans.prices import compute_stock_data
@@ -64,3 +66,26 @@ def purged_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     if fill_sectors:
         out.master = fill_missing_sector(out.master)
     return out
+
+
+def screen_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                  period_end: dt.date = PERIOD_END) -> StoredTables:
+    """Purged tables for screens, which inner-join bars to income and master.
+
+    Both purge rules become window flags over one stock's rows, evaluated in
+    the pass that already partitions the table by stock: bars of a stock
+    whose ``as_of`` bar has no 52-week high are dropped, and income rows of a
+    stock with an incomplete period are dropped.  A stock removed by either
+    rule then has no bars or no income rows, so the screens' inner joins drop
+    it entirely; the master needs no purge of its own.  Sectors are filled.
+    """
+    master = read_master(spark, tables_dir)
+    per_stock = Window.partitionBy("stock_id")
+    bars = compute_stock_data(spark, tables_dir, master)
+    missing_high = (F.col("price_date") == F.lit(as_of)) & F.col("week_52_high").isNull()
+    bars = (bars.withColumn("_purge", F.max(missing_high).over(per_stock))
+            .where(~F.col("_purge")).drop("_purge"))
+    income = compute_income_data(spark, tables_dir, master)
+    income = (income.withColumn("_purge", F.max(incomplete_period(period_end)).over(per_stock))
+              .where(~F.col("_purge")).drop("_purge"))
+    return StoredTables(fill_missing_sector(master), bars, income)
