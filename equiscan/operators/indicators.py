@@ -63,6 +63,9 @@ def with_decayed_sums(df: DataFrame, values: dict[str, Column], r: float,
     """
     size = block or decay_block(r)
     log_r = math.log(r)
+    if 2 * size * log_r > math.log(1e-200):
+        # Only the two previous blocks are carried; older ones must be negligible.
+        raise ValueError(f"block of {size} bars is too short for decay factor {r}")
     blk, off = "_dblk", "_doff"
     df = df.withColumns({blk: F.floor(F.col(pos) / F.lit(size)),
                          off: F.col(pos) % F.lit(size)})

@@ -1,45 +1,10 @@
--- Stored daily prices with RSI (period 14) and 52-week high, computed from
--- landed bars: latest delivery per (stock, day), then per-stock windows.
--- RSI uses unblocked decayed sums: G_i = r^i * sum_k r^-k * gain_k, r = 13/14.
-WITH bars AS (
-    SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS ticker,
-           price_date, batch_id, fetched_at,
-           CASE WHEN lower(CAST(price_close AS VARCHAR)) NOT LIKE '%nan' THEN price_close END AS price_close,
-           CASE WHEN lower(CAST(price_high AS VARCHAR)) NOT LIKE '%nan' THEN price_high END AS price_high,
-           CASE WHEN lower(CAST(price_low AS VARCHAR)) NOT LIKE '%nan' THEN price_low END AS price_low
-    FROM price_bars
-    WHERE price_date >= DATE '2023-01-01'
-),
-ranked AS (
-    SELECT m.stock_id, b.price_date, b.price_close, b.price_high, b.price_low,
-           row_number() OVER (
-               PARTITION BY m.stock_id, b.price_date
-               ORDER BY b.fetched_at DESC, b.batch_id DESC, (b.price_close IS NULL),
-                        b.price_close DESC NULLS LAST, b.price_high DESC NULLS LAST,
-                        b.price_low DESC NULLS LAST) AS rn
-    FROM bars b JOIN stock_master m ON b.ticker = m.ticker
-),
-series AS (
-    SELECT stock_id, price_date, price_close, price_high, price_low,
-           row_number() OVER (PARTITION BY stock_id ORDER BY price_date) - 1 AS i,
-           price_close - lag(price_close) OVER (PARTITION BY stock_id ORDER BY price_date) AS delta
-    FROM ranked WHERE rn = 1
-),
-sums AS (
-    SELECT *,
-           sum(CASE WHEN delta > 0 THEN delta ELSE 0 END * pow(14.0 / 13.0, i)) OVER w AS g,
-           sum(abs(delta) * pow(14.0 / 13.0, i)) OVER w AS a,
-           count(delta) OVER w AS n,
-           max(price_high) OVER (PARTITION BY stock_id ORDER BY price_date
-                                 ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) AS hi
-    FROM series
-    WINDOW w AS (PARTITION BY stock_id ORDER BY price_date ROWS UNBOUNDED PRECEDING)
-)
-SELECT stock_id,
-       price_date,
+-- uses: rsi_components
+-- Stored daily prices with RSI (period 14) and 52-week high, rounded to the
+-- stored types.
+SELECT stock_id, price_date,
        CAST(round(price_close, 4) AS DECIMAL(18, 4)) AS price_close,
        CAST(round(price_high, 4) AS DECIMAL(18, 4)) AS price_high,
        CAST(round(price_low, 4) AS DECIMAL(18, 4)) AS price_low,
-       CAST(round(CASE WHEN n >= 14 AND a > 0 THEN 100 * g / a END, 2) AS DECIMAL(6, 2)) AS rsi,
-       CAST(round(hi, 4) AS DECIMAL(18, 4)) AS week_52_high
-FROM sums
+       CAST(round(rsi, 2) AS DECIMAL(6, 2)) AS rsi,
+       CAST(round(high_252, 4) AS DECIMAL(18, 4)) AS week_52_high
+FROM rsi_components

@@ -1,32 +1,10 @@
--- Stored income rows from landed statement line items: one row per statement
--- column (source_seq) of a known ticker with a valid period end, then the
--- smallest source_seq per (stock_id, period_type, period_end).
-WITH items AS (
-    SELECT m.stock_id, s.source_seq, s.period_type, s.line_item,
-           TRY_CAST(CASE WHEN regexp_matches(substr(regexp_replace(s.period_end, '^\s+|\s+$', '', 'g'), 1, 10),
-                                             '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
-                         THEN substr(regexp_replace(s.period_end, '^\s+|\s+$', '', 'g'), 1, 10) END AS DATE)
-               AS period_end,
-           CASE WHEN lower(CAST(s.value AS VARCHAR)) NOT LIKE '%nan' THEN s.value END AS value
-    FROM income_statements s
-    JOIN stock_master m ON upper(regexp_replace(s.ticker, '^\s+|\s+$', '', 'g')) = m.ticker
-),
-columns_ AS (
-    SELECT source_seq, min(stock_id) AS stock_id, min(period_type) AS period_type,
-           min(period_end) AS period_end,
-           max(CASE WHEN line_item = 'Total Revenue' THEN value END) AS revenue,
-           max(CASE WHEN line_item = 'Net Income' THEN value END) AS net_income
-    FROM items
-    WHERE period_end IS NOT NULL
-    GROUP BY source_seq
-),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY stock_id, period_type, period_end
-                                 ORDER BY source_seq) AS rn
-    FROM columns_
-)
+-- uses: statement_columns
+-- Stored income rows: the smallest source_seq per (stock_id, period_type,
+-- period_end), amounts rounded to cents; the id is that source_seq.
 SELECT source_seq AS id, stock_id, period_type, period_end,
        CAST(round(revenue, 2) AS DECIMAL(20, 2)) AS revenue,
        CAST(round(net_income, 2) AS DECIMAL(20, 2)) AS net_income
-FROM ranked
+FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, period_type, period_end
+                                   ORDER BY source_seq) AS rn
+      FROM statement_columns)
 WHERE rn = 1
