@@ -3,21 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from equiscan.session import build_session  # noqa: E402
-
-
-def tables_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from equiscan.session import build_session
+from frames import tables_root
 
 
 @pytest.fixture(scope="session")
