@@ -35,12 +35,24 @@ from equiscan.schemas import STOCK_INCOME_DATA, conform_to_schema
 from equiscan.sources.landed import PRICE_START
 from equiscan.store import BUCKET, TableStore, TableWrite, bucket_of
 
+# Fewest buckets a first publish uses; more when the session shuffles wider.
 PRICE_BUCKETS = 64
 INCOME_BUCKETS = 16
 PRICE_KEY = ["stock_id", "price_date"]
 MAX_INCOME_ID = "max_income_id"
 
 
+def bucket_count(spark, minimum: int) -> int:
+    """Buckets for a first publish: ``minimum``, or the shuffle width if larger.
+
+    A bucket is written by one task, so the count follows the parallelism the
+    session is sized for: a cluster that shuffles into thousands of
+    partitions gets thousands of buckets instead of a few huge ones.  Later
+    merges read the count back from the catalog.
+    """
+    return max(minimum, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _affected(df: DataFrame, buckets: int) -> list[int]:
     """Distinct buckets of the stocks in ``df``: at most ``buckets`` values."""
     rows = df.select(bucket_of("stock_id", buckets).alias(BUCKET)).distinct().collect()
@@ -82,9 +94,10 @@ def price_writes(series: DataFrame, buckets: int, replace: list[int] | None) ->
     }
 
 
-def publish_price_tables(store: TableStore, series: DataFrame, buckets: int = PRICE_BUCKETS,
+def publish_price_tables(store: TableStore, series: DataFrame, buckets: int | None = None,
                          marks: dict | None = None) -> int:
     """Publish ``price_series`` and ``stock_data`` computed from ``series``."""
+    buckets = buckets or bucket_count(store.spark, PRICE_BUCKETS)
     with persisted(by_bucket(series, buckets)) as cached:
         return store.publish(price_writes(cached, buckets, None), marks=marks)
 
@@ -92,7 +105,7 @@ def publish_price_tables(store: TableStore, series: DataFrame, buckets: int = PR
 def price_merge_writes(store: TableStore, new_rows: DataFrame, master: DataFrame,
                        start: dt.date = PRICE_START) -> tuple[dict, list[int]]:
     """The bucket rewrites that merge newly landed bars, and the buckets touched."""
-    buckets = store.num_buckets("price_series") or PRICE_BUCKETS
+    buckets = store.num_buckets("price_series") or bucket_count(store.spark, PRICE_BUCKETS)
     incoming = price_series(new_rows, master, start)
     affected = _affected(incoming, buckets)
     if not affected:
@@ -141,9 +154,10 @@ def income_writes(columns: DataFrame, income: DataFrame, buckets: int,
     }
 
 
-def publish_income_tables(store: TableStore, columns: DataFrame, buckets: int = INCOME_BUCKETS,
+def publish_income_tables(store: TableStore, columns: DataFrame, buckets: int | None = None,
                           marks: dict | None = None) -> int:
     """Publish ``statement_columns`` and ``stock_income_data`` (ids = source_seq)."""
+    buckets = buckets or bucket_count(store.spark, INCOME_BUCKETS)
     with persisted(by_bucket(columns, buckets)) as cached:
         kept = first_statement(cached, INCOME_KEY).withColumn("id", F.col("source_seq"))
         income = conform_to_schema(kept, STOCK_INCOME_DATA, INCOME_KEY)
@@ -156,7 +170,7 @@ def income_merge_writes(store: TableStore, new_items: DataFrame, master: DataFra
                         ) -> tuple[dict, list[int], dict]:
     """Bucket rewrites that upsert new statement line items, touched buckets, marks."""
     spark = store.spark
-    buckets = store.num_buckets("statement_columns") or INCOME_BUCKETS
+    buckets = store.num_buckets("statement_columns") or bucket_count(spark, INCOME_BUCKETS)
     read = read_statements(spark, "", master, new_items)
     incoming = statement_columns(read.rows)
     affected = _affected(incoming, buckets)
