@@ -152,3 +152,46 @@ def approx_pullback_quantiles(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("stocks"), q.alias("_q"))
             .select("ticker_sector", "stocks",
                     *[F.col("_q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUANTILES)]))
+
+
+def rsi_band_spells(stock_data: DataFrame, master: DataFrame) -> DataFrame:
+    """Runs of consecutive bars of one stock in the same RSI band.
+
+    Bars without an RSI belong to no band and are skipped.  A run starts
+    where the band differs from the stock's previous banded bar; a running
+    sum of those starts numbers the runs, and one grouped pass per
+    (stock, run) gives its first and last day and its length.  The window and
+    the grouping both cluster on ``stock_id``, so they share one exchange.
+    """
+    w = Window.partitionBy("stock_id").orderBy("price_date")
+    banded = stock_data.where(F.col("rsi").isNotNull()).select(
+        "stock_id", "price_date", rsi_level("rsi").alias("rsi_level"))
+    marked = banded.withColumns({
+        "previous_level": F.lag("rsi_level").over(w),
+        "_last": F.lead("rsi_level").over(w).isNull()})
+    starts = (F.col("previous_level").isNull()
+              | (F.col("previous_level") != F.col("rsi_level"))).cast("int")
+    runs = marked.withColumn("_run", F.sum(starts).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spells = runs.groupBy("stock_id", "_run").agg(
+        F.min_by("rsi_level", "price_date").alias("rsi_level"),
+        F.min_by("previous_level", "price_date").alias("previous_level"),
+        F.min("price_date").alias("entered_on"),
+        F.max("price_date").alias("last_on"),
+        F.count(F.lit(1)).cast("int").alias("trading_days"),
+        F.max("_last").alias("still_in_band"))
+    return spells.join(master.select("stock_id", "ticker"), "stock_id", "inner").select(
+        "stock_id", "ticker", "rsi_level", "previous_level", "entered_on", "last_on",
+        "trading_days", "still_in_band")
+
+
+def rsi_band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock, each run of days in one RSI band and the band it came from.
+
+    A row with a ``previous_level`` is a transition: RSI moved into
+    ``rsi_level`` on ``entered_on`` and stayed there ``trading_days`` bars, up
+    to ``last_on``; ``still_in_band`` marks the run the stock is in now.  The
+    dashboard uses the run lengths to tune alert bands.
+    """
+    master = read_master(spark, tables_dir)
+    return rsi_band_spells(compute_stock_data(spark, tables_dir, master), master)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from equiscan.functions import (
     dip, dip_pct, in_billions, net_margin_label, profitability, pullback_category, rsi_level)
 from equiscan.operators.quality import AS_OF, PERIOD_END
+from equiscan.operators.indicators import series_window
 from equiscan.operators.ranking import with_global_rank
 from equiscan.plans.tables import StoredTables, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
@@ -44,13 +45,16 @@ def passes_revenue(revenue: Column) -> Column:
 
 
 def screen_frame(bars: DataFrame, income: DataFrame, master: DataFrame,
-                 min_price: float = MIN_PRICE) -> DataFrame:
-    """Screen columns for already-selected bars and income rows (unranked)."""
+                 min_price: float = MIN_PRICE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Screen columns for already-selected bars and income rows (unranked).
+
+    ``carry`` names further bar columns kept after the screen columns.
+    """
     names = master.select("stock_id", "ticker", "ticker_name", "ticker_sector")
     inc = income.where(passes_revenue(F.col("revenue"))).select(
         "stock_id", "period_type", "period_end", "revenue", "net_income")
     joined = (bars.where(F.col("price_close") > F.lit(min_price))
-              .select("stock_id", "price_date", "price_close", "week_52_high", "rsi")
+              .select("stock_id", "price_date", "price_close", "week_52_high", "rsi", *carry)
               .join(inc, "stock_id", "inner")
               .join(names, "stock_id", "inner"))
     ni, rev = F.col("net_income"), F.col("revenue")
@@ -61,7 +65,7 @@ def screen_frame(bars: DataFrame, income: DataFrame, master: DataFrame,
         in_billions(rev).alias("revenue_billions"), in_billions(ni).alias("net_income_billions"),
         net_margin_label(ni, rev).alias("net_margin"), profitability(ni, rev).alias("profitability"),
         dip("price_close", "week_52_high").alias("dip"),
-        dip_pct("price_close", "week_52_high").alias("dip_pct"))
+        dip_pct("price_close", "week_52_high").alias("dip_pct"), *carry)
     return out.where(F.col("profitability") == "Profitable")
 
 
@@ -156,6 +160,46 @@ def screen_history(spark: SparkSession, tables_dir: str, period_type: str = PERI
                        F.row_number().over(w).cast("int").alias("screen_rank"))
 
 
+FORWARD_HORIZONS = (5, 20, 60)
+
+
+def forward_return(close: str, horizon: int, window) -> Column:
+    """Percent change from this row's close to the close ``horizon`` rows later.
+
+    NULL when the series has fewer rows ahead, or either close is missing or zero.
+    """
+    now = F.col(close)
+    later = F.lead(close, horizon).over(window)
+    return F.try_multiply(F.try_divide((later - now).cast("double"), now.cast("double")),
+                          F.lit(100.0))
+
+
+def screen_forward_returns(spark: SparkSession, tables_dir: str,
+                           horizons: tuple[int, ...] = FORWARD_HORIZONS,
+                           period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END,
+                           min_price: float = MIN_PRICE) -> DataFrame:
+    """Each day's screen candidates with the stock's return over the next trading rows.
+
+    This measures how well the screen picks stocks: a candidate listed on a
+    date gets the percent change of its close ``h`` stored rows later, for
+    each horizon ``h``.  The returns are ``lead`` windows over the same
+    per-stock series order as the indicators, computed before the screen's
+    filters so that later rows count even when they are no longer candidates.
+    """
+    tables = screen_tables(spark, tables_dir)
+    w = series_window()
+    names = [f"return_{h}d" for h in horizons]
+    bars = tables.stock_data.select(
+        "*", *[forward_return("price_close", h, w).alias(n) for h, n in zip(horizons, names)])
+    income = tables.income.where((F.col("period_type") == F.lit(period_type))
+                                 & (F.col("period_end") == F.lit(period_end)))
+    rows = screen_frame(bars, income, tables.master, min_price, carry=tuple(names))
+    by_date = Window.partitionBy("price_date").orderBy(*screen_order())
+    return rows.select("price_date", "ticker",
+                       F.row_number().over(by_date).cast("int").alias("screen_rank"),
+                       "rsi", "rsi_level", "dip_pct", "price_close", *names)
+
+
 def ticker_detail(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None,
                   period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Full daily history of chosen tickers with RSI band, pullback and fiscal results.
