@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from equiscan.operators.dedupe import latest_bar
 from equiscan.operators.indicators import (
-    HIGH_WINDOW, RSI_PERIOD, with_price_delta, with_rolling_high, with_rsi,
+    HIGH_WINDOW, RSI_PERIOD, gain, with_price_delta, with_rolling_high, with_rsi,
     with_ewm_mean)
 from equiscan.schemas import STOCK_DATA
 from equiscan.sources.landed import (
@@ -113,6 +113,18 @@ def price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.col("stock_id").cast("bigint"), "price_date", "delta"))
 
 
+def gain_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of close split into its gain and its loss (both not negative).
+
+    A missing change (first bar, or a missing close on either side) gives a
+    missing gain and loss, not zero, so RSI skips that bar.
+    """
+    bars = with_price_delta(load_series(spark, tables_dir))
+    d = F.col("delta")
+    return bars.select(F.col("stock_id").cast("bigint"), "price_date", "delta",
+                       gain(d).alias("gain"), gain(-d).alias("loss"))
+
+
 def ewm_mean(spark: SparkSession, tables_dir: str, period: int = RSI_PERIOD) -> DataFrame:
     """Exponentially weighted mean of each stock's close (normalised weights)."""
     return (with_ewm_mean(load_series(spark, tables_dir), "price_close", period)

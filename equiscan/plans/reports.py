@@ -64,6 +64,30 @@ def rsi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stock_id", "price_date", "rsi", rsi_level("rsi").alias("rsi_level"))
 
 
+def master_price_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored bar with its stock's ticker, name and (filled) sector.
+
+    The master is one row per security, far smaller than the bars; the join
+    is by key and adaptive execution broadcasts it only when its measured
+    size is under the broadcast threshold.
+    """
+    master = read_master(spark, tables_dir)
+    names = fill_missing_sector(master).select("stock_id", "ticker", "ticker_name",
+                                               "ticker_sector")
+    return compute_stock_data(spark, tables_dir, master).join(names, "stock_id", "inner").select(
+        "stock_id", "ticker", "ticker_name", "ticker_sector", "price_date", "price_close",
+        "rsi", "week_52_high")
+
+
+def profitable_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored income rows whose net margin is not negative; a missing margin passes."""
+    ni, rev = F.col("net_income"), F.col("revenue")
+    return (compute_income_data(spark, tables_dir)
+            .where(profitability(ni, rev) == F.lit("Profitable"))
+            .select("stock_id", "period_type", "period_end", "revenue", "net_income",
+                    net_margin_label(ni, rev).alias("net_margin")))
+
+
 def income_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amounts in billions, margin (number and text) and profitability per income row."""
     ni, rev = F.col("net_income"), F.col("revenue")
