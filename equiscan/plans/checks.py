@@ -61,8 +61,8 @@ def purge_store(store: TableStore, as_of: dt.date = AS_OF, period_end: dt.date =
             continue
         purged = quality.purge(store.read(name), bad)
         buckets = store.num_buckets(name)
-        writes[name] = TableWrite(purged, TABLE_KEYS.get(name), "stock_id" if buckets else None,
-                                  buckets or 64)
+        # Removing rows cannot repeat a key, so the rewrite is not key-checked again.
+        writes[name] = TableWrite(purged, None, "stock_id" if buckets else None, buckets or 64)
     store.publish(writes, marks=marks)
     now = _read(store)
     counts_after = {name: df.count() for name, df in _as_dict(now).items()}
@@ -74,7 +74,10 @@ def purge_incomplete_stocks(spark: SparkSession, tables_dir: str,
                             store_root: str | None = None) -> DataFrame:
     """Load the three tables, purge incomplete stocks together, report the counts."""
     store = TableStore(spark, store_root or job_dir(spark, "purge"))
-    store.publish(_as_dict(loaded_tables(spark, tables_dir)), keys=TABLE_KEYS)
+    master = read_master(spark, tables_dir)
+    loaded = StoredTables(master, compute_stock_data(spark, tables_dir, master, flag_duplicates=True),
+                          compute_income_data(spark, tables_dir, master))
+    store.publish(_as_dict(loaded), keys=TABLE_KEYS)
     rows = purge_store(store)
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")

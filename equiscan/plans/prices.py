@@ -77,11 +77,15 @@ def to_stock_data(indicators: DataFrame, flag_duplicates: bool = False) -> DataF
 
 def compute_stock_data(spark: SparkSession, tables_dir: str,
                        master: DataFrame | None = None,
-                       raw_bars: DataFrame | None = None) -> DataFrame:
-    """``stock_data`` rows computed from the landed bars (not written)."""
+                       raw_bars: DataFrame | None = None,
+                       flag_duplicates: bool = False) -> DataFrame:
+    """``stock_data`` rows computed from the landed bars (not written).
+
+    ``flag_duplicates`` adds the key flag the store checks while writing.
+    """
     master = read_master(spark, tables_dir) if master is None else master
     raw = read_landed(spark, tables_dir, "price_bars") if raw_bars is None else raw_bars
-    return to_stock_data(with_indicators(price_series(raw, master)))
+    return to_stock_data(with_indicators(price_series(raw, master)), flag_duplicates)
 
 
 def publish_stock_data(store: TableStore, series: DataFrame) -> DataFrame:
