@@ -11,7 +11,7 @@ from equiscan.functions import normalize_ticker
 from equiscan.operators import quality
 from equiscan.operators.dedupe import bar_versions
 from equiscan.plans.income import INCOME_KEY, compute_income_data
-from equiscan.plans.prices import compute_stock_data, load_series
+from equiscan.plans.prices import FILE_ORDER, compute_stock_data, load_series
 from equiscan.plans.tables import StoredTables, freeze, loaded_tables, purge_tables
 from equiscan.session import job_dir
 from equiscan.sources.landed import master_keys, read_landed, read_master, read_price_bars
@@ -62,7 +62,8 @@ def purge_store(store: TableStore, as_of: dt.date = AS_OF, period_end: dt.date =
         purged = quality.purge(store.read(name), bad)
         buckets = store.num_buckets(name)
         # Removing rows cannot repeat a key, so the rewrite is not key-checked again.
-        writes[name] = TableWrite(purged, None, "stock_id" if buckets else None, buckets or 64)
+        writes[name] = TableWrite(purged, None, "stock_id" if buckets else None, buckets or 64,
+                                  sort_by=store.sort_by(name))
     store.publish(writes, marks=marks)
     now = _read(store)
     counts_after = {name: df.count() for name, df in _as_dict(now).items()}
@@ -77,7 +78,9 @@ def purge_incomplete_stocks(spark: SparkSession, tables_dir: str,
     master = read_master(spark, tables_dir)
     loaded = StoredTables(master, compute_stock_data(spark, tables_dir, master, flag_duplicates=True),
                           compute_income_data(spark, tables_dir, master))
-    store.publish(_as_dict(loaded), keys=TABLE_KEYS)
+    tables = _as_dict(loaded)
+    tables["stock_data"] = TableWrite(tables["stock_data"], sort_by=FILE_ORDER)
+    store.publish(tables, keys=TABLE_KEYS)
     rows = purge_store(store)
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")

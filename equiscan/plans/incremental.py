@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from equiscan.operators.dedupe import first_statement, latest_bar
 from equiscan.operators.ranking import with_global_rank
 from equiscan.plans.income import INCOME_KEY, read_statements, statement_columns
-from equiscan.plans.prices import price_series, to_stock_data, with_indicators
+from equiscan.plans.prices import FILE_ORDER, price_series, to_stock_data, with_indicators
 from equiscan.schemas import STOCK_INCOME_DATA, conform_to_schema
 from equiscan.sources.landed import PRICE_START
 from equiscan.store import BUCKET, TableStore, TableWrite, bucket_of
@@ -90,7 +90,8 @@ def price_writes(series: DataFrame, buckets: int, replace: list[int] | None) ->
     stock_data = to_stock_data(with_indicators(series), flag_duplicates=True)
     return {
         "price_series": TableWrite(series, None, "stock_id", buckets, replace),
-        "stock_data": TableWrite(stock_data, PRICE_KEY, "stock_id", buckets, replace),
+        "stock_data": TableWrite(stock_data, PRICE_KEY, "stock_id", buckets, replace,
+                                 sort_by=FILE_ORDER),
     }
 
 

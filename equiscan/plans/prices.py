@@ -21,7 +21,7 @@ from equiscan.operators.indicators import (
 from equiscan.schemas import STOCK_DATA
 from equiscan.sources.landed import (
     PRICE_START, clean_prices, master_keys, read_landed, read_master)
-from equiscan.store import DUP_FLAG, TableStore
+from equiscan.store import DUP_FLAG, TableStore, TableWrite
 from equiscan.session import job_dir
 
 
@@ -53,6 +53,11 @@ def with_indicators(series: DataFrame, period: int = RSI_PERIOD,
     return with_rolling_high(df, "price_high", high_window)
 
 
+# Row order inside stored ``stock_data`` files: date first, so that one-day
+# reads (screens, snapshots) skip the row groups of other dates.
+FILE_ORDER = ["price_date", "stock_id"]
+
+
 def to_stock_data(indicators: DataFrame, flag_duplicates: bool = False) -> DataFrame:
     """Round to the stored types (half away from zero): prices 4 places, RSI 2.
 
@@ -91,7 +96,7 @@ def compute_stock_data(spark: SparkSession, tables_dir: str,
 def publish_stock_data(store: TableStore, series: DataFrame) -> DataFrame:
     """Write ``stock_data`` as a new snapshot, checking its key while writing."""
     rows = to_stock_data(with_indicators(series), flag_duplicates=True)
-    store.publish({"stock_data": rows}, keys={"stock_data": ["stock_id", "price_date"]})
+    store.publish({"stock_data": TableWrite(rows, ["stock_id", "price_date"], sort_by=FILE_ORDER)})
     return store.read("stock_data")
 
 

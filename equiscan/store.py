@@ -64,6 +64,9 @@ class TableWrite:
     ``replace_buckets`` only those buckets change (the others keep their
     current content), otherwise the whole table is replaced.  With
     ``append`` the rows are added as a new part beside the existing ones.
+    ``sort_by`` orders the rows inside each written file (after the bucket),
+    so Parquet row-group statistics on the leading column let a filter on it
+    skip most of each file; the catalog keeps it for later rewrites.
     """
 
     df: DataFrame
@@ -72,6 +75,7 @@ class TableWrite:
     buckets: int = 64
     replace_buckets: list[int] | None = None
     append: bool = False
+    sort_by: list[str] | None = None
 
 
 @dataclass
@@ -205,6 +209,10 @@ class TableStore:
     def num_buckets(self, name: str) -> int | None:
         return self.catalog()["tables"].get(name, {}).get("num_buckets")
 
+    def sort_by(self, name: str) -> list[str] | None:
+        """The in-file row order ``name`` was published with, if any."""
+        return self.catalog()["tables"].get(name, {}).get("sort_by")
+
     def has(self, name: str) -> bool:
         return name in self.catalog()["tables"]
 
@@ -223,13 +231,15 @@ class TableStore:
         if has_flag:
             df = df.observe(obs, F.count_if(F.col(DUP_FLAG)).alias("dups")).drop(DUP_FLAG)
         try:
+            schema = df.schema
             if w.bucket_by:
                 data = df.withColumn(BUCKET, bucket_of(w.bucket_by, w.buckets))
-                schema = df.schema
+                if w.sort_by:
+                    data = data.sortWithinPartitions(BUCKET, *w.sort_by)
                 data.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
             else:
-                schema = df.schema
-                df.write.mode("errorifexists").parquet(path)
+                data = df.sortWithinPartitions(*w.sort_by) if w.sort_by else df
+                data.write.mode("errorifexists").parquet(path)
             if has_flag:
                 if obs.get["dups"]:
                     raise PublishError(f"{name}: key {w.keys} is not unique; not published")
@@ -271,6 +281,8 @@ class TableStore:
                 written = self._write(name, w)
                 made.append(written.rel)
                 entry = {"schema": written.schema.json(), "parts": []}
+                if w.sort_by:
+                    entry["sort_by"] = list(w.sort_by)
                 if w.bucket_by:
                     old = base["tables"].get(name, {}).get("buckets", {})
                     if w.replace_buckets is None:
@@ -309,7 +321,7 @@ class TableStore:
             if entry is None:
                 return self._commit(base, {name: {"parts": [], "schema": df.schema.json()}})
             return base["version"]
-        written = self._write(name, TableWrite(df))
+        written = self._write(name, TableWrite(df, sort_by=(entry or {}).get("sort_by")))
         parts = (entry["parts"] if entry else []) + [written.rel]
         new_entry = dict(entry or {})
         new_entry.update({"parts": parts, "schema": written.schema.json()})

@@ -90,3 +90,21 @@ def test_marks_travel_with_versions(spark, store_root):
     assert store.mark("stream") == 3 and store.mark("other") == 1
     with pytest.raises(PublishError):
         store.publish({"t": frame(spark, 1)}, expect_version=1)
+
+
+def test_sort_by_orders_files_and_survives_rewrites(spark, store_root):
+    store = TableStore(spark, store_root)
+    rows = spark.createDataFrame([(s, d) for s in range(6) for d in (3, 1, 2)],
+                                 "stock_id long, day long")
+    store.publish({"t": TableWrite(rows, ["stock_id", "day"], "stock_id", 2,
+                                   sort_by=["day", "stock_id"])})
+    assert store.sort_by("t") == ["day", "stock_id"]
+    files = {r[0] for r in store.read("t").select(F.input_file_name()).collect()}
+    assert files
+    for path in files:
+        got = [(r.day, r.stock_id) for r in spark.read.parquet(path).collect()]
+        assert got == sorted(got)
+    # A rewrite that passes the stored order on keeps it in the catalog.
+    store.publish({"t": TableWrite(rows.where("stock_id > 2"), None, "stock_id", 2,
+                                   sort_by=store.sort_by("t"))})
+    assert store.sort_by("t") == ["day", "stock_id"] and store.read("t").count() == 9
