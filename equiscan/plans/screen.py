@@ -200,6 +200,28 @@ def screen_forward_returns(spark: SparkSession, tables_dir: str,
                        "rsi", "rsi_level", "dip_pct", "price_close", *names)
 
 
+def screen_forward_summary(spark: SparkSession, tables_dir: str,
+                           horizons: tuple[int, ...] = FORWARD_HORIZONS) -> DataFrame:
+    """How the screen's picks did, per RSI band of the pick and per horizon.
+
+    Over every day's candidates with a known return ``h`` rows later: how
+    many there were, their mean return and the share whose close rose.  The
+    return columns are unpivoted to (horizon, return) rows and grouped with a
+    partial aggregate, so a band holding most candidates is combined inside
+    each task before the small shuffle.
+    """
+    picks = screen_forward_returns(spark, tables_dir, horizons)
+    names = [f"return_{h}d" for h in horizons]
+    long = picks.select("rsi_level", F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon_days"), F.col(n).alias("ret"))
+        for h, n in zip(horizons, names)])).alias("_h")).select(
+        "rsi_level", "_h.horizon_days", "_h.ret").where(F.col("ret").isNotNull())
+    return long.groupBy("rsi_level", "horizon_days").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.avg("ret").alias("avg_return"),
+        F.avg((F.col("ret") > 0).cast("double")).alias("hit_rate"))
+
+
 def ticker_detail(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None,
                   period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Full daily history of chosen tickers with RSI band, pullback and fiscal results.
