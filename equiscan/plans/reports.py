@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscan.functions import (
@@ -64,6 +64,39 @@ def rsi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stock_id", "price_date", "rsi", rsi_level("rsi").alias("rsi_level"))
 
 
+def growth_pct(now: Column, before: Column) -> Column:
+    """Percent change from ``before`` to ``now`` relative to the size of ``before``.
+
+    Dividing by the absolute earlier value keeps the sign meaningful when the
+    earlier amount was a loss.  NULL when either is missing or ``before`` is 0.
+    """
+    return F.try_multiply(F.try_divide((now - before).cast("double"),
+                                       F.abs(before).cast("double")), F.lit(100.0))
+
+
+def income_growth(spark: SparkSession, tables_dir: str,
+                  period_type: str = "annual") -> DataFrame:
+    """Change of revenue and net income from each stock's previous statement.
+
+    Statements of one ``period_type`` are ordered by period end per stock;
+    each is compared with the one before it (annual: year over year).  A
+    stock's first statement has no previous one and NULL growth.  One stock's
+    statements are a handful of rows, so the window partition stays small.
+    """
+    w = Window.partitionBy("stock_id").orderBy("period_end")
+    rev, ni = F.col("revenue"), F.col("net_income")
+    rows = (compute_income_data(spark, tables_dir)
+            .where(F.col("period_type") == F.lit(period_type))
+            .withColumns({"previous_period_end": F.lag("period_end").over(w),
+                          "previous_revenue": F.lag("revenue").over(w),
+                          "previous_net_income": F.lag("net_income").over(w)}))
+    return rows.select(
+        "stock_id", "period_type", "period_end", "revenue", "net_income",
+        "previous_period_end", "previous_revenue", "previous_net_income",
+        growth_pct(rev, F.col("previous_revenue")).alias("revenue_growth_pct"),
+        growth_pct(ni, F.col("previous_net_income")).alias("net_income_growth_pct"))
+
+
 def master_price_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored bar with its stock's ticker, name and (filled) sector.
 

@@ -81,3 +81,14 @@ def test_forward_return_by_position(spark):
             later = cs[i + 2] if i + 2 < len(cs) else None
             want = None if later is None or not c else 100.0 * (later - c) / c
             assert (mine[i] is None and want is None) or abs(mine[i] - want) < 1e-9
+
+
+def test_growth_relative_to_previous_size(spark):
+    from equiscan.plans.reports import growth_pct
+
+    pairs = [(110.0, 100.0), (-50.0, -100.0), (-150.0, -100.0), (5.0, 0.0), (None, 3.0),
+             (3.0, None)]
+    df = spark.createDataFrame(pairs, "now double, before double")
+    got = [r[0] for r in df.select(growth_pct(F.col("now"), F.col("before"))).collect()]
+    want = [10.0, 50.0, -50.0, None, None, None]
+    assert all((g is None and w is None) or abs(g - w) < 1e-9 for g, w in zip(got, want))
