@@ -32,7 +32,7 @@ def rsi_values(spark, closes, **kw):
     return [r[0] for r in out.collect()]
 
 
-def reference_rsi(closes, period=14):
+def recursive_rsi(closes, period=14):
     """The definition by recursion: G_i = r*G_(i-1) + gain_i over all positions."""
     r = 1 - 1 / period
     g = a = 0.0
@@ -91,7 +91,7 @@ def test_long_random_walk_matches_definition(spark):
         price = max(1.0, price + rnd.gauss(0, 1))
         closes.append(None if i % 997 == 5 else round(price, 4))
     got = rsi_values(spark, closes)
-    want = reference_rsi(closes)
+    want = recursive_rsi(closes)
     assert all(close_to(a, b, 1e-9) for a, b in zip(got, want))
     assert all(0 <= v <= 100 for v in got if v is not None)
 
@@ -103,7 +103,7 @@ def test_many_blocks_match_definition(spark):
     closes[1000] = None
     assert ind.decay_block(0.5) < 500
     got = rsi_values(spark, closes, period=2)
-    want = reference_rsi(closes, period=2)
+    want = recursive_rsi(closes, period=2)
     assert all(close_to(a, b, 1e-9) for a, b in zip(got, want))
 
 
