@@ -108,3 +108,16 @@ def test_sort_by_orders_files_and_survives_rewrites(spark, store_root):
     store.publish({"t": TableWrite(rows.where("stock_id > 2"), None, "stock_id", 2,
                                    sort_by=store.sort_by("t"))})
     assert store.sort_by("t") == ["day", "stock_id"] and store.read("t").count() == 9
+
+
+def test_price_load_writes_date_major_files(spark, sf001, store_root):
+    from equiscan.plans.prices import FILE_ORDER, price_load
+
+    price_load(spark, sf001, store_root=store_root)
+    store = TableStore(spark, store_root)
+    assert store.sort_by("stock_data") == FILE_ORDER
+    files = {r[0] for r in store.read("stock_data").select(F.input_file_name()).collect()}
+    for path in files:
+        got = [(r.price_date, r.stock_id) for r in
+               spark.read.parquet(path).select("price_date", "stock_id").collect()]
+        assert got == sorted(got)
