@@ -174,6 +174,26 @@ def forward_return(close: str, horizon: int, window) -> Column:
                           F.lit(100.0))
 
 
+def forward_candidates(spark: SparkSession, tables_dir: str,
+                       horizons: tuple[int, ...] = FORWARD_HORIZONS,
+                       period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END,
+                       min_price: float = MIN_PRICE) -> DataFrame:
+    """Screen rows of every date with ``return_<h>d`` columns, unranked.
+
+    The returns are ``lead`` windows over the same per-stock series order as
+    the indicators, computed before the screen's filters so that later rows
+    count even when they are no longer candidates.
+    """
+    tables = screen_tables(spark, tables_dir)
+    w = series_window()
+    names = [f"return_{h}d" for h in horizons]
+    bars = tables.stock_data.select(
+        "*", *[forward_return("price_close", h, w).alias(n) for h, n in zip(horizons, names)])
+    income = tables.income.where((F.col("period_type") == F.lit(period_type))
+                                 & (F.col("period_end") == F.lit(period_end)))
+    return screen_frame(bars, income, tables.master, min_price, carry=tuple(names))
+
+
 def screen_forward_returns(spark: SparkSession, tables_dir: str,
                            horizons: tuple[int, ...] = FORWARD_HORIZONS,
                            period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END,
@@ -182,46 +202,57 @@ def screen_forward_returns(spark: SparkSession, tables_dir: str,
 
     This measures how well the screen picks stocks: a candidate listed on a
     date gets the percent change of its close ``h`` stored rows later, for
-    each horizon ``h``.  The returns are ``lead`` windows over the same
-    per-stock series order as the indicators, computed before the screen's
-    filters so that later rows count even when they are no longer candidates.
+    each horizon ``h``, and its rank within that date's screen.
     """
-    tables = screen_tables(spark, tables_dir)
-    w = series_window()
+    rows = forward_candidates(spark, tables_dir, horizons, period_type, period_end, min_price)
     names = [f"return_{h}d" for h in horizons]
-    bars = tables.stock_data.select(
-        "*", *[forward_return("price_close", h, w).alias(n) for h, n in zip(horizons, names)])
-    income = tables.income.where((F.col("period_type") == F.lit(period_type))
-                                 & (F.col("period_end") == F.lit(period_end)))
-    rows = screen_frame(bars, income, tables.master, min_price, carry=tuple(names))
     by_date = Window.partitionBy("price_date").orderBy(*screen_order())
     return rows.select("price_date", "ticker",
                        F.row_number().over(by_date).cast("int").alias("screen_rank"),
                        "rsi", "rsi_level", "dip_pct", "price_close", *names)
 
 
-def screen_forward_summary(spark: SparkSession, tables_dir: str,
-                           horizons: tuple[int, ...] = FORWARD_HORIZONS) -> DataFrame:
-    """How the screen's picks did, per RSI band of the pick and per horizon.
+def _by_horizon(rows: DataFrame, keys: list[str], horizons: tuple[int, ...]) -> DataFrame:
+    """Candidates, mean return and share that rose per ``keys`` and horizon.
 
-    Over every day's candidates with a known return ``h`` rows later: how
-    many there were, their mean return and the share whose close rose.  The
-    return columns are unpivoted to (horizon, return) rows and grouped with a
-    partial aggregate, so a band holding most candidates is combined inside
-    each task before the small shuffle.
+    The return columns are unpivoted to (horizon, return) rows and grouped
+    with a partial aggregate, so a group holding most candidates is combined
+    inside each task before the small shuffle.
     """
-    picks = screen_forward_returns(spark, tables_dir, horizons)
     names = [f"return_{h}d" for h in horizons]
-    long = picks.select("rsi_level", F.explode(F.array(*[
+    long = rows.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(h).alias("horizon_days"), F.col(n).alias("ret"))
         for h, n in zip(horizons, names)])).alias("_h")).select(
-        "rsi_level", "_h.horizon_days", "_h.ret").where(F.col("ret").isNotNull())
-    return long.groupBy("rsi_level", "horizon_days").agg(
+        *keys, "_h.horizon_days", "_h.ret").where(F.col("ret").isNotNull())
+    return long.groupBy(*keys, "horizon_days").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.avg("ret").alias("avg_return"),
         F.avg((F.col("ret") > 0).cast("double")).alias("hit_rate"))
 
 
+def screen_backtest_by_sector(spark: SparkSession, tables_dir: str,
+                              horizons: tuple[int, ...] = FORWARD_HORIZONS) -> DataFrame:
+    """How the screen's picks did per sector and calendar month of the pick.
+
+    For each (sector, month, horizon): candidates with a known return, their
+    mean return and the share whose close rose, which shows where and when
+    the screen works.  Sectors are the master's, with missing ones filled.
+    """
+    rows = forward_candidates(spark, tables_dir, horizons).withColumn(
+        "pick_month", F.trunc("price_date", "month"))
+    return _by_horizon(rows, ["ticker_sector", "pick_month"], horizons)
+
+
+def screen_forward_summary(spark: SparkSession, tables_dir: str,
+                           horizons: tuple[int, ...] = FORWARD_HORIZONS) -> DataFrame:
+    """How the screen's picks did, per RSI band of the pick and per horizon.
+
+    Over every day's candidates with a known return ``h`` rows later: how
+    many there were, their mean return and the share whose close rose.
+    """
+    return _by_horizon(forward_candidates(spark, tables_dir, horizons), ["rsi_level"], horizons)
+
+
 def ticker_detail(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None,
                   period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Full daily history of chosen tickers with RSI band, pullback and fiscal results.
