@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from equiscan.functions import (
     dip, dip_pct, in_billions, net_margin_label, profitability, pullback_category, rsi_level)
 from equiscan.operators.quality import AS_OF, PERIOD_END
-from equiscan.operators.indicators import series_window
+from equiscan.operators.indicators import series_window, with_rolling_high
 from equiscan.operators.ranking import with_global_rank
 from equiscan.plans.tables import StoredTables, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
@@ -253,6 +253,53 @@ def screen_forward_summary(spark: SparkSession, tables_dir: str,
     return _by_horizon(forward_candidates(spark, tables_dir, horizons), ["rsi_level"], horizons)
 
 
+DRAWDOWN_HORIZONS = (20, 60)
+
+
+def with_min_ahead(df: DataFrame, close: str, horizon: int, out: str) -> DataFrame:
+    """Lowest non-NULL ``close`` over the ``horizon`` rows after each row.
+
+    The blocked rolling maximum of the negated close over ``horizon`` rows,
+    read ``horizon`` rows ahead, is minus the minimum of the next ``horizon``
+    closes; each row costs a constant amount of work.  NULL when fewer than
+    ``horizon`` rows follow.
+    """
+    neg = df.withColumn("_neg_close", -F.col(close))
+    rolled = with_rolling_high(neg, "_neg_close", horizon, "_neg_max")
+    return (rolled.withColumn(out, -F.lead("_neg_max", horizon).over(series_window()))
+            .drop("_neg_close", "_neg_max"))
+
+
+def screen_drawdown_after_pick(spark: SparkSession, tables_dir: str,
+                               horizons: tuple[int, ...] = DRAWDOWN_HORIZONS,
+                               period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END,
+                               min_price: float = MIN_PRICE) -> DataFrame:
+    """Each day's screen candidates with the deepest fall below their close afterwards.
+
+    ``drawdown_<h>d`` is the percent from the pick's close to the lowest close
+    of the next ``h`` stored rows, 0 when no later close is lower and NULL
+    when fewer than ``h`` rows follow; it sits beside the forward returns to
+    judge the risk of the screen's picks.
+    """
+    tables = screen_tables(spark, tables_dir)
+    bars = tables.stock_data
+    mins = [f"min_close_{h}d" for h in horizons]
+    for h, m in zip(horizons, mins):
+        bars = with_min_ahead(bars, "price_close", h, m)
+    income = tables.income.where((F.col("period_type") == F.lit(period_type))
+                                 & (F.col("period_end") == F.lit(period_end)))
+    rows = screen_frame(bars, income, tables.master, min_price, carry=tuple(mins))
+    by_date = Window.partitionBy("price_date").orderBy(*screen_order())
+    now = F.col("price_close")
+    drops = [F.when(F.col(m).isNotNull(), F.try_multiply(
+                 F.try_divide((F.least(F.col(m), now) - now).cast("double"), now.cast("double")),
+                 F.lit(100.0))).alias(f"drawdown_{h}d")
+             for h, m in zip(horizons, mins)]
+    return rows.select("price_date", "ticker",
+                       F.row_number().over(by_date).cast("int").alias("screen_rank"),
+                       "rsi_level", "price_close", *mins, *drops)
+
+
 def ticker_detail(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None,
                   period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Full daily history of chosen tickers with RSI band, pullback and fiscal results.

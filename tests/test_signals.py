@@ -92,3 +92,22 @@ def test_growth_relative_to_previous_size(spark):
     got = [r[0] for r in df.select(growth_pct(F.col("now"), F.col("before"))).collect()]
     want = [10.0, 50.0, -50.0, None, None, None]
     assert all((g is None and w is None) or abs(g - w) < 1e-9 for g, w in zip(got, want))
+
+
+def test_min_ahead_matches_a_loop(spark):
+    from equiscan.plans.screen import with_min_ahead
+
+    closes = {1: [10.0, 9.0, None, 12.0, 8.0, 11.0, None, None, 7.0, 13.0, 12.5],
+              2: [5.0, 4.0], 3: [None, None, None, None]}
+    rows = [(sid, DAY0 + dt.timedelta(days=i), c)
+            for sid, cs in closes.items() for i, c in enumerate(cs)]
+    df = spark.createDataFrame(rows, "stock_id long, price_date date, price_close double")
+    for h in (1, 3, 4):
+        got = (with_min_ahead(df, "price_close", h, "m").orderBy("stock_id", "price_date")
+               .collect())
+        for sid, cs in closes.items():
+            mine = [r.m for r in got if r.stock_id == sid]
+            for i in range(len(cs)):
+                later = [c for c in cs[i + 1:i + 1 + h] if c is not None]
+                want = None if i + h >= len(cs) or not later else min(later)
+                assert mine[i] == want, (sid, h, i)
