@@ -18,7 +18,7 @@ from equiscan.functions import (
 from equiscan.operators.quality import AS_OF, PERIOD_END
 from equiscan.operators.indicators import series_window, with_rolling_high
 from equiscan.operators.ranking import with_global_rank
-from equiscan.plans.tables import StoredTables, loaded_tables, screen_tables
+from equiscan.plans.tables import StoredTables, loaded_tables, purged_tables, screen_tables
 from equiscan.sources.html import current_members
 from equiscan.sources.landed import read_landed
 from equiscan.operators.universe import refresh_index_flag
@@ -300,6 +300,53 @@ def screen_drawdown_after_pick(spark: SparkSession, tables_dir: str,
                        "rsi_level", "price_close", *mins, *drops)
 
 
+def candidate_flags(tables: StoredTables, period_type: str = PERIOD_TYPE,
+                    period_end: dt.date = PERIOD_END, min_price: float = MIN_PRICE) -> DataFrame:
+    """Every stored bar with ``is_candidate``: whether the screen would list it.
+
+    The screen's rules split into a per-stock part (a profitable statement
+    for the period with revenue that is not zero) and a per-bar part (close
+    above ``min_price``).  The per-stock part is one row per stock, joined by
+    key, so the flag needs no join of bars to screen rows.
+    """
+    ni, rev = F.col("net_income"), F.col("revenue")
+    eligible = (tables.income.where((F.col("period_type") == F.lit(period_type))
+                                    & (F.col("period_end") == F.lit(period_end))
+                                    & passes_revenue(rev)
+                                    & (profitability(ni, rev) == F.lit("Profitable")))
+                .select("stock_id", F.lit(True).alias("_eligible")))
+    listed = tables.master.select("stock_id")
+    return (tables.stock_data.join(listed, "stock_id", "left_semi")
+            .join(eligible, "stock_id", "left")
+            .select("stock_id", "price_date",
+                    F.coalesce((F.col("price_close") > F.lit(min_price)) & F.col("_eligible"),
+                               F.lit(False)).alias("is_candidate")))
+
+
+def _count_true(cond: Column) -> Column:
+    return F.sum(cond.cast("int")).cast("long")
+
+
+def screen_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading date, how many candidates stayed, how many are new and how many left.
+
+    A stock's previous trading date is its previous stored bar.  ``stayed``
+    counts candidates that were candidates on their previous bar, ``new`` the
+    other candidates, and ``dropped`` stocks that were candidates on their
+    previous bar but are not now.  The previous flag is a ``lag`` in each
+    stock's series; the per-date counts are a partial aggregate.
+    """
+    flags = candidate_flags(purged_tables(spark, tables_dir))
+    now = F.col("is_candidate")
+    before = F.coalesce(F.lag("is_candidate").over(series_window()), F.lit(False))
+    marked = flags.select("price_date", now.alias("now"), before.alias("before"))
+    return marked.groupBy("price_date").agg(
+        _count_true(F.col("now")).alias("candidates"),
+        _count_true(F.col("now") & F.col("before")).alias("stayed"),
+        _count_true(F.col("now") & ~F.col("before")).alias("new"),
+        _count_true(~F.col("now") & F.col("before")).alias("dropped"))
+
+
 def ticker_detail(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None,
                   period_type: str = PERIOD_TYPE, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Full daily history of chosen tickers with RSI band, pullback and fiscal results.

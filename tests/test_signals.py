@@ -111,3 +111,14 @@ def test_min_ahead_matches_a_loop(spark):
                 later = [c for c in cs[i + 1:i + 1 + h] if c is not None]
                 want = None if i + h >= len(cs) or not later else min(later)
                 assert mine[i] == want, (sid, h, i)
+
+
+def test_turnover_counts_agree_with_screen_history(spark, sf001):
+    from equiscan.plans.screen import screen_history, screen_turnover
+
+    per_day = {r.price_date: r.n for r in
+               screen_history(spark, sf001).groupBy("price_date").agg(F.count("*").alias("n"))
+               .collect()}
+    turnover = screen_turnover(spark, sf001).collect()
+    assert per_day and {r.price_date: r.candidates for r in turnover if r.candidates} == per_day
+    assert all(r.stayed + r.new == r.candidates for r in turnover)
