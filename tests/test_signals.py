@@ -122,3 +122,28 @@ def test_turnover_counts_agree_with_screen_history(spark, sf001):
     turnover = screen_turnover(spark, sf001).collect()
     assert per_day and {r.price_date: r.candidates for r in turnover if r.candidates} == per_day
     assert all(r.stayed + r.new == r.candidates for r in turnover)
+
+
+def test_random_series_match_the_loops(spark):
+    import random
+
+    from equiscan.plans.screen import with_min_ahead
+
+    rng = random.Random(7)
+    series = {sid: [None if rng.random() < 0.1 else round(rng.uniform(0, 100), 2)
+                    for _ in range(rng.randint(1, 150))] for sid in range(1, 9)}
+    got = (rsi_band_spells(bars(spark, series), master(spark, series))
+           .orderBy("stock_id", "entered_on").collect())
+    want = [(sid,) + r for sid, values in series.items() for r in expected_runs(values)]
+    assert [(r.stock_id, r.rsi_level, r.previous_level, r.entered_on, r.last_on,
+             r.trading_days, r.still_in_band) for r in got] == want
+
+    df = bars(spark, series).withColumnRenamed("rsi", "price_close")
+    for h in (5, 20):
+        rows = with_min_ahead(df, "price_close", h, "m").orderBy("stock_id", "price_date").collect()
+        for sid, cs in series.items():
+            mine = [r.m for r in rows if r.stock_id == sid]
+            for i in range(len(cs)):
+                later = [c for c in cs[i + 1:i + 1 + h] if c is not None]
+                want_min = None if i + h >= len(cs) or not later else min(later)
+                assert mine[i] == want_min, (sid, h, i)
