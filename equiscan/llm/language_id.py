@@ -15,10 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equiscan.llm.text import text_chunks, texts
+from equiscan.llm.text import fixed_sample, text_chunks, texts
 
 LONGEST = 3
 #: N-grams are told apart by this many buckets.
@@ -46,12 +45,11 @@ def fit_language_model(labelled: DataFrame, sample: int = 3000, landmarks: int =
                        ridge: float = 1e-2) -> LanguageModel:
     """Learn from up to ``sample`` rows of ``labelled`` (``text``, ``lang``).
 
-    Rows without a language or a text are passed over.  The sample is the rows
-    whose texts have the smallest hashes, the same ones on every run.
+    Rows without a language or a text are passed over, and equal ones count once.
     """
-    chosen = (labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(sample))
+    chosen = fixed_sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang"), sample)
     packed = chosen.mapInArrow(_packed_presence, "lang string, present binary").collect()
+    packed.sort()  # rows may arrive in any order
     if not packed:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros((0, 0), np.float32))
     present = np.stack([np.unpackbits(np.frombuffer(row.present, np.uint8)) for row in packed])

@@ -2,14 +2,17 @@
 
 Two zstandard dictionaries are built from labelled texts, one of each label.  A
 text that compresses better with the dictionary of good texts resembles them.
-The difference of the two compressed sizes, over their sum, is calibrated into
-the probability of the good label on labelled rows that built no dictionary.
+The difference of the two compressed sizes for each byte of text is calibrated
+into the probability of the good label, on labelled rows that built no
+dictionary.  The calibration also takes how small both sizes are, since a text
+that repeats itself compresses well with any dictionary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equiscan.llm.text import text_chunks, texts
+from equiscan.llm.text import fixed_sample, text_chunks, texts
 
 #: Texts are compressed in blocks, so that a dictionary helps all through a long text.
 BLOCK = 2048
@@ -28,12 +31,11 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the calibration's slope and intercept."""
+    """The two dictionaries, and the calibration's weights of lean, density and a constant."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
 
 def fit_quality_model(labelled: DataFrame, sample: int = 4000,
@@ -42,22 +44,20 @@ def fit_quality_model(labelled: DataFrame, sample: int = 4000,
 
     At most ``sample`` rows of each label build the dictionaries, which take up
     to ``dictionary_bytes`` each, and at most twice as many calibrate the score.
-    Rows without a text or label are passed over.  The rows with the smallest
-    text hashes are taken, the same ones on every run.
+    Rows without a text or label are passed over, and equal ones count once.
     """
     known = (labelled.where("length(text) > 0 AND quality IN (0, 1)")
-             .select("text", F.col("quality").cast("int").alias("quality"))
-             .withColumn("draw", F.xxhash64("text")))
-    first = known.where("draw % 2 = 0")
+             .select("text", F.col("quality").cast("int").alias("quality")))
+    first = known.where("crc32(text) % 2 = 0")
     books = []
     for label in (1, 0):
-        rows = first.where(F.col("quality") == label).orderBy("draw").limit(sample)
+        rows = fixed_sample(first.where(F.col("quality") == label), sample)
         blocks = rows.mapInArrow(_example_blocks, "block binary").collect()
         books.append(_dictionary([bytes(row.block) for row in blocks], dictionary_bytes))
     model = QualityModel(*books)
-    rest = known.where("draw % 2 != 0").orderBy("draw").limit(2 * sample)
-    points = _with_lean(rest.select("text", "quality"), model).select("_lean", "quality").collect()
-    return QualityModel(*books, *_calibrate(np.array(points, float).reshape(-1, 2)))
+    rest = fixed_sample(known.where("crc32(text) % 2 != 0"), 2 * sample)
+    points = _with_sizes(rest, model).select("_lean", "_density", "quality").collect()
+    return QualityModel(*books, _calibrate(np.array(points, float).reshape(-1, 3)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -66,15 +66,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text leans to neither side.  A column of ``docs`` named
     ``score`` is replaced.
     """
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("_lean") + F.lit(model.intercept))))
+    lean, density, constant = map(F.lit, model.weights)
+    score = 1 / (1 + F.exp(-(lean * F.col("_lean") + density * F.col("_density") + constant)))
     rest = docs.drop("score")
-    return _with_lean(rest, model).select(*rest.columns, score.alias("score"))
+    return _with_sizes(rest, model).select(*rest.columns, score.alias("score"))
 
 
-def _with_lean(docs: DataFrame, model: QualityModel) -> DataFrame:
+def _with_sizes(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with ``_lean``, by how much the good dictionary does better, and ``_density``."""
     shared = docs.sparkSession.sparkContext.broadcast((model.good, model.bad))
-    out = T.StructType([*docs.schema, T.StructField("_lean", T.DoubleType())])
-    return docs.mapInArrow(_lean(lambda: shared.value), out)
+    out = T.StructType([*docs.schema, T.StructField("_lean", T.DoubleType()),
+                        T.StructField("_density", T.DoubleType())])
+    return docs.mapInArrow(_sizes(lambda: shared.value), out)
 
 
 def _example_blocks(batches: Batches) -> Batches:
@@ -86,15 +89,16 @@ def _example_blocks(batches: Batches) -> Batches:
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
-    """An even choice of pieces of the blocks, as many as fit."""
+    """Pieces of the blocks, as many as fit, chosen by checksum in whatever order they come."""
     if not blocks:
         return b""
+    blocks = sorted(blocks, key=lambda block: (crc32(block), block))
     share = max(256, size // len(blocks))
     return b"".join(block[:share] for block in blocks[:size // share])
 
 
-def _lean(books: Callable[[], tuple[bytes, bytes]]) -> Callable[[Batches], Batches]:
-    def lean(batches: Batches) -> Batches:
+def _sizes(books: Callable[[], tuple[bytes, bytes]]) -> Callable[[Batches], Batches]:
+    def sizes(batches: Batches) -> Batches:
         import zstandard
 
         compress = []
@@ -109,24 +113,26 @@ def _lean(books: Callable[[], tuple[bytes, bytes]]) -> Callable[[Batches], Batch
                 for item in texts(chunk):
                     good, bad = (sum(len(f(item[i:i + BLOCK])) for i in range(0, len(item), BLOCK))
                                  for f in compress)
-                    found.append((bad - good) / max(1, bad + good))
-                yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(found, pa.float64())],
-                                                 [*chunk.schema.names, "_lean"])
+                    found.append(((bad - good) / len(item), np.log((bad + good) / len(item))) if item else (0, 0))
+                columns = [pa.array(column, pa.float64()) for column in np.array(found, float).T.copy()]
+                yield pa.RecordBatch.from_arrays([*chunk.columns, *columns],
+                                                 [*chunk.schema.names, "_lean", "_density"])
 
-    return lean
+    return sizes
 
 
-def _calibrate(points: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression of the label on the lean."""
+def _calibrate(points: np.ndarray) -> tuple[float, float, float]:
+    """Weights of a logistic regression of the label, the last column, on the two others."""
     if not len(points):
-        return 0.0, 0.0
-    lean, label = points.T
-    scale = lean.std() or 1.0
-    inputs = np.column_stack((lean / scale, np.ones(len(lean))))
-    weights = np.zeros(2)
+        return 0.0, 0.0, 0.0
+    values, label = points[:, :2], points[:, 2]
+    middle, scale = values.mean(0), values.std(0) + 1e-9
+    inputs = np.column_stack(((values - middle) / scale, np.ones(len(values))))
+    weights = np.zeros(3)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (label - chance) - 0.01 * weights
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.01 * np.eye(2)
-        weights += np.linalg.solve(curve, slope)
-    return float(weights[0] / scale), float(weights[1])
+        slope = inputs.T @ (label - chance) - 0.1 * weights
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(3)
+        weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
+    own = weights[:2] / scale
+    return float(own[0]), float(own[1]), float(weights[2] - own @ middle)

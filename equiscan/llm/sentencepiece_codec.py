@@ -28,7 +28,7 @@ MODEL = "piece_bpe_32k.model"
 #: A space inside the model's pieces.
 MARK = "▁"
 #: Distinct words whose ids a worker process keeps before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 Batches = Iterator[pa.RecordBatch]
@@ -66,7 +66,7 @@ def _encoding(model: Callable[[], bytes]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         pieces = pieces_of(model())
         for batch in batches:
-            for chunk in text_chunks(batch, size=4 << 20):
+            for chunk in text_chunks(batch, size=2 << 20):
                 items = [x or "" for x in chunk.column("text").to_pylist()]
                 ids, offsets = pieces.encode(items)
                 column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))

@@ -34,6 +34,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fixed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` distinct rows, those with the smallest hashes: the same on every run.
+
+    Only hashes are sorted, so no task gathers the texts of other tasks.
+    """
+    draw = F.xxhash64(*rows.columns)
+    last = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    return rows.where(draw <= F.lit(last)).distinct()
+
+
 def doc_key(column: str = "doc_id") -> Column:
     """The document id with null as the smallest id, so that joins keep such rows."""
     return F.coalesce(F.col(column).cast("long"), F.lit(-(2 ** 63)).cast("long"))

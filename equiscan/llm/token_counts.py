@@ -23,7 +23,7 @@ from equiscan.llm.text import text_chunks, texts
 #: Marks the start of a word in the vocabulary.
 START = "▁"
 #: Distinct words whose counts a worker process keeps before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -128,7 +128,7 @@ def _counting(automaton: Callable[[], LongestMatch], names: list[str]) -> Callab
     def run(batches: Batches) -> Batches:
         match, index, counts = automaton(), None, None
         for batch in batches:
-            for chunk in text_chunks(batch, size=4 << 20):
+            for chunk in text_chunks(batch, size=2 << 20):
                 if index is None or len(index) > REMEMBERED:
                     index, counts = defaultdict(int), np.zeros(0, np.int64)
                     index.default_factory = index.__len__
