@@ -19,6 +19,10 @@ and the two previous block totals carry the older history::
 where ``R_i`` is the running sum of ``v_k * r^(-offset_k)`` inside the block and
 ``T`` a whole block's sum of the same terms.  Older blocks weigh below
 ``r^(2B)``, about 1e-260 of the current bar, and vanish in double precision.
+
+Both indicators are ratios of two such sums, and a bar that adds nothing to
+either sum leaves the ratio as it was.  So the ratio is taken where a bar adds
+something and carried over the bars after it, however many there are.
 """
 
 from __future__ import annotations
@@ -110,11 +114,17 @@ def with_ewm_mean(df: DataFrame, value: str = "price_close", period: int = RSI_P
         series_window(key, order).rowsBetween(_UNBOUNDED, _CURRENT)))
     df = with_decayed_sums(df, {"_num": x, "_den": F.when(x.isNotNull(), F.lit(1.0))},
                            r, key, order)
-    mean = F.when((F.col("_seen") >= period) & (F.col("_den") > 0),
-                  F.col("_num") / F.col("_den"))
+    mean = F.when(F.col("_seen") >= period,
+                  carried(F.when(x.isNotNull(), F.col("_num") / F.col("_den")), key, order))
     return df.withColumn(out, mean).drop("_pos", "_seen", "_num", "_den")
 
 
+def carried(value: Column, key: str = SERIES_KEY, order: str = SERIES_ORDER) -> Column:
+    """The latest non-NULL ``value`` up to each bar."""
+    return F.last(value, ignorenulls=True).over(
+        series_window(key, order).rowsBetween(_UNBOUNDED, _CURRENT))
+
+
 def gain(delta: Column) -> Column:
     """Positive part of a change; a missing change stays missing."""
     return F.when(delta.isNotNull(), F.greatest(delta, F.lit(0.0)))
@@ -157,7 +167,8 @@ def with_rsi(df: DataFrame, close: str = "price_close", period: int = RSI_PERIOD
     old weights keep decaying.
     """
     df = with_rsi_components(df, close, period, key, order)
-    value = rsi_from_components(F.col("gain_sum"), F.col("abs_sum"), F.col("deltas"), period)
+    moved = F.when(F.col("delta") != 0, F.lit(100.0) * F.col("gain_sum") / F.col("abs_sum"))
+    value = F.when(F.col("deltas") >= period, carried(moved, key, order))
     # Clamp rounding noise into [0, 100]; NULL stays NULL.
     df = df.withColumn(out, F.when(value.isNotNull(),
                                    F.least(F.greatest(value, F.lit(0.0)), F.lit(100.0))))
@@ -208,13 +219,11 @@ def rsi_state(series: DataFrame, close: str = "price_close", period: int = RSI_P
     This is all a daily run needs to extend RSI by new bars without reading
     the history again (see ``roll_forward_rsi``).
     """
-    comps = with_rsi_components(series, close, period, key, order)
+    comps = with_rsi(series, close, period, "rsi", key, order, keep_components=True)
     last = F.max(F.struct(F.col(order).alias("last_date"), F.col(close).alias("last_close"),
-                          F.col("gain_sum"), F.col("abs_sum"), F.col("deltas"))).alias("_s")
-    state = comps.groupBy(key).agg(last).select(
-        key, "_s.last_date", "_s.last_close", "_s.gain_sum", "_s.abs_sum", "_s.deltas")
-    return state.withColumn("rsi", rsi_from_components(
-        F.col("gain_sum"), F.col("abs_sum"), F.col("deltas"), period))
+                          "gain_sum", "abs_sum", "deltas", "rsi")).alias("_s")
+    return comps.groupBy(key).agg(last).select(
+        key, "_s.last_date", "_s.last_close", "_s.gain_sum", "_s.abs_sum", "_s.deltas", "_s.rsi")
 
 
 def roll_forward_rsi(state: DataFrame, new_bars: DataFrame, close: str = "price_close",
@@ -224,14 +233,14 @@ def roll_forward_rsi(state: DataFrame, new_bars: DataFrame, close: str = "price_
 
     With ``r = 1 - 1/period`` and new bars ``t = 1..m``:
     ``G_t = r^t * G_0 + sum_{s<=t} r^(t-s) * max(d_s, 0)``, where the first
-    new delta is taken against the stored last close.  Stocks without new
-    bars keep their state; stocks without a state start from an empty one.
+    new delta is taken against the stored last close.  New bars without a change
+    keep the stored RSI.  Stocks without new bars keep their state; stocks without a state start from an empty one.
     """
     r = 1.0 - 1.0 / period
     log_r = math.log(r)
     prior = state.select(key, F.col("last_date").alias("_d0"), F.col("last_close").alias("_c0"),
                          F.col("gain_sum").alias("_g0"), F.col("abs_sum").alias("_a0"),
-                         F.col("deltas").alias("_n0"))
+                         F.col("deltas").alias("_n0"), F.col("rsi").alias("_r0"))
     bars = (new_bars.select(key, order, close).join(prior, key, "left")
             .where(F.col("_d0").isNull() | (F.col(order) > F.col("_d0"))))
     w = series_window(key, order)
@@ -246,15 +255,17 @@ def roll_forward_rsi(state: DataFrame, new_bars: DataFrame, close: str = "price_
         key, order, close,
         (F.col("_gs") + carry * F.coalesce(F.col("_g0"), F.lit(0.0))).alias("gain_sum"),
         (F.col("_as") + carry * F.coalesce(F.col("_a0"), F.lit(0.0))).alias("abs_sum"),
-        (F.col("_dn") + F.coalesce(F.col("_n0"), F.lit(0))).alias("deltas"))
+        (F.col("_dn") + F.coalesce(F.col("_n0"), F.lit(0))).alias("deltas"), "delta", "_r0")
+    moved_rsi = F.max_by(F.lit(100.0) * F.col("gain_sum") / F.col("abs_sum"),
+                         F.when(F.col("delta") != 0, F.col(order))).alias("_rsi")
     last = F.max(F.struct(F.col(order).alias("last_date"), F.col(close).alias("last_close"),
                           "gain_sum", "abs_sum", "deltas")).alias("_s")
-    moved = rolled.groupBy(key).agg(last).select(
+    moved = rolled.groupBy(key).agg(last, moved_rsi, F.max("_r0").alias("_r0")).select(
         key, "_s.last_date", "_s.last_close", "_s.gain_sum", "_s.abs_sum",
-        F.col("_s.deltas").cast("bigint").alias("deltas"))
+        F.col("_s.deltas").cast("bigint").alias("deltas"),
+        F.when(F.col("_s.deltas") >= period, F.coalesce("_rsi", "_r0", rsi_from_components(
+            F.col("_s.gain_sum"), F.col("_s.abs_sum"), F.col("_s.deltas"), period))).alias("rsi"))
     unchanged = (state.select(key, "last_date", "last_close", "gain_sum", "abs_sum",
-                              F.col("deltas").cast("bigint").alias("deltas"))
+                              F.col("deltas").cast("bigint").alias("deltas"), "rsi")
                  .join(moved.select(key), key, "left_anti"))
-    out = moved.unionByName(unchanged)
-    return out.withColumn("rsi", rsi_from_components(
-        F.col("gain_sum"), F.col("abs_sum"), F.col("deltas"), period))
+    return moved.unionByName(unchanged)

@@ -16,7 +16,7 @@ from equiscan.plans.tables import StoredTables, freeze, loaded_tables, purge_tab
 from equiscan.session import job_dir
 from equiscan.sources.landed import master_keys, read_landed, read_master, read_price_bars
 from equiscan.sources.landed import read_income_statements
-from equiscan.store import TableStore, TableWrite
+from equiscan.store import TableStore, TableWrite, bucket_of
 
 AS_OF = quality.AS_OF
 PERIOD_END = quality.PERIOD_END
@@ -59,11 +59,18 @@ def purge_store(store: TableStore, as_of: dt.date = AS_OF, period_end: dt.date =
     for name in (*PURGE_ORDER, *STATE_TABLES):
         if not store.has(name):
             continue
-        purged = quality.purge(store.read(name), bad)
         buckets = store.num_buckets(name)
+        # Buckets without an incomplete stock keep their files.
+        held = None
+        if buckets:
+            number = bucket_of("stock_id", buckets).alias("b")
+            held = sorted(r.b for r in bad.select(number).distinct().collect())
+            if not held:
+                continue
+        purged = quality.purge(store.read(name, held), bad)
         # Removing rows cannot repeat a key, so the rewrite is not key-checked again.
         writes[name] = TableWrite(purged, None, "stock_id" if buckets else None, buckets or 64,
-                                  sort_by=store.sort_by(name))
+                                  held, sort_by=store.sort_by(name))
     store.publish(writes, marks=marks)
     now = _read(store)
     counts_after = {name: df.count() for name, df in _as_dict(now).items()}

@@ -98,20 +98,28 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
     def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False if it already exists."""
-        fs = self._fs(p)
-        if fs.exists(self._path(p)):
-            return False
+        """Create ``p`` holding ``text``; False if it already exists.
+
+        The text is written under another name first and then renamed without
+        overwriting, so ``p`` never exists with only part of its content.
+        """
+        folder, name = p.rsplit("/", 1)
+        part = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        out = self._fs(p).create(self._path(part), False)
         try:
-            out = fs.create(self._path(p), False)
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
+        context = hadoop.FileContext.getFileContext(
+            self._fs(p).makeQualified(self._path(p)).toUri(), self.spark._jsc.hadoopConfiguration())
+        try:
+            context.rename(self._path(part), self._path(p), gateway.new_array(hadoop.Options.Rename, 0))
         except Exception as exc:
+            self.delete(part)
             if "exist" in str(exc).lower():
                 return False
             raise
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
         return True
 
     def read_text(self, p: str) -> str:
@@ -130,7 +138,7 @@ class _Fs:
 class _Written:
     rel: str
     schema: T.StructType
-    buckets: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, list[str]] = field(default_factory=dict)
 
 
 class TableStore:
@@ -140,6 +148,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark)
+        self._made: dict[str, float] = {}
 
     # ------------------------------------------------------------ catalog
     def _catalog_dir(self) -> str:
@@ -183,7 +192,7 @@ class TableStore:
 
     # ------------------------------------------------------------ reading
     def _paths(self, entry: dict) -> list[str]:
-        rels = list(entry.get("parts", [])) + sorted(entry.get("buckets", {}).values())
+        rels = list(entry.get("parts", [])) + sorted(sum(entry.get("buckets", {}).values(), []))
         return [f"{self.root}/{p}" for p in rels]
 
     def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
@@ -253,7 +262,8 @@ class TableStore:
         if w.bucket_by:
             for leaf in self._fs.list_names(path):
                 if leaf.startswith(f"{BUCKET}="):
-                    out.buckets[leaf.split("=", 1)[1]] = f"{rel}/{leaf}"
+                    out.buckets[leaf.split("=", 1)[1]] = [f"{rel}/{leaf}"]
+        self._made[rel] = time.time()
         return out
 
     def publish(self, tables: dict[str, DataFrame | TableWrite],
@@ -281,6 +291,8 @@ class TableStore:
                 written = self._write(name, w)
                 made.append(written.rel)
                 entry = {"schema": written.schema.json(), "parts": []}
+                if w.keys or base["tables"].get(name, {}).get("keys"):
+                    entry["keys"] = w.keys or base["tables"][name]["keys"]
                 if w.sort_by:
                     entry["sort_by"] = list(w.sort_by)
                 if w.bucket_by:
@@ -308,9 +320,11 @@ class TableStore:
         """Add rows to ``name`` as a new part, leaving existing parts untouched.
 
         With ``schema`` (or the table's stored schema) the rows are fitted
-        first: extra columns are dropped.  An empty frame changes nothing.
+        first: extra columns are dropped.  An empty frame changes nothing.  Rows
+        that repeat a key, among themselves or in the table, are refused.  In a
+        bucketed table each row joins its bucket.
         """
-        from equiscan.schemas import conform_to_schema
+        from equiscan.schemas import TABLE_KEYS, conform_to_schema
 
         base = self.catalog()
         entry = base["tables"].get(name)
@@ -321,11 +335,23 @@ class TableStore:
             if entry is None:
                 return self._commit(base, {name: {"parts": [], "schema": df.schema.json()}})
             return base["version"]
-        written = self._write(name, TableWrite(df, sort_by=(entry or {}).get("sort_by")))
-        parts = (entry["parts"] if entry else []) + [written.rel]
-        new_entry = dict(entry or {})
-        new_entry.update({"parts": parts, "schema": written.schema.json()})
+        old = entry or {"parts": []}
+        keys = [old["keys"]] if old.get("keys") else [
+            key for key in TABLE_KEYS.get(name, []) if set(key) <= set(df.columns)]
+        written = self._write(name, TableWrite(
+            df, keys[0] if keys else None, old.get("bucket_by"), old.get("num_buckets", 64),
+            sort_by=old.get("sort_by")))
+        new_entry = {**old, "schema": written.schema.json()}
+        if old.get("bucket_by"):
+            new_entry["buckets"] = {b: old["buckets"].get(b, []) + written.buckets.get(b, [])
+                                    for b in {*old["buckets"], *written.buckets}}
+        else:
+            new_entry["parts"] = old["parts"] + [written.rel]
         try:
+            for key in keys if entry else []:
+                added = self.spark.read.schema(written.schema).parquet(f"{self.root}/{written.rel}")
+                if not self.read(name).join(added.select(*key), key, "left_semi").isEmpty():
+                    raise PublishError(f"{name}: rows with a stored key {key}; not appended")
             return self._commit(base, {name: new_entry})
         except Exception:
             self._fs.delete(f"{self.root}/{written.rel}")
@@ -334,3 +360,18 @@ class TableStore:
     def create_empty(self, name: str, schema: T.StructType) -> int:
         """Publish ``name`` as an empty table with ``schema``."""
         return self._commit(self.catalog(), {name: {"parts": [], "schema": schema.json()}})
+
+    def drop_superseded(self, min_age: float) -> list[str]:
+        """Remove part folders that this object wrote and no current table uses.
+
+        Only folders at least ``min_age`` seconds old go, which leaves readers of
+        an earlier version that long to finish.  Returns what was removed.
+        """
+        used = {path[len(self.root) + 1:] for entry in self.catalog()["tables"].values()
+                for path in self._paths(entry)}
+        old = [rel for rel, made in self._made.items() if time.time() - made >= min_age
+               and not any(path == rel or path.startswith(f"{rel}/") for path in used)]
+        for rel in old:
+            self._fs.delete(f"{self.root}/{rel}")
+            del self._made[rel]
+        return old

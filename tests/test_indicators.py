@@ -187,3 +187,19 @@ def test_roll_forward_equals_full_state(spark):
         state = ind.roll_forward_rsi(state, bar).checkpoint(eager=True)
     last = state.collect()[0]
     assert close_to(last["rsi"], full["rsi"], 1e-9)
+
+
+def test_long_flat_and_missing_tails_keep_their_value(spark):
+    """12,500 unchanged bars keep RSI, and 12,500 missing closes keep the mean."""
+    start = [10.0, 11.0, 10.5] * 6
+    closes = F.array(*map(F.lit, start))
+    bars = spark.range(len(start) + 12_500).select(
+        F.lit(1).alias("stock_id"), F.expr("date_add(date'1970-01-01', cast(id as int))").alias("price_date"),
+        F.get(closes, F.least("id", F.lit(len(start) - 1)).cast("int")).alias("price_close"),
+        F.get(closes, F.col("id").cast("int")).alias("sparse"))
+    rows = ind.with_ewm_mean(ind.with_rsi(bars), "sparse").orderBy("price_date").collect()
+    assert rows[-1]["rsi"] == pytest.approx(rows[len(start) - 1]["rsi"], rel=1e-12)
+    assert rows[-1]["ewm_close"] == pytest.approx(rows[len(start) - 1]["ewm_close"], rel=1e-12)
+    state = ind.rsi_state(bars.limit(12_000))
+    rolled = ind.roll_forward_rsi(state, bars).first()
+    assert rolled["rsi"] == pytest.approx(rows[-1]["rsi"], rel=1e-12)

@@ -121,3 +121,42 @@ def test_price_load_writes_date_major_files(spark, sf001, store_root):
         got = [(r.price_date, r.stock_id) for r in
                spark.read.parquet(path).select("price_date", "stock_id").collect()]
         assert got == sorted(got)
+
+
+def test_half_written_catalog_is_not_seen(spark, store_root, tmp_path):
+    store = TableStore(spark, store_root)
+    store.publish({"t": frame(spark, 3)})
+    # What a writer leaves behind that died before its rename.
+    (tmp_path / "store" / "_catalog" / ".v0000000000000000002.json.dead").write_text("")
+    assert store.read("t").count() == 3
+    store.publish({"t": frame(spark, 4)})
+    assert store.read("t").count() == 4
+
+
+def test_appended_rows_survive_a_bucket_rewrite(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.publish({"t": TableWrite(frame(spark, 20), ["stock_id"], "stock_id", 4)})
+    store.append("t", frame(spark, 10, 20))
+    assert store.read("t").count() == 30
+    touched = int(min(store.catalog()["tables"]["t"]["buckets"]))
+    store.publish({"t": TableWrite(store.read("t", [touched]), ["stock_id"], "stock_id", 4, [touched])})
+    assert sorted(r[0] for r in store.read("t").collect()) == list(range(30))
+
+
+def test_append_refuses_stored_and_repeated_keys(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.publish({"t": frame(spark, 5)}, keys={"t": ["stock_id"]})
+    with pytest.raises(PublishError):
+        store.append("t", frame(spark, 3, 4))
+    with pytest.raises(PublishError):
+        store.append("t", frame(spark, 2, 9).union(frame(spark, 1, 9)))
+    assert store.read("t").count() == 5
+
+
+def test_superseded_parts_are_removed_after_their_time(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.publish({"t": frame(spark, 5)})
+    store.publish({"t": frame(spark, 6)})
+    assert store.drop_superseded(min_age=3600) == []
+    assert len(store.drop_superseded(min_age=0)) == 1
+    assert store.read("t").count() == 6
