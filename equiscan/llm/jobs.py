@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscan.llm.bm25_search import search
 from equiscan.llm.decontamination import find_contamination
 from equiscan.llm.html_extraction import extract_main_text
 from equiscan.llm.language_id import LanguageModel, fit_language_model, identify_language
@@ -98,3 +99,9 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The license notices that each document holds."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return scan_licenses(docs, license_templates(spark))
+
+
+def find_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each hundredth document, out of all."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return search(docs, docs.where("doc_id % 100 = 0"), k=10)
