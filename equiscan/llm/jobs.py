@@ -19,11 +19,13 @@ from equiscan.llm.quality import fit_quality_model, score_quality
 from equiscan.llm.sentencepiece_codec import decode, default_model, encode, with_ids_checksum
 from equiscan.llm.simhash_dedup import simhash_components
 from equiscan.llm.substring_dedup import substring_dedup
-from equiscan.llm.text import read_table
+from equiscan.llm.text import fixed_sample, read_table, settle
 from equiscan.llm.token_counts import count_tokens, piece_vocabulary
 
 #: A document scored below this is predicted to be of low quality.
 LEAST_QUALITY = 0.3
+#: Labelled documents that the quality model learns from, at most.
+LABELLED_SAMPLE = 12_000
 
 
 def fold(folds: int) -> Column:
@@ -68,7 +70,9 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score, with the held-out rows marked."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(fold(5) != 0)
-    model = fit_quality_model(docs.join(labels, "doc_id"))
+    # The sample is drawn from the labels alone, and is small enough to go to every task.
+    chosen = F.broadcast(fixed_sample(labels, LABELLED_SAMPLE))
+    model = fit_quality_model(settle(docs.join(chosen, "doc_id").select("text", "quality")))
     return score_quality(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
