@@ -5,11 +5,11 @@ of its own.  Corpus size, mean length and document frequencies are counted over
 all shards, so scores of different shards compare, and the best ``k`` of each
 shard merge into the exact best ``k`` of all.
 
-Within a shard, a query's terms are read from the one that can add most to the
-one that can add least.  Once the terms left cannot lift an unseen document
-above the k-th best, only documents already met stay, and of those only the
-ones whose block of documents could still add enough.  Just these are scored to
-the end.
+Within a shard, a query's rarer terms are read first, from their postings.  The
+frequent terms add little each, and the most they can add within a block of
+documents is known.  Only documents that this could lift to the k-th best score
+are scored to the end.  A first look at a part of the shards tells what score a
+document needs, so most shards return few documents or none.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ K1, B = 1.2, 0.75
 SHARD_DOCS = 4096
 #: Documents that share upper bounds.
 BLOCK_DOCS = 64
+#: A term in at least one in so many of a shard's documents is frequent.
+FREQUENT = 8
+#: One in so many shards is looked at first.
+FIRST_LOOK = 8
 #: Query terms that are broadcast at once; more queries are answered in turns.
 TURN_TERMS = 2_000_000
 #: Everything but digits, letters and what lies beyond ASCII separates words.
@@ -60,15 +64,20 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weighted = settle(asked.join(frequency, "term").select("query_id", "term", idf.alias("weight")))
 
     turns = max(1, ceil(weighted.count() / TURN_TERMS))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     found = None
     for turn in range(turns):
         own = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(turns)) == turn).toArrow()
         own = own.sort_by([("query_id", "ascending"), ("term", "ascending")])
         shared = docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in own.columns])
-        part = index.mapInArrow(_search_shards(shared, words / max(count, 1), k),
-                                "query_id long, doc_id long, score double")
+        kind, mean = "query_id long, doc_id long, score double", words / max(count, 1)
+        few = index.where(F.pmod(F.xxhash64("ids"), F.lit(FIRST_LOOK)) == 0)
+        met = few.mapInArrow(_search_shards(shared, None, mean, k), kind)
+        needed = (met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
+                  .select("query_id", "score").toArrow().sort_by("query_id"))
+        floor = docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in needed.columns])
+        part = index.mapInArrow(_search_shards(shared, floor, mean, k), kind)
         found = part if found is None else found.union(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     none = F.lit(-(2 ** 63))
     return ranked.select(F.nullif("query_id", none).alias("query_id"), "rank",
@@ -139,13 +148,15 @@ def _total_length(batches: Batches) -> Batches:
 
 @dataclass
 class Shard:
-    """Postings by term, with what each adds to a score, and the most in each block."""
+    """Postings by term with what each adds to a score; frequent terms as rows over all documents."""
 
     ids: np.ndarray
     terms: np.ndarray
     starts: np.ndarray
     docs: np.ndarray
     gains: np.ndarray
+    row: np.ndarray
+    dense: np.ndarray
     most: np.ndarray
 
     @classmethod
@@ -153,68 +164,61 @@ class Shard:
         def read(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(row[name], kind)
 
-        docs, times, starts = read("docs", np.int32), read("times", np.int32), read("starts", np.int32)
+        ids, docs, times, starts = (read("ids", np.int64), read("docs", np.int32), read("times", np.int32),
+                                    read("starts", np.int32))
         norm = K1 * (1 - B + B * read("lengths", np.int32) / max(mean_length, 1e-9))
         gains = times * (K1 + 1) / (times + norm[docs])
-        most = np.maximum.reduceat(gains, starts[:-1]) if len(docs) else np.zeros(0)
-        return cls(read("ids", np.int64), read("terms", np.int64).view(np.uint64), starts,
-                   docs, gains, most)
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents of one query and their scores."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        frequent = np.flatnonzero(np.diff(starts) * FREQUENT >= len(ids))
+        place = np.full(len(starts) - 1, -1)
+        place[frequent] = np.arange(len(frequent))
+        dense = np.zeros((len(frequent), -(-len(ids) // BLOCK_DOCS) * BLOCK_DOCS))
+        for i, term in enumerate(frequent):
+            own = slice(starts[term], starts[term + 1])
+            dense[i, docs[own]] = gains[own]
+        most = dense.reshape(len(frequent), -1, BLOCK_DOCS).max(2)
+        return cls(ids, read("terms", np.int64).view(np.uint64), starts, docs, gains, place, dense, most)
+
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best documents of one query that reach ``floor``, and their scores."""
+        if not len(self.terms):
+            return self.ids[:0], np.zeros(0)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = self.terms[at] == terms
         at, weights = at[here], weights[here]
-        bound = weights * self.most[at]
-        order = np.argsort(-bound, kind="stable")
-        at, weights = at[order], weights[order]
-        left = np.append(np.cumsum(bound[order][::-1])[::-1], 0.0)  # the most that terms from here on add
-        score, least, done = np.zeros(len(self.ids)), 0.0, 0
-        while done < len(at) and left[done] >= least:
-            step = max(8, done // 2)
-            self._add(score, at[done:done + step], weights[done:done + step])
-            done = min(len(at), done + step)
-            if len(score) > k:
-                least = np.partition(score, -k)[-k] - 10.0 ** -DECIMALS
-        if done < len(at):
-            self._finish(score, at[done:], weights[done:], least)
-        best = np.flatnonzero(score > max(0.0, least))
-        score = np.round(score[best], DECIMALS)
-        order = np.lexsort((self.ids[best], -score))[:k]
-        return self.ids[best][order], score[order]
-
-    def _postings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the postings of some terms lie, and which term each belongs to."""
+        rare = self.row[at] < 0
+        score = self._rare(at[rare], weights[rare])
+        rows, weights = self.row[at[~rare]], weights[~rare]
+        if len(score) > k:
+            floor = max(floor, np.partition(score, -k)[-k])
+        floor -= 10.0 ** -DECIMALS
+        room = weights @ self.most[rows]
+        maybe = np.flatnonzero(score + np.repeat(room, BLOCK_DOCS)[:len(score)] >= floor)
+        score = np.round(score[maybe] + weights @ self.dense[rows[:, None], maybe], DECIMALS)
+        good = (score > 0) & (score >= floor)
+        ids, score = self.ids[maybe[good]], score[good]
+        order = np.lexsort((ids, -score))[:k]
+        return ids[order], score[order]
+
+    def _rare(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the postings of some terms add to each document."""
         size = self.starts[at + 1] - self.starts[at]
-        term = np.repeat(np.arange(len(at)), size)
-        return np.arange(len(term)) + (self.starts[at] - np.cumsum(size) + size)[term], term
-
-    def _add(self, score: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
-        place, term = self._postings(at)
-        score += np.bincount(self.docs[place], self.gains[place] * weights[term], len(score))
-
-    def _finish(self, score: np.ndarray, at: np.ndarray, weights: np.ndarray, least: float) -> None:
-        """Score the documents to the end whose blocks can still lift them to ``least``."""
-        blocks = -(-len(score) // BLOCK_DOCS)
-        place, term = self._postings(at)
-        docs, gains = self.docs[place], self.gains[place] * weights[term]
-        cell = term * blocks + docs // BLOCK_DOCS  # in order: postings are sorted by document
-        edge = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-        room = np.bincount(cell[edge] % blocks, np.maximum.reduceat(gains, edge), blocks)
-        open_ = score + room[np.arange(len(score)) // BLOCK_DOCS] >= least
-        more = open_[docs]
-        score += np.bincount(docs[more], gains[more], len(score))
-
-
-def _search_shards(queries: Broadcast, mean_length: float, k: int) -> Callable[[Batches], Batches]:
+        place = np.arange(size.sum()) + np.repeat(self.starts[at] - np.cumsum(size) + size, size)
+        return np.bincount(self.docs[place], self.gains[place] * np.repeat(weights, size), len(self.ids))
+
+
+def _search_shards(queries: Broadcast, floors: Broadcast | None, mean_length: float,
+                   k: int) -> Callable[[Batches], Batches]:
+    """Search every shard; ``floors`` holds query ids and the score that each needs."""
+
     def run(batches: Batches) -> Batches:
         query, term, weight = queries.value
         edge = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1], [True]))) if len(query) else [0]
         term = term.view(np.uint64)
+        floor = dict(zip(*(x.tolist() for x in floors.value), strict=True)) if floors else {}
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = Shard.of(batch.slice(row, 1).to_pylist()[0], mean_length)
-                found = [(query[i], *shard.top(term[i:j], weight[i:j], k))
+                found = [(query[i], *shard.top(term[i:j], weight[i:j], k, floor.get(int(query[i]), 0.0)))
                          for i, j in zip(edge[:-1], edge[1:], strict=True)]
                 if found:
                     yield pa.record_batch(
