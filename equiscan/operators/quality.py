@@ -7,6 +7,8 @@ the data lives and only the (small) list of offending keys comes back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ PERIOD_END = dt.date(2025, 12, 31)
 INCOMPLETE_PERIOD_TYPES = ("annual", "quarterly")
 # RSI at or below which a stock counts as oversold for alerts.
 MAX_RSI_ALERT = 30
-# Largest magnitude a decimal(18,4) price column can hold.
+# Sizes from which prices and statement amounts do not fit their stored types.
 PRICE_LIMIT = 1e14
+AMOUNT_LIMIT = 1e18
 
 
 # ---------------------------------------------------------------- incomplete data
@@ -38,6 +41,12 @@ def _zero_or_null(c: Column) -> Column:
     return c.isNull() | (c == 0)
 
 
+def too_large(limit: float, *columns: str) -> Column:
+    """True where a column holds a number too large to store; infinity is, NaN is not."""
+    hits = [F.coalesce(~F.isnan(c) & (F.abs(F.col(c)) >= F.lit(limit)), F.lit(False)) for c in columns]
+    return reduce(or_, hits)
+
+
 def incomplete_period(period_end: dt.date = PERIOD_END,
                       period_types: tuple[str, ...] = INCOMPLETE_PERIOD_TYPES) -> Column:
     """True for an income row at ``period_end`` with zero or missing amounts."""

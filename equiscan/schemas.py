@@ -134,6 +134,9 @@ TABLE_KEYS = {
     "stock_income_data": [["stock_id", "period_type", "period_end"]],
 }
 
+# Values of columns that a load may leave out.
+DEFAULTS = {"sp500_flag": False}
+
 # Columns a load must carry; the income load refuses a frame lacking one.
 REQUIRED_COLUMNS = {
     "stock_master": ["stock_id", "ticker"],
@@ -167,14 +170,15 @@ def conform_to_schema(df: DataFrame, target: T.StructType,
                       required: list[str] | None = None) -> DataFrame:
     """Fit ``df`` to ``target``: same columns, order and types.
 
-    Extra columns are dropped, absent nullable columns are added as NULL and
+    Extra columns are dropped, absent columns are added with their declared
+    default or, when nullable, as NULL, and
     doubles are rounded half away from zero to a decimal target's scale.  A
     frame lacking a required column, or an absent non-nullable one, is refused.
     """
     require_columns(df, list(required or []))
     present = {f.name: f.dataType for f in df.schema.fields}
     absent_required = [f.name for f in target.fields
-                       if f.name not in present and not f.nullable]
+                       if f.name not in present and not f.nullable and f.name not in DEFAULTS]
     if absent_required:
         raise MissingColumnsError(
             f"missing required columns: {', '.join(absent_required)}")
@@ -184,5 +188,5 @@ def conform_to_schema(df: DataFrame, target: T.StructType,
             cols.append(_fit(F.col(field.name), present[field.name], field.dataType)
                         .alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(DEFAULTS.get(field.name)).cast(field.dataType).alias(field.name))
     return df.select(*cols)

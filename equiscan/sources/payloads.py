@@ -111,9 +111,9 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
            .json(path))
     parsed = raw.withColumn("parsed", F.from_json("body", BODY, {"mode": "PERMISSIVE"}))
     error = F.coalesce(F.col("parsed.chart.error"), F.col("parsed.statement.error"))
-    # Results in the envelope of the response's own feed.
-    own = F.when(F.col("feed") == "prices", F.size("parsed.chart.result")) \
-           .when(F.col("feed") == "statements", F.size("parsed.statement.result"))
+    # Rows in the envelope of the response's own feed.
+    own = F.when(F.col("feed") == "prices", _row_count("prices")) \
+           .when(F.col("feed") == "statements", _row_count("statements"))
     unreadable = (F.col("_corrupt_record").isNotNull() | F.col("body").isNull()
                   | F.col("parsed").isNull()
                   | (F.col("parsed.chart").isNull() & F.col("parsed.statement").isNull()))

@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equiscan.schemas import TABLE_KEYS, conform_to_schema
+
 CATALOG = "_catalog"
 DUP_FLAG = "_dup_key"
 BUCKET = "_bucket"
@@ -67,6 +69,8 @@ class TableWrite:
     ``sort_by`` orders the rows inside each written file (after the bucket),
     so Parquet row-group statistics on the leading column let a filter on it
     skip most of each file; the catalog keeps it for later rewrites.
+    ``refers_to`` names, per column, the table whose column of the same name
+    must hold each of its values.
     """
 
     df: DataFrame
@@ -76,6 +80,7 @@ class TableWrite:
     replace_buckets: list[int] | None = None
     append: bool = False
     sort_by: list[str] | None = None
+    refers_to: dict[str, str] | None = None
 
 
 @dataclass
@@ -204,12 +209,16 @@ class TableStore:
         entry = self.catalog()["tables"].get(name)
         if entry is None:
             raise KeyError(f"table {name!r} is not published in {self.root}")
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
         if buckets is not None:
             if "buckets" not in entry:
                 raise ValueError(f"table {name!r} is not bucketed")
             wanted = {str(b) for b in buckets}
-            entry = {"buckets": {b: p for b, p in entry["buckets"].items() if b in wanted}}
+            entry = {"schema": entry["schema"],
+                     "buckets": {b: p for b, p in entry["buckets"].items() if b in wanted}}
+        return self._content(entry)
+
+    def _content(self, entry: dict) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
         paths = self._paths(entry)
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -231,6 +240,13 @@ class TableStore:
         if dups:
             raise PublishError(f"{name}: key {keys} is not unique; not published")
 
+    def _check_references(self, name: str, entry: dict, refers_to: dict[str, str],
+                          tables: dict[str, dict]) -> None:
+        for column, target in refers_to.items():
+            known = self._content(tables[target]).select(column)
+            if not self._content(entry).select(column).distinct().join(known, column, "left_anti").isEmpty():
+                raise PublishError(f"{name}: {column} without a row in {target}; not published")
+
     def _write(self, name: str, w: TableWrite) -> _Written:
         rel = f"{name}/part-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{rel}"
@@ -253,7 +269,9 @@ class TableStore:
                 if obs.get["dups"]:
                     raise PublishError(f"{name}: key {w.keys} is not unique; not published")
             elif w.keys:
-                self._check_keys(name, self.spark.read.schema(schema).parquet(path), w.keys)
+                others = [key for key in TABLE_KEYS.get(name, []) if key != w.keys and set(key) <= set(df.columns)]
+                for key in [w.keys, *others]:
+                    self._check_keys(name, self.spark.read.schema(schema).parquet(path), key)
         except Exception:
             if self._fs.exists(path):
                 self._fs.delete(path)
@@ -310,6 +328,9 @@ class TableStore:
                 else:
                     entry["parts"] = [written.rel]
                 changes[name] = entry
+            for name, spec in tables.items():
+                if isinstance(spec, TableWrite) and spec.refers_to:
+                    self._check_references(name, changes[name], spec.refers_to, base["tables"] | changes)
             return self._commit(base, changes, marks)
         except Exception:
             for rel in made:
@@ -324,8 +345,6 @@ class TableStore:
         that repeat a key, among themselves or in the table, are refused.  In a
         bucketed table each row joins its bucket.
         """
-        from equiscan.schemas import TABLE_KEYS, conform_to_schema
-
         base = self.catalog()
         entry = base["tables"].get(name)
         target = schema or (T.StructType.fromJson(json.loads(entry["schema"])) if entry else None)
