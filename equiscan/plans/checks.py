@@ -199,15 +199,3 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = audit(master, log, "prices", compute_stock_data(spark, tables_dir, master))
     income = audit(master, log, "statements", compute_income_data(spark, tables_dir, master))
     return prices.unionByName(income)
-
-
-def resume_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Master tickers the stopped price run still has to fetch."""
-    return quality.tickers_to_resume(read_master(spark, tables_dir),
-                                     read_landed(spark, tables_dir, "fetch_log"), "prices")
-
-
-def resume_income_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Master tickers whose statements still have to be fetched."""
-    return quality.tickers_to_resume(read_master(spark, tables_dir),
-                                     read_landed(spark, tables_dir, "fetch_log"), "statements")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from equiscan.operators.dedupe import dedupe_income as dedupe_transposed
 from equiscan.operators.dedupe import first_statement
+from equiscan.operators.quality import AMOUNT_LIMIT, too_large
+from equiscan.operators.reshape import NET_INCOME_ITEM, REVENUE_ITEM
 from equiscan.operators.reshape import statement_transpose as transpose
 from equiscan.schemas import REQUIRED_COLUMNS, STOCK_INCOME_DATA, conform_to_schema
 from equiscan.session import job_dir
@@ -24,8 +26,12 @@ INCOME_KEY = ["stock_id", "period_type", "period_end"]
 
 
 def statement_columns(items: DataFrame) -> DataFrame:
-    """One row per statement column of known stocks with revenue and net income."""
-    return transpose(items, keys=("source_seq",), carry=("stock_id", "period_type", "period_end"))
+    """One row per statement column of known stocks with revenue and net income.
+
+    Revenue or net income too large to store counts as not landed.
+    """
+    set_aside = F.col("line_item").isin(REVENUE_ITEM, NET_INCOME_ITEM) & too_large(AMOUNT_LIMIT, "value")
+    return transpose(items.where(~F.coalesce(set_aside, F.lit(False))), keys=("source_seq",), carry=("stock_id", "period_type", "period_end"))
 
 
 def income_rows(columns: DataFrame) -> DataFrame:
@@ -67,9 +73,9 @@ def read_statements(spark: SparkSession, tables_dir: str, master: DataFrame | No
     return StatementRead(rows, quarantine, empty)
 
 
-def publish_income_data(store: TableStore, rows: DataFrame) -> DataFrame:
-    store.publish({"stock_income_data": rows}, keys={"stock_income_data": INCOME_KEY})
-    return store.read("stock_income_data")
+def publish_set_aside(store: TableStore, read: StatementRead) -> None:
+    """Publish the failed tickers and the rows with unparsable period ends."""
+    store.publish({"income_failed_tickers": read.failed_tickers, "income_quarantine": read.quarantine})
 
 
 # ---------------------------------------------------------------- jobs
@@ -87,8 +93,7 @@ def income_load(spark: SparkSession, tables_dir: str, store_root: str | None = N
 
     store = TableStore(spark, store_root or job_dir(spark, "income_load"))
     read = read_income_statements(spark, tables_dir)
-    store.publish({"income_failed_tickers": read.failed_tickers,
-                   "income_quarantine": read.quarantine})
+    publish_set_aside(store, read)
     publish_income_tables(store, statement_columns(read.rows))
     return store.read("stock_income_data")
 
@@ -117,9 +122,15 @@ def parse_period_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("period_end", date.alias("period_date"), has_time.alias("has_time")))
 
 
-def read_income_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loadable statement line items of known tickers with parsed period ends."""
-    return read_income_statements(spark, tables_dir).rows
+def read_income_statements_job(spark: SparkSession, tables_dir: str,
+                               store_root: str | None = None) -> DataFrame:
+    """Loadable statement line items of known tickers with parsed period ends.
+
+    What cannot load is published as in ``income_load``.
+    """
+    read = read_income_statements(spark, tables_dir)
+    publish_set_aside(TableStore(spark, store_root or job_dir(spark, "read_income_statements")), read)
+    return read.rows
 
 
 def conform_to_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:

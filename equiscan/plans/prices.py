@@ -14,14 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiscan.operators.dedupe import latest_bar
+from equiscan.operators.dedupe import BAR_VALUES, latest_bar
 from equiscan.operators.indicators import (
     HIGH_WINDOW, RSI_PERIOD, gain, with_price_delta, with_rolling_high, with_rsi,
     with_ewm_mean)
+from equiscan.operators.quality import PRICE_LIMIT, too_large
 from equiscan.schemas import STOCK_DATA
 from equiscan.sources.landed import (
     PRICE_START, clean_prices, master_keys, read_landed, read_master)
-from equiscan.store import DUP_FLAG, TableStore, TableWrite
+from equiscan.store import DUP_FLAG, TableStore
 from equiscan.session import job_dir
 
 
@@ -31,11 +32,12 @@ def price_series(raw_bars: DataFrame, master: DataFrame,
 
     Landed rows from ``start`` whose normalised ticker is a master ticker,
     resolved to the latest delivery.  Bars with all prices missing are kept:
-    they occupy a position in the series.
+    they occupy a position in the series.  Rows with a price too large to store
+    count as not landed.
     """
     bars = clean_prices(raw_bars.where(F.col("price_date") >= F.lit(start))
-                        .select("ticker", "price_date", "batch_id", "fetched_at",
-                                "price_close", "price_high", "price_low"))
+                        .where(~too_large(PRICE_LIMIT, *BAR_VALUES))
+                        .select("ticker", "price_date", "batch_id", "fetched_at", *BAR_VALUES))
     bars = bars.join(master_keys(master), "ticker", "inner")
     return latest_bar(bars, ["stock_id", "price_date"])
 
@@ -93,13 +95,6 @@ def compute_stock_data(spark: SparkSession, tables_dir: str,
     return to_stock_data(with_indicators(price_series(raw, master)), flag_duplicates)
 
 
-def publish_stock_data(store: TableStore, series: DataFrame) -> DataFrame:
-    """Write ``stock_data`` as a new snapshot, checking its key while writing."""
-    rows = to_stock_data(with_indicators(series), flag_duplicates=True)
-    store.publish({"stock_data": TableWrite(rows, ["stock_id", "price_date"], sort_by=FILE_ORDER)})
-    return store.read("stock_data")
-
-
 # ---------------------------------------------------------------- jobs
 
 
