@@ -36,8 +36,8 @@ ROWS = 2
 CELL_BITS = 27
 #: A sketch is merged in ranges of 2**RANGE_BITS cells.
 RANGE_BITS = 20
-#: Windows that a task groups at once.
-BLOCK = 1 << 20
+#: Windows that a task groups at once; each takes about 150 bytes meanwhile.
+BLOCK = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -211,6 +211,7 @@ def _candidate_windows(width: int, inner: int, cell_bits: int,
     def grouped(held: list[tuple[np.ndarray, ...]]) -> Batches:
         """The earliest of equal windows, then runs of windows that are later ones."""
         a, b, doc, start, check = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
         order = np.lexsort((start, doc, b, a))
         a, b, doc, start, check = (x[order] for x in (a, b, doc, start, check))
         new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
