@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from equiscan.functions import (
     dip, dip_pct, in_billions, net_margin_label, profitability, pullback_category, rsi_level)
-from equiscan.operators.quality import AS_OF, PERIOD_END
+from equiscan.operators.quality import AS_OF, PERIOD_END, incomplete_period
 from equiscan.operators.indicators import series_window, with_rolling_high
 from equiscan.operators.ranking import with_global_rank
-from equiscan.plans.tables import StoredTables, loaded_tables, purged_tables, screen_tables
+from equiscan.plans.tables import StoredTables, drop_missing_highs, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
 from equiscan.sources.landed import read_landed
 from equiscan.operators.universe import refresh_index_flag
@@ -300,27 +300,27 @@ def screen_drawdown_after_pick(spark: SparkSession, tables_dir: str,
                        "rsi_level", "price_close", *mins, *drops)
 
 
-def candidate_flags(tables: StoredTables, period_type: str = PERIOD_TYPE,
+def candidate_flags(tables: StoredTables, as_of: dt.date = AS_OF, period_type: str = PERIOD_TYPE,
                     period_end: dt.date = PERIOD_END, min_price: float = MIN_PRICE) -> DataFrame:
-    """Every stored bar with ``is_candidate``: whether the screen would list it.
+    """Every bar of complete stocks with ``is_candidate``: whether the screen would list it.
 
-    The screen's rules split into a per-stock part (a profitable statement
-    for the period with revenue that is not zero) and a per-bar part (close
-    above ``min_price``).  The per-stock part is one row per stock, joined by
-    key, so the flag needs no join of bars to screen rows.
+    ``tables`` are the loaded ones.  What the income table decides, whether a
+    stock is purged and whether its statement for the period is profitable
+    with revenue that is not zero, becomes one row per stock.  The bars meet
+    it in a single join on the key that their indicators are partitioned by.
     """
     ni, rev = F.col("net_income"), F.col("revenue")
-    eligible = (tables.income.where((F.col("period_type") == F.lit(period_type))
-                                    & (F.col("period_end") == F.lit(period_end))
-                                    & passes_revenue(rev)
-                                    & (profitability(ni, rev) == F.lit("Profitable")))
-                .select("stock_id", F.lit(True).alias("_eligible")))
-    listed = tables.master.select("stock_id")
-    return (tables.stock_data.join(listed, "stock_id", "left_semi")
-            .join(eligible, "stock_id", "left")
+    eligible = ((F.col("period_type") == F.lit(period_type)) & (F.col("period_end") == F.lit(period_end))
+                & passes_revenue(rev) & (profitability(ni, rev) == F.lit("Profitable")))
+    no = F.lit(False)
+    stocks = tables.income.groupBy("stock_id").agg(
+        F.max(F.coalesce(incomplete_period(period_end), no)).alias("_incomplete"),
+        F.max(F.coalesce(eligible, no)).alias("_eligible"))
+    return (drop_missing_highs(tables.stock_data, as_of).join(stocks, "stock_id", "left")
+            .where(~F.coalesce("_incomplete", no))
             .select("stock_id", "price_date",
                     F.coalesce((F.col("price_close") > F.lit(min_price)) & F.col("_eligible"),
-                               F.lit(False)).alias("is_candidate")))
+                               no).alias("is_candidate")))
 
 
 def _count_true(cond: Column) -> Column:
@@ -336,7 +336,7 @@ def screen_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous bar but are not now.  The previous flag is a ``lag`` in each
     stock's series; the per-date counts are a partial aggregate.
     """
-    flags = candidate_flags(purged_tables(spark, tables_dir))
+    flags = candidate_flags(loaded_tables(spark, tables_dir))
     now = F.col("is_candidate")
     before = F.coalesce(F.lag("is_candidate").over(series_window()), F.lit(False))
     marked = flags.select("price_date", now.alias("now"), before.alias("before"))

@@ -68,6 +68,17 @@ def purged_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     return out
 
 
+def drop_missing_highs(bars: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """``stock_data`` without stocks whose ``as_of`` bar has no 52-week high.
+
+    The rule is a window flag over one stock's rows, evaluated in the pass
+    that already partitions the table by stock.
+    """
+    missing_high = (F.col("price_date") == F.lit(as_of)) & F.col("week_52_high").isNull()
+    return (bars.withColumn("_purge", F.max(missing_high).over(Window.partitionBy("stock_id")))
+            .where(~F.col("_purge")).drop("_purge"))
+
+
 def screen_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                   period_end: dt.date = PERIOD_END) -> StoredTables:
     """Purged tables for screens, which inner-join bars to income and master.
@@ -81,10 +92,7 @@ def screen_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     """
     master = read_master(spark, tables_dir)
     per_stock = Window.partitionBy("stock_id")
-    bars = compute_stock_data(spark, tables_dir, master)
-    missing_high = (F.col("price_date") == F.lit(as_of)) & F.col("week_52_high").isNull()
-    bars = (bars.withColumn("_purge", F.max(missing_high).over(per_stock))
-            .where(~F.col("_purge")).drop("_purge"))
+    bars = drop_missing_highs(compute_stock_data(spark, tables_dir, master), as_of)
     income = compute_income_data(spark, tables_dir, master)
     income = (income.withColumn("_purge", F.max(incomplete_period(period_end)).over(per_stock))
               .where(~F.col("_purge")).drop("_purge"))
