@@ -66,20 +66,31 @@ def simhash_components(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
 
 
 def keep_one_per_component(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component, one row for each."""
-    found = simhash_components(docs, shingle, max_bits)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        doc_key().alias("_doc")).distinct()
-    rows = docs.select(F.struct("*").alias("_row"), doc_key().alias("_doc"))
-    return rows.join(first, "_doc").dropDuplicates(["_doc"]).select("_row.*")
+    """One row of ``docs`` for each component of near-duplicates: that with the smallest id.
+
+    Every row is a document of its own, also where ids are null or repeated:
+    only fingerprints link rows.  A null id comes before all others, and of
+    rows with the same id the one with the smallest text hash stays.
+    """
+    check = F.xxhash64("text")
+    prints = docs.select(doc_key().alias("_doc"), check.alias("_check"), "text").mapInArrow(
+        _fingerprints(shingle), "_doc long, _check long, fingerprint long")
+    unique = settle(prints.groupBy("fingerprint").agg(F.min(F.struct("_doc", "_check")).alias("first"))
+                    .withColumn("node", F.col("fingerprint")))
+    linked = connected_components(fingerprint_links(unique, max_bits))
+    first = (unique.join(linked, "node", "left").groupBy(F.coalesce("component", "node"))
+             .agg(F.min("first").alias("first")).select("first.*"))
+    rows = docs.select(F.struct("*").alias("_row"), doc_key().alias("_doc"), check.alias("_check"))
+    return rows.join(first, ["_doc", "_check"]).dropDuplicates(["_doc", "_check"]).select("_row.*")
 
 
 def _fingerprints(shingle: int) -> Callable[[Batches], Batches]:
+    """Put the fingerprint of ``text``, the last column, in its place."""
     def fingerprints(batches: Batches) -> Batches:
         for batch in batches:
             found = np.fromiter((fingerprint(x, shingle) for x in texts(batch)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(found.view(np.int64))],
+                                  [*batch.schema.names[:-1], "fingerprint"])
 
     return fingerprints
 

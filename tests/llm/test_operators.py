@@ -80,6 +80,15 @@ def test_simhash_components(odd, empty):
     assert simhash_components(empty).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark):
+    texts = [prose(60) for _ in range(8)]
+    rows = [*zip([None, None, None, None, 7, 7, 8, 9], texts, strict=True),
+            (10, texts[1]), (None, texts[2]), (7, texts[6]), (11, texts[7])]
+    kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [*zip([None, None, None, None, 7, 7, 7, 9], texts, strict=True)]
+    assert sorted(map(tuple, kept), key=str) == sorted(want, key=str)
+
+
 def rows_print(text: str) -> int:
     return int(np.array(fingerprint(text.encode()), np.uint64).view(np.int64))
 
