@@ -14,7 +14,6 @@ probability above 0.998.
 
 from __future__ import annotations
 
-import random
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,6 @@ from equiscan.llm.text import settle
 SHINGLE = 5
 LEAST_CONTAINED = 0.8
 BANDS = 32
-#: Each band's MinHash is the smallest shingle hash after a flip of these bits.
-FLIPS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
 #: The set of template shingles is part of the plan and may hold this many.
 MOST_SHINGLES = 100_000
 
@@ -84,7 +81,8 @@ def _window_starts(width: int) -> Column:
 
 
 def _signature(shingles: str) -> Column:
-    def least(flip: int) -> Column:
-        return F.array_min(F.transform(shingles, lambda x: x.bitwiseXOR(F.lit(flip))))
+    """The smallest hash of the shingles in each band, which has a hash function of its own."""
+    def least(band: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band))))
 
-    return F.array(*map(least, FLIPS))
+    return F.array(*map(least, range(BANDS)))

@@ -213,6 +213,14 @@ def test_licenses(spark, odd, empty):
     assert scan_licenses(odd, long).count() == scan_licenses(empty, long).count() == 0
 
 
+def test_exact_copies_of_short_notices_are_found(spark):
+    notices = [(str(i), prose(5 + i % 4)) for i in range(300)]
+    docs = [(i, f"{prose(20)} {text} {prose(20)}") for i, text in notices]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"),
+                          spark.createDataFrame(notices, "license string, text string"))
+    assert found.where("doc_id = license AND contained = 1").count() == 300
+
+
 def test_language_and_quality(spark, odd, empty):
     english, french = "the of and to in is that with was for".split(), "le de la et les des une est dans pour".split()
     rows = [(i, " ".join(draw.choices((english, french)[i % 2], k=20)) + ("!!! $$$ " * 5) * (i % 3 == 0),
