@@ -10,6 +10,8 @@ template; then the share of its shingles in the window decides.
 A template that fills a quarter of its window with four fifths of its shingles
 has a similarity of 0.19 or more, so that one of ``BANDS`` bands meets with a
 probability above 0.998.
+
+A template shorter than a shingle is looked up as one whole sequence of words.
 """
 
 from __future__ import annotations
@@ -41,37 +43,61 @@ def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
 
     Adds ``license``, ``contained`` (the largest share of a template's shingles
     in one window) and ``first_word`` (where that window starts), and replaces
-    columns of those names; ``text`` is left out.  Templates shorter than
-    ``SHINGLE`` words cannot be found.  Null texts hold no license.
+    columns of those names; ``text`` is left out.  A template shorter than
+    ``SHINGLE`` words is found where all of its words follow each other, and
+    ``first_word`` is the first of them.  Null texts hold no license.
     """
+    whole = F.array(F.xxhash64("w"))
     known = settle(templates.where("license IS NOT NULL").select(
-        "license", words_of(F.col("text")).alias("w"))
-        .select("license", F.array_distinct(window_hashes(F.col("w"), SHINGLE)).alias("own"))
-        .where("size(own) > 0")
+        "license", words_of(F.col("text")).alias("w")).where("size(w) > 0")
+        .select("license", F.least(F.size("w"), F.lit(SHINGLE)).alias("run"),
+                F.array_distinct(F.coalesce(window_hashes(F.col("w"), SHINGLE), whole)).alias("own"))
         .withColumn("width", F.pow(2, F.ceil(F.log2(F.size("own"))) + 1).cast("int")).distinct())
-    shingles = [r[0] for r in known.select(F.explode("own")).distinct().limit(MOST_SHINGLES + 1).collect()]
+    shingles = known.select("run", F.explode("own")).distinct().limit(MOST_SHINGLES + 1).collect()
     if len(shingles) > MOST_SHINGLES:
         raise ValueError(f"the templates have more than {MOST_SHINGLES} shingles")
-    widths = sorted(r[0] for r in known.select("width").distinct().collect())
-    anywhere = F.array(*map(F.lit, shingles)).cast("array<bigint>")
+    by_run = {run: [h for r, h in shingles if r == run] for run in sorted({r for r, _ in shingles} | {SHINGLE})}
 
     added = ["license", "contained", "first_word", "text"]
     hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in added)).alias("row"),
                          words_of(F.col("text")).alias("w"))
-    hashed = (hashed.select("row", window_hashes(F.col("w"), SHINGLE).alias("all"))
+    found = _in_windows(hashed, known.where(F.col("run") == SHINGLE), by_run.pop(SHINGLE))
+    for run, hashes in by_run.items():
+        found = found.union(_as_a_whole(hashed, known.where(F.col("run") == run), run, hashes))
+    best = F.max(F.struct("contained", (-F.col("start")).alias("start")))
+    return (found.groupBy("row", "license").agg(best.alias("best"))
+            .select("row.*", "license", "best.contained", (-F.col("best.start")).alias("first_word")))
+
+
+def _in_windows(words: DataFrame, known: DataFrame, shingles: list[int]) -> DataFrame:
+    """``row``, ``license``, ``contained`` and ``start`` of windows that hold a template."""
+    widths = sorted(r[0] for r in known.select("width").distinct().collect())
+    anywhere = _hashes(shingles)
+    hashed = (words.select("row", window_hashes(F.col("w"), SHINGLE).alias("all"))
               .where(F.arrays_overlap("all", anywhere)))
-    cuts = F.array(*(_window_starts(width) for width in widths))
+    # Without templates there is no width; any one gives the empty result its type.
+    cuts = F.array(*(_window_starts(width) for width in widths or [2]))
     windows = (hashed.select("row", "all", F.explode(F.flatten(cuts)).alias("cut"))
                .select("row", "cut.*", F.slice("all", F.col("cut.start") + 1, F.col("cut.width")).alias("window"))
                .where(F.arrays_overlap("window", anywhere)))
     index = known.select("license", "own", "width", F.posexplode(_signature("own")).alias("band", "least"))
-    found = (windows.select("*", F.posexplode(_signature("window")).alias("band", "least"))
-             .join(F.broadcast(index), ["width", "band", "least"])
-             .withColumn("contained", F.size(F.array_intersect("own", "window")) / F.size("own"))
-             .where(F.col("contained") >= LEAST_CONTAINED))
-    best = F.max(F.struct("contained", (-F.col("start")).alias("start")))
-    return (found.groupBy("row", "license").agg(best.alias("best"))
-            .select("row.*", "license", "best.contained", (-F.col("best.start")).alias("first_word")))
+    return (windows.select("*", F.posexplode(_signature("window")).alias("band", "least"))
+            .join(F.broadcast(index), ["width", "band", "least"])
+            .withColumn("contained", F.size(F.array_intersect("own", "window")) / F.size("own"))
+            .where(F.col("contained") >= LEAST_CONTAINED).select("row", "license", "contained", "start"))
+
+
+def _as_a_whole(words: DataFrame, known: DataFrame, run: int, hashes: list[int]) -> DataFrame:
+    """The same for templates of ``run`` words, each one hash, at every occurrence."""
+    index = known.select("license", F.col("own")[0].alias("hash"))
+    return (words.select("row", window_hashes(F.col("w"), run).alias("all"))
+            .where(F.arrays_overlap("all", _hashes(hashes)))
+            .select("row", F.posexplode("all").alias("start", "hash")).join(F.broadcast(index), "hash")
+            .select("row", "license", F.lit(1.0).alias("contained"), "start"))
+
+
+def _hashes(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
 
 
 def _window_starts(width: int) -> Column:

@@ -221,6 +221,18 @@ def test_exact_copies_of_short_notices_are_found(spark):
     assert found.where("doc_id = license AND contained = 1").count() == 300
 
 
+def test_notices_of_few_words_are_found_as_a_whole(spark):
+    short = spark.createDataFrame([("MIT", "MIT License"), ("CC0", "CC0 1.0"), ("none", "?!")],
+                                  "license string, text string")
+    docs = spark.createDataFrame([(1, "Under the MIT\nlicense; the MIT license."), (2, "cc0-1.0"), (3, None),
+                                  (4, "License of MIT, CC0 2 1 0"), (5, "CC0 1.0, MIT License")],
+                                 "doc_id long, text string")
+    want = {(1, "MIT", 1.0, 2), (2, "CC0", 1.0, 0), (5, "CC0", 1.0, 0), (5, "MIT", 1.0, 3)}
+    assert set(map(tuple, scan_licenses(docs, short).collect())) == want
+    both = {(r.doc_id, r.license) for r in scan_licenses(docs, short.union(license_templates(spark))).collect()}
+    assert both == {x[:2] for x in want}
+
+
 def test_language_and_quality(spark, odd, empty):
     english, french = "the of and to in is that with was for".split(), "le de la et les des une est dans pour".split()
     rows = [(i, " ".join(draw.choices((english, french)[i % 2], k=20)) + ("!!! $$$ " * 5) * (i % 3 == 0),
