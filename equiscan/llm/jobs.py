@@ -15,8 +15,10 @@ from equiscan.llm.decontamination import find_contamination
 from equiscan.llm.html_extraction import extract_main_text
 from equiscan.llm.language_id import LanguageModel, fit_language_model, identify_language
 from equiscan.llm.license_scan import license_templates, scan_licenses
+from equiscan.llm.phrase_mining import collocations
 from equiscan.llm.quality import fit_quality_model, score_quality
 from equiscan.llm.sentencepiece_codec import decode, default_model, encode, with_ids_checksum
+from equiscan.llm.sharding import assign_shards
 from equiscan.llm.simhash_dedup import simhash_components
 from equiscan.llm.substring_dedup import substring_dedup
 from equiscan.llm.text import fixed_sample, read_table, settle
@@ -26,6 +28,7 @@ from equiscan.llm.token_counts import count_tokens, piece_vocabulary
 LEAST_QUALITY = 0.3
 #: Labelled documents that the quality model learns from, at most.
 LABELLED_SAMPLE = 12_000
+SHARDS = 24
 
 
 def fold(folds: int) -> Column:
@@ -109,3 +112,23 @@ def find_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that best match each hundredth document, out of all."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return search(docs, docs.where("doc_id % 100 = 0"), k=10)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of each document, and what its text weighs.
+
+    The law is ``rows``: shards differ by one document at most.  A further shard
+    would move documents between all shards, so ``grown_shard`` is null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("_text"))
+    return assign_shards(docs, SHARDS, ["doc_id", "_text"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
