@@ -5,20 +5,22 @@ rare and need no count of their own.  A sequence can't be frequent unless both s
 without its first and without its last word are (Toivonen's method):
 
 1. A sample of the documents proposes sequences, with a lowered threshold.
-2. One pass over all documents counts the proposed sequences exactly, and with them the
-   negative border: those that weren't proposed although both of their parts were.
+2. One pass over all documents counts the proposed sequences, and with them the negative
+   border: those that weren't proposed although both of their parts were.
 3. Where a border sequence turns out to be frequent, the sample had missed it.  It joins
-   the proposals, and a further pass counts only what the larger border adds.  When no
-   border sequence is frequent, no frequent one is left uncounted.
+   the proposals, and a further pass counts only what these add.  When no border sequence
+   is frequent, no frequent one is left uncounted.
 
 The proposals travel as a bitmap of hashes that grows with their number up to a fixed
 size.  A sequence that shares a bit with a proposal is counted without need, which
-changes no result.  Counts are kept by the phrases themselves, not by their hashes.
+changes no result.  Border sequences, of which there are many, are counted by their
+hashes; what is returned was counted by its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ SAMPLE = 1 / 16
 #: A bitmap of proposals takes 2**27 bytes at most.
 MOST_BITS = 30
 #: Text that a task counts at once; about twenty times as much memory is used meanwhile.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 
 BETWEEN_WORDS, BETWEEN_PIECES = b" \t", b".,;:!?\n\x0b\x0c\r"
 
@@ -95,30 +97,30 @@ Test = Callable[[np.ndarray], np.ndarray]
 
 
 def _counted(words: _Words, longest: int, asked: Test, before: Test) -> Iterator[tuple]:
-    """For each length: one place, the hash and the count of each phrase to count, and whether it was asked for.
+    """For each length: a place, the hash and the count of each phrase, and which ones to count.
 
-    A phrase counts if both parts are ``asked`` for, but not if both were ``before``.
+    Phrases with a part that isn't ``asked`` for are left out.  The last two values mark the
+    asked and the border phrases that no pass over the earlier proposals has counted.
     """
     vocabulary = max(1, len(words.known))
     at = np.arange(len(words.codes))
     key = words.lang * vocabulary + words.codes
-    old = np.full(len(at), before is not _nothing)
+    seen = np.full(len(at), before is not _nothing)
     for size in range(1, longest + 1):
         if not len(at):
             return
         _, first, own, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
         hashes = words.hashes(at[first], size)
-        wanted = asked(hashes)
-        new = ~old[first]
-        yield size, at[first][new], hashes[new], counts[new], wanted[new]
+        wanted, met = asked(hashes), seen[first]
+        settled = met & before(hashes)
+        yield size, at[first], hashes, counts, wanted & ~settled, ~wanted & ~met
         number = np.zeros(len(words.codes) + 1, np.int64)
-        number[at] = own
         goes_on, was_there = np.zeros(len(number), bool), np.zeros(len(number), bool)
-        goes_on[at], was_there[at] = wanted[own], before(hashes)[own]
+        number[at], goes_on[at], was_there[at] = own, wanted[own], settled[own]
         at = at[goes_on[at] & words.joined[at + size - 1]]
         at = at[goes_on[at + 1]]
-        key = number[at] * vocabulary + words.codes[np.minimum(at + size, len(words.codes) - 1)]
-        old = was_there[at] & was_there[at + 1]
+        key = number[at] * vocabulary + words.codes[at + size]
+        seen = was_there[at] & was_there[at + 1]
 
 
 def _everything(hashes: np.ndarray) -> np.ndarray:
@@ -175,7 +177,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
 
     def propose(batches: Batches) -> Batches:
         for words in _blocks(batches):
-            for _, _, hashes, counts, _ in _counted(words, longest, _everything, _nothing):
+            for _, _, hashes, counts, *_ in _counted(words, longest, _everything, _nothing):
                 yield pa.record_batch([hashes.view(np.int64), counts], ["hash", "count"])
 
     enough = max(2, int(least * sample / 2))
@@ -185,37 +187,37 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     bits = min(MOST_BITS, max(20, (16 * proposed.count()).bit_length()))
     asked, before, found = _Proposals(spark, proposed, bits), None, []
     while True:
-        counted = settle(rows.mapInArrow(
-            _count(longest, asked.test(), before.test() if before else _nothing),
-            "lang string, phrase string, size int, hash long, asked boolean, count long")
-            .groupBy("lang", "phrase", "size", "hash", "asked").agg(F.sum("count").alias("count"))
-            .where((F.col("count") >= least) | F.col("phrase").isNull()))
-        found.append(counted.select("lang", "phrase", "size", "count"))
-        missed = counted.where(~F.col("asked") & (F.col("size") < longest))
+        counted = settle(rows.mapInArrow(_count(longest, asked.test(), before.test() if before else _nothing),
+                                         "lang string, phrase string, hash long, count long")
+                         .groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
+                         .where((F.col("count") >= least) | (F.col("hash").isNull() & F.col("phrase").isNull())))
+        found.append(counted.where("hash is null"))
+        missed = counted.where("hash is not null")
         if missed.isEmpty():
             break
         asked, before = _Proposals(spark, missed, bits, asked.cells), asked
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    size = F.when(F.col("phrase").isNotNull(), F.size(F.split("phrase", " ")))
+    return reduce(DataFrame.unionByName, found).select("lang", "phrase", size.alias("size"), "count")
 
 
 def _count(longest: int, asked: Test, before: Test) -> Callable[[Batches], Batches]:
+    """Proposed phrases by their words, those of the border by their hash, and each language's words."""
+
+    def rows(count: np.ndarray, lang=None, phrase=None, hashes=None) -> pa.RecordBatch:
+        empty = pa.nulls(len(count), pa.string())
+        return pa.record_batch(
+            [lang if lang is not None else empty, phrase if phrase is not None else empty,
+             hashes if hashes is not None else pa.nulls(len(count), pa.int64()), pa.array(count, pa.int64())],
+            ["lang", "phrase", "hash", "count"])
+
     def count(batches: Batches) -> Batches:
-        names = ["lang", "phrase", "size", "hash", "asked", "count"]
         for words in _blocks(batches):
-            if before is _nothing and len(words.codes):
-                totals = np.bincount(words.lang, minlength=len(words.langs))
-                some = len(totals)
-                yield pa.record_batch([words.langs, pa.nulls(some, pa.string()), pa.array([0] * some, pa.int32()),
-                                       pa.array([0] * some, pa.int64()), pa.array([True] * some),
-                                       pa.array(totals, pa.int64())], names)
-            for size, at, hashes, counts, wanted in _counted(words, longest, asked, before):
-                yield pa.record_batch(
-                    [words.langs.take(pa.array(words.lang[at])), words.phrases(at, size),
-                     pa.array(np.full(len(at), size, np.int32)), hashes.view(np.int64), wanted,
-                     pa.array(counts, pa.int64())], names)
+            if before is _nothing:
+                yield rows(np.bincount(words.lang, minlength=len(words.langs)), words.langs)
+            for size, at, hashes, counts, asked_now, border in _counted(words, longest, asked, before):
+                yield rows(counts[border], hashes=pa.array(hashes[border].view(np.int64)))
+                at = at[asked_now]
+                yield rows(counts[asked_now], words.langs.take(pa.array(words.lang[at])), words.phrases(at, size))
 
     return count
 
