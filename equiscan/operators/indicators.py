@@ -150,12 +150,6 @@ def with_rsi_components(df: DataFrame, close: str = "price_close",
     return df.drop("_pos")
 
 
-def rsi_from_components(gain_sum: Column, abs_sum: Column, deltas: Column,
-                        period: int = RSI_PERIOD) -> Column:
-    """``100 * G / A``; NULL before ``period`` deltas or when ``A`` is zero."""
-    return F.when((deltas >= period) & (abs_sum > 0), F.lit(100.0) * gain_sum / abs_sum)
-
-
 def with_rsi(df: DataFrame, close: str = "price_close", period: int = RSI_PERIOD,
              out: str = "rsi", key: str = SERIES_KEY, order: str = SERIES_ORDER,
              keep_components: bool = False) -> DataFrame:
@@ -204,68 +198,3 @@ def with_rolling_high(df: DataFrame, high: str = "price_high", window: int = HIG
     df = df.withColumn(out, F.greatest(F.col("_hpre"),
                                        F.lag("_hsuf", window - 1).over(w)))
     return df.drop("_hpos", "_hblk", "_hpre", "_hsuf")
-
-
-# ---------------------------------------------------------------- RSI state
-
-
-RSI_STATE_COLUMNS = ("stock_id", "last_date", "last_close", "gain_sum", "abs_sum", "deltas", "rsi")
-
-
-def rsi_state(series: DataFrame, close: str = "price_close", period: int = RSI_PERIOD,
-              key: str = SERIES_KEY, order: str = SERIES_ORDER) -> DataFrame:
-    """RSI state after each stock's last bar: last close, G, A and the delta count.
-
-    This is all a daily run needs to extend RSI by new bars without reading
-    the history again (see ``roll_forward_rsi``).
-    """
-    comps = with_rsi(series, close, period, "rsi", key, order, keep_components=True)
-    last = F.max(F.struct(F.col(order).alias("last_date"), F.col(close).alias("last_close"),
-                          "gain_sum", "abs_sum", "deltas", "rsi")).alias("_s")
-    return comps.groupBy(key).agg(last).select(
-        key, "_s.last_date", "_s.last_close", "_s.gain_sum", "_s.abs_sum", "_s.deltas", "_s.rsi")
-
-
-def roll_forward_rsi(state: DataFrame, new_bars: DataFrame, close: str = "price_close",
-                     period: int = RSI_PERIOD, key: str = SERIES_KEY,
-                     order: str = SERIES_ORDER) -> DataFrame:
-    """Extend RSI states by bars dated after each stock's ``last_date``.
-
-    With ``r = 1 - 1/period`` and new bars ``t = 1..m``:
-    ``G_t = r^t * G_0 + sum_{s<=t} r^(t-s) * max(d_s, 0)``, where the first
-    new delta is taken against the stored last close.  New bars without a change
-    keep the stored RSI.  Stocks without new bars keep their state; stocks without a state start from an empty one.
-    """
-    r = 1.0 - 1.0 / period
-    log_r = math.log(r)
-    prior = state.select(key, F.col("last_date").alias("_d0"), F.col("last_close").alias("_c0"),
-                         F.col("gain_sum").alias("_g0"), F.col("abs_sum").alias("_a0"),
-                         F.col("deltas").alias("_n0"), F.col("rsi").alias("_r0"))
-    bars = (new_bars.select(key, order, close).join(prior, key, "left")
-            .where(F.col("_d0").isNull() | (F.col(order) > F.col("_d0"))))
-    w = series_window(key, order)
-    bars = bars.withColumn("_pos", F.row_number().over(w) - 1)
-    prev = F.when(F.col("_pos") == 0, F.col("_c0")).otherwise(F.lag(close).over(w))
-    bars = bars.withColumn("delta", F.col(close) - prev)
-    d = F.col("delta")
-    bars = bars.withColumn("_dn", F.count(d).over(w.rowsBetween(_UNBOUNDED, _CURRENT)))
-    bars = with_decayed_sums(bars, {"_gs": gain(d), "_as": F.abs(d)}, r, key, order)
-    carry = F.exp(F.lit(log_r) * (F.col("_pos") + 1))
-    rolled = bars.select(
-        key, order, close,
-        (F.col("_gs") + carry * F.coalesce(F.col("_g0"), F.lit(0.0))).alias("gain_sum"),
-        (F.col("_as") + carry * F.coalesce(F.col("_a0"), F.lit(0.0))).alias("abs_sum"),
-        (F.col("_dn") + F.coalesce(F.col("_n0"), F.lit(0))).alias("deltas"), "delta", "_r0")
-    moved_rsi = F.max_by(F.lit(100.0) * F.col("gain_sum") / F.col("abs_sum"),
-                         F.when(F.col("delta") != 0, F.col(order))).alias("_rsi")
-    last = F.max(F.struct(F.col(order).alias("last_date"), F.col(close).alias("last_close"),
-                          "gain_sum", "abs_sum", "deltas")).alias("_s")
-    moved = rolled.groupBy(key).agg(last, moved_rsi, F.max("_r0").alias("_r0")).select(
-        key, "_s.last_date", "_s.last_close", "_s.gain_sum", "_s.abs_sum",
-        F.col("_s.deltas").cast("bigint").alias("deltas"),
-        F.when(F.col("_s.deltas") >= period, F.coalesce("_rsi", "_r0", rsi_from_components(
-            F.col("_s.gain_sum"), F.col("_s.abs_sum"), F.col("_s.deltas"), period))).alias("rsi"))
-    unchanged = (state.select(key, "last_date", "last_close", "gain_sum", "abs_sum",
-                              F.col("deltas").cast("bigint").alias("deltas"), "rsi")
-                 .join(moved.select(key), key, "left_anti"))
-    return moved.unionByName(unchanged)

@@ -141,13 +141,18 @@ def resume_load(spark: SparkSession, tables_dir: str, feed: str, store_root: str
                 batch_id: int | None = None) -> DataFrame:
     """Tickers that a stopped run of ``feed`` still has to fetch, logged as attempts of a new batch.
 
-    The attempts have no status until their rows land.  Starting the same
-    ``batch_id`` again returns the same tickers and logs nothing twice.
+    The attempts have no status until their rows land.  Starting a batch again, by its
+    ``batch_id`` or by asking once more while it is open, returns the same tickers and logs
+    nothing twice.
     """
     store = TableStore(spark, store_root or job_dir(spark, f"resume-{feed}"))
     log = stored_log(store, tables_dir).select(*FETCH_LOG.names)
+    open_batch = f"open:{feed}"
     if batch_id is None:
-        batch_id = (log.agg(F.max("batch_id")).first()[0] or 0) + 1
+        batch_id = store.mark(open_batch)
+        own = log.where((F.col("feed") == feed) & F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+        if own.where("status IS NULL").isEmpty():
+            batch_id = (log.agg(F.max("batch_id")).first()[0] or 0) + 1
     own = (F.col("feed") == feed) & F.col("batch_id").eqNullSafe(F.lit(batch_id))
     todo = freeze(tickers_to_resume(read_master(spark, tables_dir), log.where(~own), feed))
     attempts = todo.join(log.where(own).select("ticker"), "ticker", "left_anti").select(
@@ -155,7 +160,7 @@ def resume_load(spark: SparkSession, tables_dir: str, feed: str, store_root: str
         (F.col("attempts") + 1).alias("attempt"), F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("string").alias("error_message"), F.current_timestamp().alias("started_at"),
         F.lit(None).cast("timestamp").alias("finished_at"))
-    store.publish({"fetch_log": log.unionByName(attempts)})
+    store.publish({"fetch_log": log.unionByName(attempts)}, marks={open_batch: batch_id})
     return todo
 
 

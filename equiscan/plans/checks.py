@@ -11,20 +11,18 @@ from equiscan.functions import normalize_ticker
 from equiscan.operators import quality
 from equiscan.operators.dedupe import bar_versions
 from equiscan.plans.income import INCOME_KEY, compute_income_data
+from equiscan.plans.incremental import months_in
 from equiscan.plans.prices import FILE_ORDER, compute_stock_data, load_series
 from equiscan.plans.tables import StoredTables, freeze, loaded_tables, purge_tables
 from equiscan.session import job_dir
 from equiscan.sources.landed import master_keys, read_landed, read_master, read_price_bars
 from equiscan.sources.landed import read_income_statements
-from equiscan.store import TableStore, TableWrite, bucket_of
+from equiscan.store import TableStore, TableWrite
 
 AS_OF = quality.AS_OF
 PERIOD_END = quality.PERIOD_END
-TABLE_KEYS = {"stock_master": ["stock_id"], "stock_data": ["stock_id", "price_date"],
-              "stock_income_data": INCOME_KEY, "price_series": ["stock_id", "price_date"],
-              "statement_columns": ["source_seq"]}
 PURGE_ORDER = ("stock_income_data", "stock_data", "stock_master")
-STATE_TABLES = ("price_series", "statement_columns")
+STATE_TABLES = ("price_series", "price_state", "statement_columns")
 
 
 def incomplete_stocks(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
@@ -49,28 +47,25 @@ def purge_store(store: TableStore, as_of: dt.date = AS_OF, period_end: dt.date =
     """Remove incomplete stocks from the published tables, all in one version.
 
     The key set is frozen first, so every anti-join sees the same keys.  The
-    load state tables (``price_series``, ``statement_columns``), when present,
-    are purged too; bucketed tables keep their bucket layout.
+    tables that later loads build on are purged too.  Only months in which an
+    incomplete stock has rows are written again.
     """
     before = _read(store)
     counts_before = {name: df.count() for name, df in _as_dict(before).items()}
     bad = freeze(quality.incomplete_stocks(before.stock_data, before.income, as_of, period_end))
-    writes = {}
+    tables, writes = store.catalog()["tables"], {}
     for name in (*PURGE_ORDER, *STATE_TABLES):
-        if not store.has(name):
+        if name not in tables:
             continue
-        buckets = store.num_buckets(name)
-        # Buckets without an incomplete stock keep their files.
-        held = None
-        if buckets:
-            number = bucket_of("stock_id", buckets).alias("b")
-            held = sorted(r.b for r in bad.select(number).distinct().collect())
-            if not held:
+        by_month, months = tables[name].get("by_month"), None
+        if by_month:
+            # Months without an incomplete stock keep their files.
+            months = months_in(store.read(name).join(bad, "stock_id", "left_semi"), by_month)
+            if not months:
                 continue
-        purged = quality.purge(store.read(name, held), bad)
         # Removing rows cannot repeat a key, so the rewrite is not key-checked again.
-        writes[name] = TableWrite(purged, None, "stock_id" if buckets else None, buckets or 64,
-                                  held, sort_by=store.sort_by(name))
+        writes[name] = TableWrite(quality.purge(store.read(name, months), bad), None, by_month, months,
+                                  sort_by=tables[name].get("sort_by"))
     store.publish(writes, marks=marks)
     now = _read(store)
     counts_after = {name: df.count() for name, df in _as_dict(now).items()}
@@ -83,11 +78,11 @@ def purge_incomplete_stocks(spark: SparkSession, tables_dir: str,
     """Load the three tables, purge incomplete stocks together, report the counts."""
     store = TableStore(spark, store_root or job_dir(spark, "purge"))
     master = read_master(spark, tables_dir)
-    loaded = StoredTables(master, compute_stock_data(spark, tables_dir, master, flag_duplicates=True),
-                          compute_income_data(spark, tables_dir, master))
-    tables = _as_dict(loaded)
-    tables["stock_data"] = TableWrite(tables["stock_data"], sort_by=FILE_ORDER)
-    store.publish(tables, keys=TABLE_KEYS)
+    store.publish({
+        "stock_master": TableWrite(master, ["stock_id"]),
+        "stock_data": TableWrite(compute_stock_data(spark, tables_dir, master, flag_duplicates=True),
+                                 ["stock_id", "price_date"], "price_date", sort_by=FILE_ORDER),
+        "stock_income_data": TableWrite(compute_income_data(spark, tables_dir, master), INCOME_KEY, "period_end")})
     rows = purge_store(store)
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")

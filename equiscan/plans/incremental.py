@@ -1,138 +1,116 @@
 """Incremental maintenance of the stored price and income tables.
 
-Both loads keep, beside the published table, the state an exact update
-needs, bucketed by stock id:
+Beside the published tables, the loads keep what an exact update needs:
 
 - ``price_series``: the winning delivery per (stock_id, price_date), with its
   ``fetched_at`` and ``batch_id`` and the unrounded prices;
+- ``price_state``: per stock, what its indicators need to go on from its last bar;
 - ``statement_columns``: per statement column (``source_seq``) the partial
   maxima of revenue and net income seen so far.
 
-Both rules are maxima (latest delivery, largest line-item value) and the
-income rule a minimum (smallest ``source_seq``), so merging new rows into the
-stored state gives exactly what a full reload over all rows gives, whatever
-the split.  An update rewrites only the buckets of stocks that received rows;
-indicators of those buckets are recomputed over their full stored history,
-because a corrected bar changes every later RSI value.  Every other bucket
-keeps its files.
+A new bar extends its stock's indicators from the stored state.  Only a stock with a
+corrected or late bar is replayed from its history, since such a bar changes every later
+RSI.  Of the stored tables, only months with changed rows are written again.  The result
+is exactly what a full reload over all rows gives, whatever the split.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from contextlib import contextmanager
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.operators.dedupe import first_statement, latest_bar
 from equiscan.operators.ranking import with_global_rank
+from equiscan.operators.state import extend_series, state_after
 from equiscan.plans.income import INCOME_KEY, read_statements, statement_columns
-from equiscan.plans.prices import FILE_ORDER, price_series, to_stock_data, with_indicators
+from equiscan.plans.prices import FILE_ORDER, price_series, to_stock_data
+from equiscan.plans.tables import freeze
 from equiscan.schemas import STOCK_INCOME_DATA, conform_to_schema
 from equiscan.sources.landed import PRICE_START
-from equiscan.store import BUCKET, TableStore, TableWrite, bucket_of
+from equiscan.store import TableStore, TableWrite, month_of
 
-# Fewest buckets a first publish uses; more when the session shuffles wider.
-PRICE_BUCKETS = 64
-INCOME_BUCKETS = 16
 PRICE_KEY = ["stock_id", "price_date"]
+PRICES = ["price_close", "price_high", "price_low"]
+SERIES = [*PRICE_KEY, "batch_id", "fetched_at", *PRICES]
 MAX_INCOME_ID = "max_income_id"
 
 
-def bucket_count(spark, minimum: int) -> int:
-    """Buckets for a first publish: ``minimum``, or the shuffle width if larger.
-
-    A bucket is written by one task, so the count follows the parallelism the
-    session is sized for: a cluster that shuffles into thousands of
-    partitions gets thousands of buckets instead of a few huge ones.  Later
-    merges read the count back from the catalog.
-    """
-    return max(minimum, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _affected(df: DataFrame, buckets: int) -> list[int]:
-    """Distinct buckets of the stocks in ``df``: at most ``buckets`` values."""
-    rows = df.select(bucket_of("stock_id", buckets).alias(BUCKET)).distinct().collect()
-    return sorted(r[0] for r in rows)
+def months_in(rows: DataFrame, date: str) -> list[str]:
+    """The months of a date column: a few a year, however many rows there are."""
+    return sorted(r[0] for r in rows.where(F.col(date).isNotNull()).select(month_of(date)).distinct().collect())
 
 
 # ---------------------------------------------------------------- prices
 
 
-@contextmanager
-def persisted(df: DataFrame):
-    """Keep ``df`` cached while several writes read it; lost blocks are recomputed."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+def publish_price_tables(store: TableStore, series: DataFrame, marks: dict | None = None) -> int:
+    """Publish ``price_series``, ``stock_data`` and ``price_state`` computed from whole series."""
+    extended = extend_series(series).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield df
+        return store.publish({
+            "price_series": TableWrite(extended.select(*SERIES), by_month="price_date"),
+            "stock_data": TableWrite(to_stock_data(extended, flag_duplicates=True), PRICE_KEY, "price_date",
+                                     sort_by=FILE_ORDER),
+            "price_state": state_after(extended)}, marks=marks)
     finally:
-        df.unpersist()
-
+        extended.unpersist()
 
-def by_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Hash-partition on ``stock_id`` into one partition per bucket.
-
-    The series windows reuse this partitioning, and each write task then
-    holds exactly one bucket, so a bucket is written as one file set.
-    """
-    return df.repartition(buckets, "stock_id")
 
-
-def price_writes(series: DataFrame, buckets: int, replace: list[int] | None) -> dict:
-    """Writes of ``price_series`` and ``stock_data`` from a bucket-partitioned series.
-
-    ``price_series`` comes out of a grouping on its key, so it is unique by
-    construction; ``stock_data`` is checked while it is written.
-    """
-    stock_data = to_stock_data(with_indicators(series), flag_duplicates=True)
-    return {
-        "price_series": TableWrite(series, None, "stock_id", buckets, replace),
-        "stock_data": TableWrite(stock_data, PRICE_KEY, "stock_id", buckets, replace,
-                                 sort_by=FILE_ORDER),
-    }
-
-
-def publish_price_tables(store: TableStore, series: DataFrame, buckets: int | None = None,
-                         marks: dict | None = None) -> int:
-    """Publish ``price_series`` and ``stock_data`` computed from ``series``."""
-    buckets = buckets or bucket_count(store.spark, PRICE_BUCKETS)
-    with persisted(by_bucket(series, buckets)) as cached:
-        return store.publish(price_writes(cached, buckets, None), marks=marks)
+def _changed(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """Bars that are new, or whose prices are no longer those stored."""
+    old = stored.select(*PRICE_KEY, F.struct(*PRICES).alias("_old"))
+    return (merged.join(old, PRICE_KEY, "left")
+            .where(F.col("_old").isNull() | ~F.struct(*PRICES).eqNullSafe(F.col("_old"))).drop("_old"))
 
 
 def price_merge_writes(store: TableStore, new_rows: DataFrame, master: DataFrame,
-                       start: dt.date = PRICE_START) -> tuple[dict, list[int]]:
-    """The bucket rewrites that merge newly landed bars, and the buckets touched."""
-    buckets = store.num_buckets("price_series") or bucket_count(store.spark, PRICE_BUCKETS)
-    incoming = price_series(new_rows, master, start)
-    affected = _affected(incoming, buckets)
-    if not affected:
-        return {}, []
-    stored = store.read("price_series", affected).select(
-        "stock_id", "price_date", "batch_id", "fetched_at",
-        "price_close", "price_high", "price_low")
-    merged = by_bucket(latest_bar(stored.unionByName(incoming), PRICE_KEY), buckets)
-    return price_writes(merged, buckets, affected), affected
+                       start: dt.date = PRICE_START) -> dict[str, TableWrite]:
+    """The writes that merge newly landed bars; none if no bar is of a known stock."""
+    incoming = freeze(price_series(new_rows, master, start).select(*SERIES))
+    months = months_in(incoming, "price_date")
+    if not months:
+        return {}
+    stored = store.read("price_series", months)
+    merged = latest_bar(stored.unionByName(incoming), PRICE_KEY).select(*SERIES)
+    writes = {"price_series": TableWrite(merged, None, "price_date", months)}
+    changed = freeze(_changed(stored, merged))
+    since = freeze(changed.groupBy("stock_id").agg(F.min("price_date").alias("_since")))
+    if since.isEmpty():
+        return writes
+
+    state = store.read("price_state")
+    replayed = replayed_stocks(state, since)
+    history = store.read("price_series").join(replayed, "stock_id", "left_semi")
+    whole = history.join(changed.select(*PRICE_KEY), PRICE_KEY, "left_anti").unionByName(changed)
+    extended = freeze(extend_series(whole.join(replayed, "stock_id", "left_semi").unionByName(
+        changed.join(replayed, "stock_id", "left_anti")), state.join(replayed, "stock_id", "left_anti")))
+    new = to_stock_data(extended.join(since, "stock_id").where("price_date >= _since"))
+    months = months_in(new, "price_date")
+    kept = (store.read("stock_data", months).join(since, "stock_id", "left")
+            .where(F.col("_since").isNull() | (F.col("price_date") < F.col("_since"))).drop("_since"))
+    return writes | {
+        "stock_data": TableWrite(kept.unionByName(new), PRICE_KEY, "price_date", months, sort_by=FILE_ORDER),
+        "price_state": TableWrite(state.join(since, "stock_id", "left_anti").unionByName(state_after(extended)))}
+
+
+def replayed_stocks(state: DataFrame, since: DataFrame) -> DataFrame:
+    """Stocks with a changed bar that isn't later than their last one."""
+    return since.join(state, "stock_id").where("_since <= last_date").select("stock_id")
 
 
 def merge_price_rows(store: TableStore, new_rows: DataFrame, master: DataFrame,
-                     start: dt.date = PRICE_START, marks: dict | None = None) -> list[int]:
+                     start: dt.date = PRICE_START, marks: dict | None = None) -> list[str]:
     """Merge newly landed bars into the published price tables.
 
-    Returns the buckets that were rewritten.  Stocks in other buckets keep
-    their stored rows unchanged.
+    Returns the months of ``stock_data`` that were written again.
     """
-    writes, affected = price_merge_writes(store, new_rows, master, start)
-    if not writes:
-        if marks:
-            store.publish({}, marks=marks)
-        return affected
-    with persisted(writes["price_series"].df):
+    writes = price_merge_writes(store, new_rows, master, start)
+    if writes or marks:
         store.publish(writes, marks=marks)
-    return affected
+    return writes["stock_data"].months if "stock_data" in writes else []
 
 
 # ---------------------------------------------------------------- income
@@ -146,67 +124,54 @@ def merge_columns(columns: DataFrame) -> DataFrame:
                  F.max("net_income").alias("net_income")))
 
 
-def income_writes(columns: DataFrame, income: DataFrame, buckets: int,
-                  replace: list[int] | None) -> dict:
-    """Writes of the income tables; both come out of groupings on their keys."""
-    return {
-        "statement_columns": TableWrite(columns, None, "stock_id", buckets, replace),
-        "stock_income_data": TableWrite(income, INCOME_KEY, "stock_id", buckets, replace),
-    }
+def income_writes(columns: DataFrame, income: DataFrame, months: list[str] | None = None) -> dict[str, TableWrite]:
+    """Writes of the income tables, by the month that a fiscal period ends in."""
+    return {"statement_columns": TableWrite(columns, None, "period_end", months),
+            "stock_income_data": TableWrite(income, INCOME_KEY, "period_end", months)}
 
 
-def publish_income_tables(store: TableStore, columns: DataFrame, buckets: int | None = None,
-                          marks: dict | None = None) -> int:
+def publish_income_tables(store: TableStore, columns: DataFrame, marks: dict | None = None) -> int:
     """Publish ``statement_columns`` and ``stock_income_data`` (ids = source_seq)."""
-    buckets = buckets or bucket_count(store.spark, INCOME_BUCKETS)
-    with persisted(by_bucket(columns, buckets)) as cached:
-        kept = first_statement(cached, INCOME_KEY).withColumn("id", F.col("source_seq"))
+    columns = columns.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = first_statement(columns, INCOME_KEY).withColumn("id", F.col("source_seq"))
         income = conform_to_schema(kept, STOCK_INCOME_DATA, INCOME_KEY)
-        max_id = cached.agg(F.max("source_seq")).first()[0] or 0
-        return store.publish(income_writes(cached, income, buckets, None),
-                             marks={MAX_INCOME_ID: int(max_id), **(marks or {})})
+        max_id = columns.agg(F.max("source_seq")).first()[0] or 0
+        return store.publish(income_writes(columns, income), marks={MAX_INCOME_ID: int(max_id), **(marks or {})})
+    finally:
+        columns.unpersist()
 
 
 def income_merge_writes(store: TableStore, new_items: DataFrame, master: DataFrame
-                        ) -> tuple[dict, list[int], dict]:
-    """Bucket rewrites that upsert new statement line items, touched buckets, marks."""
-    spark = store.spark
-    buckets = store.num_buckets("statement_columns") or bucket_count(spark, INCOME_BUCKETS)
-    read = read_statements(spark, "", master, new_items)
-    incoming = statement_columns(read.rows)
-    affected = _affected(incoming, buckets)
-    if not affected:
-        return {}, [], {}
-    stored_cols = store.read("statement_columns", affected)
-    columns = by_bucket(merge_columns(
-        stored_cols.unionByName(incoming.select(*stored_cols.columns))), buckets)
-    kept = first_statement(columns, INCOME_KEY)
-    stored_ids = store.read("stock_income_data", affected).select(*INCOME_KEY, "id")
-    with_ids = kept.join(stored_ids, INCOME_KEY, "left")
-    new_keys = with_ids.where(F.col("id").isNull()).drop("id")
+                        ) -> tuple[dict[str, TableWrite], dict]:
+    """The writes that upsert new statement line items, and the marks that go with them."""
+    incoming = freeze(statement_columns(read_statements(store.spark, "", master, new_items).rows))
+    months = months_in(incoming, "period_end")
+    if not months:
+        return {}, {}
+    stored = store.read("statement_columns", months)
+    columns = freeze(merge_columns(stored.unionByName(incoming.select(*stored.columns))))
+    ids = store.read("stock_income_data", months).select(*INCOME_KEY, "id")
+    with_ids = freeze(first_statement(columns, INCOME_KEY).join(ids, INCOME_KEY, "left"))
+    new_keys = with_ids.where("id IS NULL").drop("id")
     base = int(store.mark(MAX_INCOME_ID, 0) or 0)
-    ranked = with_global_rank(new_keys, [F.col(c).asc() for c in INCOME_KEY], "_rank")
+    ranked = with_global_rank(new_keys, [F.col(c).asc() for c in INCOME_KEY], "_rank", materialize=False)
     assigned = ranked.withColumn("id", F.lit(base) + F.col("_rank")).drop("_rank")
     income = conform_to_schema(
-        with_ids.where(F.col("id").isNotNull()).unionByName(assigned.select(*with_ids.columns)),
+        with_ids.where("id IS NOT NULL").unionByName(assigned.select(*with_ids.columns)),
         STOCK_INCOME_DATA, INCOME_KEY)
-    added = new_keys.count()
-    return (income_writes(columns, income, buckets, affected), affected,
-            {MAX_INCOME_ID: base + int(added)})
+    return income_writes(columns, income, months), {MAX_INCOME_ID: base + new_keys.count()}
 
 
 def merge_income_rows(store: TableStore, new_items: DataFrame, master: DataFrame,
-                      marks: dict | None = None) -> list[int]:
+                      marks: dict | None = None) -> list[str]:
     """Upsert newly landed statement line items into the published income tables.
 
     Amounts follow the full-load rule over all rows seen; a stored key keeps
-    its id and a new key gets an id above the largest id ever assigned.
+    its id and a new key gets an id above the largest id ever assigned.  Returns the
+    months of fiscal period ends that were written again.
     """
-    writes, affected, id_marks = income_merge_writes(store, new_items, master)
-    if not writes:
-        if marks:
-            store.publish({}, marks=marks)
-        return affected
-    with persisted(writes["statement_columns"].df):
+    writes, id_marks = income_merge_writes(store, new_items, master)
+    if writes or marks:
         store.publish(writes, marks={**id_marks, **(marks or {})})
-    return affected
+    return writes["stock_income_data"].months if writes else []

@@ -147,24 +147,17 @@ def week_52_high(spark: SparkSession, tables_dir: str, window: int = HIGH_WINDOW
             .select(F.col("stock_id").cast("bigint"), "price_date", "week_52_high"))
 
 
-def rsi_state_rollforward(spark: SparkSession, tables_dir: str,
-                          state_date: dt.date | None = None) -> DataFrame:
-    """RSI state per stock after its last bar.
+def rsi_state_rollforward(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """What each stock's RSI needs to go on from its last bar, as the price load stores it.
 
-    With ``state_date`` the state is first taken over the bars up to that
-    date and then rolled forward over the later bars, as a daily run does;
-    the result is the same either way.
+    Later loads extend it by their new bars (``equiscan.plans.incremental``).  A store that
+    has no prices yet is filled first.
     """
-    from equiscan.operators.indicators import RSI_STATE_COLUMNS, roll_forward_rsi, rsi_state
-
-    series = load_series(spark, tables_dir)
-    if state_date is None:
-        state = rsi_state(series)
-    else:
-        early = rsi_state(series.where(F.col("price_date") <= F.lit(state_date)))
-        state = roll_forward_rsi(early, series.where(F.col("price_date") > F.lit(state_date)))
-    return state.select(F.col("stock_id").cast("bigint").alias("stock_id"),
-                        *RSI_STATE_COLUMNS[1:5], F.col("deltas").cast("bigint"), "rsi")
+    store = TableStore(spark, store_root or job_dir(spark, "rsi_state"))
+    if not store.has("price_state"):
+        price_load(spark, tables_dir, store.root)
+    return store.read("price_state").select(
+        "stock_id", "last_date", "last_close", "gain_sum", "abs_sum", "deltas", "rsi")
 
 
 def dedupe_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ def publish_database(store: TableStore, spark: SparkSession, tables_dir: str,
     store.publish({
         "stock_master": TableWrite(conform_to_schema(master, STOCKS_MASTER), ["stock_id"]),
         "stock_data": TableWrite(compute_stock_data(spark, tables_dir, master, flag_duplicates=True),
-                                 ["stock_id", "price_date"], sort_by=FILE_ORDER, refers_to=REFERENCES),
-        "stock_income_data": TableWrite(compute_income_data(spark, tables_dir, master), INCOME_KEY,
+                                 ["stock_id", "price_date"], "price_date", sort_by=FILE_ORDER,
+                                 refers_to=REFERENCES),
+        "stock_income_data": TableWrite(compute_income_data(spark, tables_dir, master), INCOME_KEY, "period_end",
                                         refers_to=REFERENCES)})
 
 

@@ -16,6 +16,7 @@ from equiscan.operators.universe import fill_missing_sector
 from equiscan.plans.income import compute_income_data
 from equiscan.plans.prices import compute_stock_data
 from equiscan.sources.landed import read_master
+from equiscan.store import TableStore
 
 MAX_RSI = 30
 QUANTILES = (0.1, 0.5, 0.9)
@@ -30,6 +31,12 @@ def price_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
             .select("stock_id", "price_date", "price_close", "rsi", "week_52_high"))
 
 
+def stored_snapshot(store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+    """The same rows from the stored table; only the folder of the date's month is read."""
+    return (store.read("stock_data", [as_of.strftime("%Y-%m")]).where(F.col("price_date") == F.lit(as_of))
+            .select("stock_id", "price_date", "price_close", "rsi", "week_52_high"))
+
+
 def exclude_penny_stocks(spark: SparkSession, tables_dir: str, min_price: float = 5,
                          as_of: dt.date = AS_OF) -> DataFrame:
     """Snapshot rows whose stored close is strictly above ``min_price``."""

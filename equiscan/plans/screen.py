@@ -21,7 +21,8 @@ from equiscan.operators.ranking import with_global_rank
 from equiscan.plans.tables import StoredTables, drop_missing_highs, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
 from equiscan.sources.landed import read_landed
-from equiscan.operators.universe import refresh_index_flag
+from equiscan.operators.universe import fill_missing_sector, refresh_index_flag
+from equiscan.store import TableStore
 
 PERIOD_TYPE = "annual"
 MIN_PRICE = 5
@@ -108,6 +109,22 @@ def stock_screen(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                   as_of, period_type, period_end, min_price)
 
 
+def stored_screen(store: TableStore, as_of: dt.date = AS_OF, period_type: str = PERIOD_TYPE,
+                  period_end: dt.date = PERIOD_END, min_price: float = MIN_PRICE) -> DataFrame:
+    """The same screen over the stored tables, purged or not.
+
+    It reads one month of bars and one of fiscal period ends.  That is all the purge rules
+    need for stocks that can be listed: a high on the day, and no incomplete statement.
+    """
+    bars = store.read("stock_data", [as_of.strftime("%Y-%m")]).where(
+        (F.col("price_date") == F.lit(as_of)) & F.col("week_52_high").isNotNull())
+    income = store.read("stock_income_data", [period_end.strftime("%Y-%m")])
+    incomplete = income.where(incomplete_period(period_end)).select("stock_id")
+    tables = StoredTables(fill_missing_sector(store.read("stock_master")), bars,
+                          income.join(incomplete, "stock_id", "left_anti"))
+    return screen(tables, as_of, period_type, period_end, min_price)
+
+
 def oversold_candidates(spark: SparkSession, tables_dir: str, max_rsi: float = MAX_RSI,
                         min_dip: float = MIN_DIP) -> DataFrame:
     """Screened stocks that are oversold and well below their 52-week high."""

@@ -1,27 +1,18 @@
-"""Snapshot tables with atomic, multi-table publishing.
-
-Plain Parquet folders cannot be updated in place, and overwriting a folder
-that is being read breaks its readers.  A ``TableStore`` therefore writes
-every new table content to a fresh part folder and publishes it by writing a
-new, numbered catalog file that names the current parts of every table.
-Readers resolve a table through the newest catalog file, so they see either
-the whole old or the whole new content, never a mix::
-
-    <root>/_catalog/v0000000000000000001.json
-    <root>/<table>/part-<stamp>-<uuid>/...
-
-Publishing several tables in one catalog version makes them change together
-(the purge removes a stock from three tables at once).  A catalog version
-can also carry marks, such as the last micro-batch a stream applied, so a
-replayed batch is recognised.
-
-A table may be bucketed: its rows carry a bucket number (a hash of the
-stock id) and each bucket lives in its own folder.  An incremental write
-replaces only the buckets it touches; every other bucket keeps its files.
-
-A snapshot is checked before its catalog version is written; a failed check
-or a failed write leaves the previous version current, and the rejected part
-folder, which this run created, is removed.
+"""Stored tables that change for all readers at once.
+
+Spark writes each new content to a folder of its own, one Parquet folder a month where
+rows have a date::
+
+    <root>/<table>/write=<id>/month=2026-04/...
+
+A small numbered file then names the folders that make up every table.  Readers go by
+the newest such file, so they see the whole old or the whole new content, of one table
+or of several that change together.  A load replaces the months that it touches and
+keeps the folders of all others.  Marks, such as the last micro-batch of a stream, are
+kept in the same file, so that a repeated step is recognised.
+
+A store has one writer at a time.  A write that fails, or whose keys repeat, leaves
+everything as it was.
 """
 
 from __future__ import annotations
@@ -29,7 +20,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,360 +28,221 @@ from pyspark.sql import types as T
 
 from equiscan.schemas import TABLE_KEYS, conform_to_schema
 
-CATALOG = "_catalog"
 DUP_FLAG = "_dup_key"
-BUCKET = "_bucket"
+MONTH = "month"
+VERSIONS = "_versions"
+#: Folders that the store replaced stay this long for readers of the earlier content.
+KEEP_SECONDS = 86_400
 
 
 class PublishError(RuntimeError):
-    """A snapshot failed its checks, or another writer published first."""
+    """New content failed its checks, or another writer published first."""
 
 
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """Bucket number of a key: its Murmur3 hash modulo the bucket count.
-
-    This is the hash Spark's hash partitioning uses, so rows that come out of
-    an exchange on the key with as many partitions as buckets are written one
-    bucket per task.
-    """
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.hash(col), F.lit(buckets)).cast("int")
+def month_of(date: Column | str) -> Column:
+    """The name of the folder that holds a date's rows."""
+    return F.date_format(date, "yyyy-MM")
 
 
 @dataclass
 class TableWrite:
-    """New content for one table.
-
-    ``keys`` is checked for uniqueness before publishing.  With
-    ``bucket_by`` the rows are written per bucket of that column; with
-    ``replace_buckets`` only those buckets change (the others keep their
-    current content), otherwise the whole table is replaced.  With
-    ``append`` the rows are added as a new part beside the existing ones.
-    ``sort_by`` orders the rows inside each written file (after the bucket),
-    so Parquet row-group statistics on the leading column let a filter on it
-    skip most of each file; the catalog keeps it for later rewrites.
-    ``refers_to`` names, per column, the table whose column of the same name
-    must hold each of its values.
+    """New content of a table.
+
+    With ``by_month`` rows are stored by the month of that date column.  ``months`` are the
+    months to replace (all if None); with ``append`` nothing is replaced.  ``keys`` must be
+    unique, also against stored rows for an append.  ``sort_by`` orders the rows of each
+    file.  ``refers_to`` names, per column, the table that must hold each of its values.
     """
 
     df: DataFrame
     keys: list[str] | None = None
-    bucket_by: str | None = None
-    buckets: int = 64
-    replace_buckets: list[int] | None = None
+    by_month: str | None = None
+    months: list[str] | None = None
     append: bool = False
     sort_by: list[str] | None = None
     refers_to: dict[str, str] | None = None
 
 
-@dataclass
-class _Fs:
-    spark: SparkSession
-
-    def _path(self, p: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        conf = self.spark._jsc.hadoopConfiguration()
-        return self._path(p).getFileSystem(conf)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs(p).exists(self._path(p)))
-
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
-
-    def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False if it already exists.
-
-        The text is written under another name first and then renamed without
-        overwriting, so ``p`` never exists with only part of its content.
-        """
-        folder, name = p.rsplit("/", 1)
-        part = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        out = self._fs(p).create(self._path(part), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
-        context = hadoop.FileContext.getFileContext(
-            self._fs(p).makeQualified(self._path(p)).toUri(), self.spark._jsc.hadoopConfiguration())
-        try:
-            context.rename(self._path(part), self._path(p), gateway.new_array(hadoop.Options.Rename, 0))
-        except Exception as exc:
-            self.delete(part)
-            if "exist" in str(exc).lower():
-                return False
-            raise
-        return True
-
-    def read_text(self, p: str) -> str:
-        stream = self._fs(p).open(self._path(p))
-        try:
-            scanner = self.spark._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A")
-            return scanner.next() if scanner.hasNext() else ""
-        finally:
-            stream.close()
-
-    def delete(self, p: str) -> None:
-        self._fs(p).delete(self._path(p), True)
-
-
-@dataclass
-class _Written:
-    rel: str
-    schema: T.StructType
-    buckets: dict[str, list[str]] = field(default_factory=dict)
-
-
 class TableStore:
-    """A folder of snapshot tables published through a versioned catalog."""
+    """A folder of tables and the file that names their current content."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _Fs(spark)
         self._made: dict[str, float] = {}
 
-    # ------------------------------------------------------------ catalog
-    def _catalog_dir(self) -> str:
-        return f"{self.root}/{CATALOG}"
+    # ------------------------------------------------------------ files
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._path(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in self._fs.list_names(self._catalog_dir()):
-            if name.startswith("v") and name.endswith(".json"):
-                out.append(int(name[1:-5]))
-        return sorted(out)
+    def _drop(self, folder: str) -> None:
+        fs, path = self._path(folder)
+        fs.delete(path, True)
+        self._made.pop(folder, None)
 
     def catalog(self) -> dict:
-        """The current catalog: ``{"version": n, "tables": {...}, "marks": {...}}``."""
-        versions = self._versions()
-        if not versions:
+        """The current version: its number, the tables with their folders, and the marks."""
+        numbers = [name for name in self._names(VERSIONS) if name.startswith("v")]
+        if not numbers:
             return {"version": 0, "tables": {}, "marks": {}}
-        text = self._fs.read_text(f"{self._catalog_dir()}/v{versions[-1]:019d}.json")
-        cat = json.loads(text)
-        cat.setdefault("marks", {})
-        return cat
+        fs, path = self._path(f"{VERSIONS}/{numbers[-1]}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A").next())
+        finally:
+            stream.close()
+
+    def _commit(self, base: dict, tables: dict[str, dict], marks: dict | None = None) -> int:
+        version = base["version"] + 1
+        body = json.dumps({"version": version, "tables": base["tables"] | tables,
+                           "marks": base["marks"] | (marks or {})})
+        name = f"{VERSIONS}/v{version:019d}.json"
+        fs, part = self._path(f"{VERSIONS}/.{uuid.uuid4().hex}")
+        out = fs.create(part)
+        out.write(bytearray(body.encode()))
+        out.close()
+        final = self._path(name)[1]
+        if fs.exists(final) or not fs.rename(part, final):
+            fs.delete(part, False)
+            raise PublishError(f"version {version} was published by another writer")
+        self.drop_superseded(KEEP_SECONDS)
+        return version
 
+    # ------------------------------------------------------------ reading
     def tables(self) -> list[str]:
         return sorted(self.catalog()["tables"])
 
+    def has(self, name: str) -> bool:
+        return name in self.catalog()["tables"]
+
     def mark(self, name: str, default=None):
         return self.catalog()["marks"].get(name, default)
 
-    def _commit(self, base: dict, changes: dict[str, dict], marks: dict | None = None) -> int:
-        version = base["version"] + 1
-        tables = dict(base["tables"])
-        tables.update(changes)
-        all_marks = dict(base.get("marks", {}))
-        all_marks.update(marks or {})
-        body = json.dumps({"version": version, "tables": tables, "marks": all_marks},
-                          sort_keys=True)
-        path = f"{self._catalog_dir()}/v{version:019d}.json"
-        if not self._fs.create_exclusive(path, body):
-            raise PublishError(f"catalog version {version} was published concurrently")
-        return version
-
-    # ------------------------------------------------------------ reading
-    def _paths(self, entry: dict) -> list[str]:
-        rels = list(entry.get("parts", [])) + sorted(sum(entry.get("buckets", {}).values(), []))
-        return [f"{self.root}/{p}" for p in rels]
-
-    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """The published content of ``name`` (empty with its schema if no rows).
+    def read(self, name: str, months: list[str] | None = None, since: str | None = None) -> DataFrame:
+        """The stored rows of ``name``, or those of some ``months`` or of all ``since`` a month.
 
-        For a bucketed table, ``buckets`` limits the read to those buckets'
-        folders, so an incremental job scans only what it rewrites.
+        Spark prunes the other months' folders.
         """
-        entry = self.catalog()["tables"].get(name)
-        if entry is None:
-            raise KeyError(f"table {name!r} is not published in {self.root}")
-        if buckets is not None:
-            if "buckets" not in entry:
-                raise ValueError(f"table {name!r} is not bucketed")
-            wanted = {str(b) for b in buckets}
-            entry = {"schema": entry["schema"],
-                     "buckets": {b: p for b, p in entry["buckets"].items() if b in wanted}}
-        return self._content(entry)
-
-    def _content(self, entry: dict) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        paths = self._paths(entry)
+        tables = self.catalog()["tables"]
+        if name not in tables:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return self._rows(name, tables[name], months, since)
+
+    def _rows(self, name: str, entry: dict, months: list[str] | None = None, since: str | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(entry["schema"])
+        paths = [f"{self.root}/{folder}/{part}".rstrip("/")
+                 for folder, parts in entry["folders"].items() for part in parts or [""]]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def num_buckets(self, name: str) -> int | None:
-        return self.catalog()["tables"].get(name, {}).get("num_buckets")
-
-    def sort_by(self, name: str) -> list[str] | None:
-        """The in-file row order ``name`` was published with, if any."""
-        return self.catalog()["tables"].get(name, {}).get("sort_by")
-
-    def has(self, name: str) -> bool:
-        return name in self.catalog()["tables"]
+        stored = T.StructType([*schema, T.StructField(MONTH, T.StringType())]) if entry.get("by_month") else schema
+        rows = self.spark.read.schema(stored).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        if months is not None:
+            rows = rows.where(F.col(MONTH).isin(months))
+        if since is not None:
+            rows = rows.where(F.col(MONTH) >= since)
+        return rows.select(*schema.names)
 
     # ------------------------------------------------------------ writing
-    def _check_keys(self, name: str, path_df: DataFrame, keys: list[str]) -> None:
-        dups = path_df.groupBy(*keys).count().where("count > 1").limit(1).count()
-        if dups:
-            raise PublishError(f"{name}: key {keys} is not unique; not published")
-
-    def _check_references(self, name: str, entry: dict, refers_to: dict[str, str],
-                          tables: dict[str, dict]) -> None:
-        for column, target in refers_to.items():
-            known = self._content(tables[target]).select(column)
-            if not self._content(entry).select(column).distinct().join(known, column, "left_anti").isEmpty():
-                raise PublishError(f"{name}: {column} without a row in {target}; not published")
-
-    def _write(self, name: str, w: TableWrite) -> _Written:
-        rel = f"{name}/part-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{rel}"
-        df = w.df
-        has_flag = DUP_FLAG in df.columns
-        obs = Observation(f"checks_{uuid.uuid4().hex[:8]}")
-        if has_flag:
-            df = df.observe(obs, F.count_if(F.col(DUP_FLAG)).alias("dups")).drop(DUP_FLAG)
+    def _write(self, name: str, w: TableWrite) -> dict:
+        """Write new rows to a folder of their own and check their keys."""
+        folder = f"{name}/write={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        rows, repeats = w.df, Observation()
+        if flagged := DUP_FLAG in rows.columns:
+            rows = rows.observe(repeats, F.count_if(DUP_FLAG).alias("rows")).drop(DUP_FLAG)
+        entry = {"schema": json.loads(rows.schema.json()), "folders": {folder: []}, "by_month": w.by_month,
+                 "keys": w.keys, "sort_by": w.sort_by}
+        order = w.sort_by or []
+        if w.by_month:
+            # Months of any size end up in files of about the same size.
+            rows = rows.withColumn(MONTH, month_of(w.by_month)).hint("rebalance", MONTH)
+            order = [MONTH, *order]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        self._made[folder] = time.time()
         try:
-            schema = df.schema
-            if w.bucket_by:
-                data = df.withColumn(BUCKET, bucket_of(w.bucket_by, w.buckets))
-                if w.sort_by:
-                    data = data.sortWithinPartitions(BUCKET, *w.sort_by)
-                data.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-            else:
-                data = df.sortWithinPartitions(*w.sort_by) if w.sort_by else df
-                data.write.mode("errorifexists").parquet(path)
-            if has_flag:
-                if obs.get["dups"]:
-                    raise PublishError(f"{name}: key {w.keys} is not unique; not published")
-            elif w.keys:
-                others = [key for key in TABLE_KEYS.get(name, []) if key != w.keys and set(key) <= set(df.columns)]
-                for key in [w.keys, *others]:
-                    self._check_keys(name, self.spark.read.schema(schema).parquet(path), key)
+            (writer.partitionBy(MONTH) if w.by_month else writer).parquet(f"{self.root}/{folder}")
+            if w.by_month:
+                entry["folders"][folder] = [part for part in self._names(folder) if part.startswith(MONTH)]
+                if not entry["folders"][folder]:
+                    entry["folders"] = {}
+            others = [key for key in TABLE_KEYS.get(name, []) if set(key) <= set(rows.columns)]
+            for key in {tuple(key) for key in ([w.keys, *others] if w.keys else [])}:
+                if not (flagged and list(key) == w.keys) and self._repeats(self._rows(name, entry), key):
+                    raise PublishError(f"{name}: {key} is not unique")
+            if flagged and repeats.get["rows"]:
+                raise PublishError(f"{name}: {w.keys} is not unique")
         except Exception:
-            if self._fs.exists(path):
-                self._fs.delete(path)
+            self._drop(folder)
             raise
-        out = _Written(rel, schema)
-        if w.bucket_by:
-            for leaf in self._fs.list_names(path):
-                if leaf.startswith(f"{BUCKET}="):
-                    out.buckets[leaf.split("=", 1)[1]] = [f"{rel}/{leaf}"]
-        self._made[rel] = time.time()
-        return out
-
-    def publish(self, tables: dict[str, DataFrame | TableWrite],
-                keys: dict[str, list[str]] | None = None,
-                marks: dict | None = None, expect_version: int | None = None) -> int:
-        """Replace the named tables' content, all in one catalog version.
-
-        A frame carrying a boolean ``_dup_key`` column has its key checked
-        while it is written (the flag marks a row repeating the previous
-        row's key in key order); otherwise the written part is grouped by the
-        key.  Any duplicate refuses the whole publish.  ``marks`` are stored
-        with the version.  With ``expect_version`` the publish fails if
-        another version was published since.
-        """
-        base = self.catalog()
-        if expect_version is not None and base["version"] != expect_version:
-            raise PublishError("the catalog changed since it was read")
-        changes: dict[str, dict] = {}
-        made: list[str] = []
+        return entry
+
+    @staticmethod
+    def _repeats(rows: DataFrame, key: tuple[str, ...]) -> bool:
+        return not rows.groupBy(*key).count().where("count > 1").isEmpty()
+
+    def publish(self, tables: dict[str, DataFrame | TableWrite], keys: dict[str, list[str]] | None = None,
+                marks: dict | None = None) -> int:
+        """Write new content of some tables and switch readers to all of it at once."""
+        base, changes, made = self.catalog(), {}, []
         try:
             for name, spec in tables.items():
                 w = spec if isinstance(spec, TableWrite) else TableWrite(spec)
-                if w.keys is None and keys and name in keys:
-                    w.keys = keys[name]
-                written = self._write(name, w)
-                made.append(written.rel)
-                entry = {"schema": written.schema.json(), "parts": []}
-                if w.keys or base["tables"].get(name, {}).get("keys"):
-                    entry["keys"] = w.keys or base["tables"][name]["keys"]
-                if w.sort_by:
-                    entry["sort_by"] = list(w.sort_by)
-                if w.bucket_by:
-                    old = base["tables"].get(name, {}).get("buckets", {})
-                    if w.replace_buckets is None:
-                        current = {}
-                    else:
-                        drop = {str(b) for b in w.replace_buckets}
-                        current = {b: p for b, p in old.items() if b not in drop}
-                    current.update(written.buckets)
-                    entry.update({"buckets": current, "bucket_by": w.bucket_by,
-                                  "num_buckets": w.buckets})
-                elif w.append:
-                    entry["parts"] = list(base["tables"].get(name, {}).get("parts", [])) + [written.rel]
-                else:
-                    entry["parts"] = [written.rel]
-                changes[name] = entry
+                w.keys = w.keys or (keys or {}).get(name)
+                entry = changes[name] = self._write(name, w)
+                made += entry["folders"]
+                old = base["tables"].get(name, {})
+                entry["keys"] = w.keys or old.get("keys")
+                if w.append or w.months is not None:
+                    gone = {f"{MONTH}={month}" for month in w.months or []}
+                    for folder, parts in old.get("folders", {}).items():
+                        stay = [part for part in parts if part not in gone]
+                        if stay or not parts:
+                            entry["folders"][folder] = stay
             for name, spec in tables.items():
-                if isinstance(spec, TableWrite) and spec.refers_to:
-                    self._check_references(name, changes[name], spec.refers_to, base["tables"] | changes)
+                for column, target in (getattr(spec, "refers_to", None) or {}).items():
+                    known = self._rows(target, (base["tables"] | changes)[target]).select(column)
+                    if not self._rows(name, changes[name]).join(known, column, "left_anti").isEmpty():
+                        raise PublishError(f"{name}: {column} without a row in {target}")
             return self._commit(base, changes, marks)
         except Exception:
-            for rel in made:
-                self._fs.delete(f"{self.root}/{rel}")
+            for folder in made:
+                self._drop(folder)
             raise
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> int:
-        """Add rows to ``name`` as a new part, leaving existing parts untouched.
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a stored table without touching the others.
 
-        With ``schema`` (or the table's stored schema) the rows are fitted
-        first: extra columns are dropped.  An empty frame changes nothing.  Rows
-        that repeat a key, among themselves or in the table, are refused.  In a
-        bucketed table each row joins its bucket.
+        Columns that the table lacks are dropped, and an empty frame changes nothing.  Rows
+        that repeat a key are refused; only the months of the new rows are read for that.
         """
-        base = self.catalog()
-        entry = base["tables"].get(name)
-        target = schema or (T.StructType.fromJson(json.loads(entry["schema"])) if entry else None)
-        if target is not None:
-            df = conform_to_schema(df, target)
-        if df.isEmpty():
-            if entry is None:
-                return self._commit(base, {name: {"parts": [], "schema": df.schema.json()}})
-            return base["version"]
-        old = entry or {"parts": []}
-        keys = [old["keys"]] if old.get("keys") else [
-            key for key in TABLE_KEYS.get(name, []) if set(key) <= set(df.columns)]
-        written = self._write(name, TableWrite(
-            df, keys[0] if keys else None, old.get("bucket_by"), old.get("num_buckets", 64),
-            sort_by=old.get("sort_by")))
-        new_entry = {**old, "schema": written.schema.json()}
-        if old.get("bucket_by"):
-            new_entry["buckets"] = {b: old["buckets"].get(b, []) + written.buckets.get(b, [])
-                                    for b in {*old["buckets"], *written.buckets}}
-        else:
-            new_entry["parts"] = old["parts"] + [written.rel]
-        try:
-            for key in keys if entry else []:
-                added = self.spark.read.schema(written.schema).parquet(f"{self.root}/{written.rel}")
-                if not self.read(name).join(added.select(*key), key, "left_semi").isEmpty():
-                    raise PublishError(f"{name}: rows with a stored key {key}; not appended")
-            return self._commit(base, {name: new_entry})
-        except Exception:
-            self._fs.delete(f"{self.root}/{written.rel}")
-            raise
-
-    def create_empty(self, name: str, schema: T.StructType) -> int:
-        """Publish ``name`` as an empty table with ``schema``."""
-        return self._commit(self.catalog(), {name: {"parts": [], "schema": schema.json()}})
+        entry = self.catalog()["tables"][name]
+        rows = conform_to_schema(df, T.StructType.fromJson(entry["schema"]))
+        if rows.isEmpty():
+            return self.catalog()["version"]
+        keys = entry["keys"] or (TABLE_KEYS.get(name) or [None])[0]
+        by_month = entry.get("by_month")
+        if keys:
+            months = None
+            if by_month and by_month in keys:
+                months = [r[0] for r in rows.select(month_of(by_month)).distinct().collect()]
+            if not self.read(name, months).join(rows.select(*keys), keys, "left_semi").isEmpty():
+                raise PublishError(f"{name}: a row with the same {keys} is stored")
+        return self.publish({name: TableWrite(rows, keys, by_month, append=True, sort_by=entry.get("sort_by"))})
+
+    def create_empty(self, name: str, schema: T.StructType, by_month: str | None = None) -> int:
+        """Publish ``name`` without rows."""
+        return self._commit(self.catalog(), {name: {
+            "schema": json.loads(schema.json()), "folders": {}, "by_month": by_month, "keys": None}})
 
     def drop_superseded(self, min_age: float) -> list[str]:
-        """Remove part folders that this object wrote and no current table uses.
-
-        Only folders at least ``min_age`` seconds old go, which leaves readers of
-        an earlier version that long to finish.  Returns what was removed.
-        """
-        used = {path[len(self.root) + 1:] for entry in self.catalog()["tables"].values()
-                for path in self._paths(entry)}
-        old = [rel for rel, made in self._made.items() if time.time() - made >= min_age
-               and not any(path == rel or path.startswith(f"{rel}/") for path in used)]
-        for rel in old:
-            self._fs.delete(f"{self.root}/{rel}")
-            del self._made[rel]
+        """Remove folders that this object wrote at least ``min_age`` seconds ago and no table uses."""
+        used = {folder for entry in self.catalog()["tables"].values() for folder in entry["folders"]}
+        old = [folder for folder, made in self._made.items()
+               if folder not in used and time.time() - made >= min_age]
+        for folder in old:
+            self._drop(folder)
         return old

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equiscan.operators import indicators as ind
+from equiscan.operators.state import extend_series, state_after
 
 ZIGZAG = [10, 11, 10.5, 11.5, 12, 11, 11.5, 12.5, 12, 13, 12.5, 13.5, 14, 13, 13.5, 12, 12.5, 14]
 ZIGZAG_RSI = [65.059158, 52.414054, 55.517650, 63.259392]
@@ -167,28 +168,6 @@ def test_rolling_high_blocked_equals_sliding(spark):
     assert a == b
 
 
-def test_roll_forward_equals_full_state(spark):
-    rnd = random.Random(11)
-    closes = [100 + rnd.uniform(-3, 3) for _ in range(400)]
-    closes[100] = None
-    df = series_df(spark, closes)
-    full = ind.rsi_state(df).collect()[0]
-    cut = DAY0 + dt.timedelta(days=150)
-    early = ind.rsi_state(df.where(F.col("price_date") <= F.lit(cut)))
-    rolled = ind.roll_forward_rsi(early, df.where(F.col("price_date") > F.lit(cut))).collect()[0]
-    assert rolled["last_date"] == full["last_date"]
-    assert rolled["deltas"] == full["deltas"]
-    for col in ("gain_sum", "abs_sum", "rsi"):
-        assert close_to(rolled[col], full[col], 1e-9)
-    # One bar at a time, as a daily run does; each day's state is stored.
-    state = ind.rsi_state(df.where(F.col("price_date") <= F.lit(DAY0 + dt.timedelta(days=395))))
-    for day in range(396, 400):
-        bar = df.where(F.col("price_date") == F.lit(DAY0 + dt.timedelta(days=day)))
-        state = ind.roll_forward_rsi(state, bar).checkpoint(eager=True)
-    last = state.collect()[0]
-    assert close_to(last["rsi"], full["rsi"], 1e-9)
-
-
 def test_long_flat_and_missing_tails_keep_their_value(spark):
     """12,500 unchanged bars keep RSI, and 12,500 missing closes keep the mean."""
     start = [10.0, 11.0, 10.5] * 6
@@ -200,6 +179,7 @@ def test_long_flat_and_missing_tails_keep_their_value(spark):
     rows = ind.with_ewm_mean(ind.with_rsi(bars), "sparse").orderBy("price_date").collect()
     assert rows[-1]["rsi"] == pytest.approx(rows[len(start) - 1]["rsi"], rel=1e-12)
     assert rows[-1]["ewm_close"] == pytest.approx(rows[len(start) - 1]["ewm_close"], rel=1e-12)
-    state = ind.rsi_state(bars.limit(12_000))
-    rolled = ind.roll_forward_rsi(state, bars).first()
+    bars = bars.withColumn("price_high", F.col("price_close"))
+    state = state_after(extend_series(bars.limit(12_000)))
+    rolled = state_after(extend_series(bars, state)).first()
     assert rolled["rsi"] == pytest.approx(rows[-1]["rsi"], rel=1e-12)

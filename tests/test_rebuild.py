@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from equiscan.plans.accounting import recover_fetch_log, repaired_log, resume_price_load
+from equiscan.plans.accounting import (
+    recover_fetch_log, repaired_log, resume_income_load, resume_price_load)
 from equiscan.plans.income import statement_columns
 from equiscan.plans.prices import compute_stock_data
 from equiscan.plans.rebuild import rebuild_tables, screen_outcomes
@@ -78,6 +79,15 @@ def test_resumed_attempts_are_logged_once(spark, sf001, store_root):
         r.ticker: r.attempts for r in first}
 
 
+@pytest.mark.parametrize("resume", [resume_price_load, resume_income_load])
+def test_an_open_batch_is_taken_up_again(spark, sf001, store_root, resume):
+    first = resume(spark, sf001, store_root).collect()
+    logged = TableStore(spark, store_root).read("fetch_log").count()
+    again = resume(spark, sf001, store_root).collect()
+    assert first and sorted(again) == sorted(first)
+    assert TableStore(spark, store_root).read("fetch_log").count() == logged
+
+
 def test_a_repaired_log_needs_no_second_repair(spark, sf001, store_root):
     key = ["feed", "batch_id", "ticker", "attempt", "status"]
     first = recover_fetch_log(spark, sf001, store_root).select(*key).collect()

@@ -1,4 +1,4 @@
-"""Snapshot publishing: atomic switch, checks before publishing, buckets, appends."""
+"""Stored tables: switching all readers at once, checks, months and appends."""
 
 from __future__ import annotations
 
@@ -43,22 +43,35 @@ def test_duplicate_flag_checked_while_writing(spark, store_root):
     assert store.read("t").columns == ["stock_id", "value"]
 
 
-def test_bucket_replace_keeps_other_buckets(spark, store_root):
+def days(spark, n, start="2024-01-15"):
+    """A row every tenth day."""
+    return spark.range(n).select(F.col("id").alias("stock_id"),
+                                 F.date_add(F.lit(start).cast("date"), (F.col("id") * 10).cast("int")).alias("day"))
+
+
+def files(store, name, **months):
+    return {r[0] for r in store.read(name, **months).select(F.input_file_name()).distinct().collect()}
+
+
+def test_only_replaced_months_are_written_again(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.publish({"t": TableWrite(days(spark, 20), ["stock_id"], "day", sort_by=["stock_id"])})
+    assert store.read("t").columns == ["stock_id", "day"]
+    others = files(store, "t") - files(store, "t", months=["2024-03"])
+    march = store.read("t", ["2024-03"])
+    store.publish({"t": TableWrite(march.limit(1), None, "day", ["2024-03"])})
+    assert store.read("t", ["2024-03"]).count() == 1 and store.read("t").count() == 18
+    assert files(store, "t") - files(store, "t", months=["2024-03"]) == others
+    store.publish({"t": TableWrite(march.limit(0), None, "day", ["2024-03", "2024-04"])})
+    assert store.read("t", since="2024-03").where("day < '2024-05-01'").isEmpty()
+    assert files(store, "t", since="2024-05") < others
+
+
+def test_months_are_pruned_by_spark(spark, store_root):
     store = TableStore(spark, store_root)
-    store.publish({"t": TableWrite(frame(spark, 100), ["stock_id"], "stock_id", 8)})
-    buckets = store.catalog()["tables"]["t"]["buckets"]
-    touched = int(sorted(buckets)[0])
-    ids = [r[0] for r in store.read("t", [touched]).collect()]
-    replacement = frame(spark, 0).unionByName(
-        spark.createDataFrame([(i, -1) for i in ids], "stock_id long, value long"))
-    store.publish({"t": TableWrite(replacement, ["stock_id"], "stock_id", 8, [touched])})
-    after = {r[0]: r[1] for r in store.read("t").collect()}
-    assert len(after) == 100
-    assert all(after[i] == -1 for i in ids)
-    assert all(after[i] == i * 2 for i in after if i not in ids)
-    untouched = {b: p for b, p in buckets.items() if int(b) != touched}
-    assert {b: p for b, p in store.catalog()["tables"]["t"]["buckets"].items()
-            if int(b) != touched} == untouched
+    store.publish({"t": TableWrite(days(spark, 20), None, "day")})
+    plan = store.read("t", ["2024-03"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
 
 
 def test_append_drops_extra_columns_and_ignores_empty(spark, store_root):
@@ -88,36 +101,13 @@ def test_marks_travel_with_versions(spark, store_root):
     store.publish({"t": frame(spark, 1)}, marks={"stream": 3})
     store.publish({}, marks={"other": 1})
     assert store.mark("stream") == 3 and store.mark("other") == 1
-    with pytest.raises(PublishError):
-        store.publish({"t": frame(spark, 1)}, expect_version=1)
-
-
-def test_sort_by_orders_files_and_survives_rewrites(spark, store_root):
-    store = TableStore(spark, store_root)
-    rows = spark.createDataFrame([(s, d) for s in range(6) for d in (3, 1, 2)],
-                                 "stock_id long, day long")
-    store.publish({"t": TableWrite(rows, ["stock_id", "day"], "stock_id", 2,
-                                   sort_by=["day", "stock_id"])})
-    assert store.sort_by("t") == ["day", "stock_id"]
-    files = {r[0] for r in store.read("t").select(F.input_file_name()).collect()}
-    assert files
-    for path in files:
-        got = [(r.day, r.stock_id) for r in spark.read.parquet(path).collect()]
-        assert got == sorted(got)
-    # A rewrite that passes the stored order on keeps it in the catalog.
-    store.publish({"t": TableWrite(rows.where("stock_id > 2"), None, "stock_id", 2,
-                                   sort_by=store.sort_by("t"))})
-    assert store.sort_by("t") == ["day", "stock_id"] and store.read("t").count() == 9
 
 
 def test_price_load_writes_date_major_files(spark, sf001, store_root):
-    from equiscan.plans.prices import FILE_ORDER, price_load
+    from equiscan.plans.prices import price_load
 
     price_load(spark, sf001, store_root=store_root)
-    store = TableStore(spark, store_root)
-    assert store.sort_by("stock_data") == FILE_ORDER
-    files = {r[0] for r in store.read("stock_data").select(F.input_file_name()).collect()}
-    for path in files:
+    for path in files(TableStore(spark, store_root), "stock_data"):
         got = [(r.price_date, r.stock_id) for r in
                spark.read.parquet(path).select("price_date", "stock_id").collect()]
         assert got == sorted(got)
@@ -127,20 +117,21 @@ def test_half_written_catalog_is_not_seen(spark, store_root, tmp_path):
     store = TableStore(spark, store_root)
     store.publish({"t": frame(spark, 3)})
     # What a writer leaves behind that died before its rename.
-    (tmp_path / "store" / "_catalog" / ".v0000000000000000002.json.dead").write_text("")
+    (tmp_path / "store" / "_versions" / ".dead").write_text("")
     assert store.read("t").count() == 3
     store.publish({"t": frame(spark, 4)})
     assert store.read("t").count() == 4
 
 
-def test_appended_rows_survive_a_bucket_rewrite(spark, store_root):
+def test_appended_rows_stay_when_a_month_is_replaced(spark, store_root):
     store = TableStore(spark, store_root)
-    store.publish({"t": TableWrite(frame(spark, 20), ["stock_id"], "stock_id", 4)})
-    store.append("t", frame(spark, 10, 20))
-    assert store.read("t").count() == 30
-    touched = int(min(store.catalog()["tables"]["t"]["buckets"]))
-    store.publish({"t": TableWrite(store.read("t", [touched]), ["stock_id"], "stock_id", 4, [touched])})
-    assert sorted(r[0] for r in store.read("t").collect()) == list(range(30))
+    store.publish({"t": TableWrite(days(spark, 6), ["stock_id", "day"], "day")})
+    store.append("t", days(spark, 6, "2024-01-16"))
+    assert store.read("t").count() == 12
+    with pytest.raises(PublishError):
+        store.append("t", days(spark, 1))
+    store.publish({"t": TableWrite(store.read("t", ["2024-02"]), None, "day", ["2024-02"])})
+    assert store.read("t").distinct().count() == 12
 
 
 def test_append_refuses_stored_and_repeated_keys(spark, store_root):
@@ -150,6 +141,7 @@ def test_append_refuses_stored_and_repeated_keys(spark, store_root):
         store.append("t", frame(spark, 3, 4))
     with pytest.raises(PublishError):
         store.append("t", frame(spark, 2, 9).union(frame(spark, 1, 9)))
+    assert store.append("t", frame(spark, 0)) == 1
     assert store.read("t").count() == 5
 
 
