@@ -123,12 +123,14 @@ class TableStore:
     def mark(self, name: str, default=None):
         return self.catalog()["marks"].get(name, default)
 
-    def read(self, name: str, months: list[str] | None = None, since: str | None = None) -> DataFrame:
+    def read(self, name: str, months: list[str] | None = None, since: str | None = None,
+             catalog: dict | None = None) -> DataFrame:
         """The stored rows of ``name``, or those of some ``months`` or of all ``since`` a month.
 
-        Spark prunes the other months' folders.
+        Spark prunes the other months' folders.  An earlier ``catalog`` gives the rows of
+        that time, while their folders are kept.
         """
-        tables = self.catalog()["tables"]
+        tables = (catalog or self.catalog())["tables"]
         if name not in tables:
             raise KeyError(f"no table {name!r} in {self.root}")
         return self._rows(name, tables[name], months, since)
@@ -173,7 +175,7 @@ class TableStore:
             for key in {tuple(key) for key in ([w.keys, *others] if w.keys else [])}:
                 if not (flagged and list(key) == w.keys) and self._repeats(self._rows(name, entry), key):
                     raise PublishError(f"{name}: {key} is not unique")
-            if flagged and repeats.get["rows"]:
+            if flagged and entry["folders"] and repeats.get["rows"]:
                 raise PublishError(f"{name}: {w.keys} is not unique")
         except Exception:
             self._drop(folder)
