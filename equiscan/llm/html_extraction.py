@@ -37,17 +37,26 @@ BOILERPLATE_NAMES = frozenset(
     "notice pagination popup promo promoted related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
 
-#: How much a container's kind says, against a single block's own looks.
-SURE = 8.0
+#: First words of class names that tell how a wrapper looks, not what it holds: ``with-sidebar``.
+LOOKS = frozenset("with has no is without show hide overflow".split())
+
+#: What a container's tag and its names say about the blocks in it, at most MOST in all.
+BY_TAG, BY_NAME, MOST = 3.0, 2.0, 4.0
+#: Text that is never seen is never content.
+HIDDEN_KIND = -100.0
+#: Flows below this are rounding errors.
+TINY = 1e-9
 #: Smoothness between neighbours in one container, across containers, and to the last block of a container.
 NEXT, ACROSS, SAME_PARENT = 1.0, 0.2, 0.5
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_UNSEEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_UNSEEN = re.compile(r"""\shidden(?=[\s/]|$)|\shidden\s*=\s*["']?(?!["']?false)|aria-hidden\s*=\s*["']?true""", re.I)
+_UNDISPLAYED = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*)display\s*:\s*none""", re.I)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_PARTS = re.compile(r"[a-z]+")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -132,23 +141,46 @@ def blocks_of(html: str) -> list[Block]:
     return found
 
 
+def _unseen(attributes: str) -> bool:
+    return ("hidden" in attributes.lower() and bool(
+        _UNSEEN.search(" " + _QUOTED.sub(lambda m: m[0] if m[0][1:-1].lower() in ("true", "false") else '""', attributes)))
+        or bool(_UNDISPLAYED.search(attributes)))
+
+
+def _named(attributes: str) -> float:
+    """What the names of a container say: 1 for content, -1 for boilerplate, else 0.
+
+    A name counts by its first or last word, as in ``site-footer`` and ``footer-links``.
+    """
+    found = set()
+    for name in " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split():
+        parts = _PARTS.findall(name)
+        if parts and parts[0] not in LOOKS:
+            found |= {parts[0], parts[-1]}
+    return -1.0 if found & BOILERPLATE_NAMES else 1.0 if found & CONTENT_NAMES else 0.0
+
+
 def _kind(tag: str, attributes: str, outer: float) -> float:
-    """``SURE`` of content, of the opposite, or 0; boilerplate stays so all the way down."""
-    if outer < 0:
-        return outer
-    if attributes:
-        if _UNSEEN.search(attributes):
-            return -SURE
-        names = {word for found in _NAMES.findall(attributes) for word in _WORD.findall("".join(found).lower())}
-        if tag not in ("body", "main") and names & BOILERPLATE_NAMES and not (
-                tag == "article" or outer > 0 and names & CONTENT_NAMES):
-            return -SURE
-        if names & CONTENT_NAMES and tag not in BOILERPLATE_TAGS:
-            return SURE
-    if tag in BOILERPLATE_TAGS:
-        # The header of an article holds its title.
-        return outer if tag == "header" and outer > 0 else -SURE
-    return SURE if tag in CONTENT_TAGS else outer
+    """How much speaks for content (or, below 0, against it) inside a container.
+
+    Hidden text stays so all the way down.  Elsewhere a container adds to what is around it,
+    so that an article holds its own in a wrapper named after its sidebar, and a list of
+    links in an article does not become a menu.
+    """
+    if outer == HIDDEN_KIND or attributes and _unseen(attributes):
+        return HIDDEN_KIND
+    named = _named(attributes) if attributes and tag != "body" else 0.0
+    own = BY_NAME * named
+    if tag in CONTENT_TAGS:
+        # An article named a comment or an advert is one; other names only describe it.
+        own += BY_TAG if named >= 0 or tag == "main" else -BY_TAG
+        if outer < 0 and named >= 0:
+            outer /= 2
+    elif tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0):
+        own -= 2 * BY_TAG  # the header of an article holds its title
+    elif named < 0:
+        own -= max(0.0, outer)
+    return max(-MOST, min(MOST, outer + own))
 
 
 def leaning(block: Block) -> float:
@@ -170,27 +202,52 @@ def content_side(blocks: list[Block]) -> list[bool]:
         for j, weight in near:
             edges[i][j] = edges[j][i] = edges[i].get(j, 0.0) + weight
         last[block.parent] = i
-    while True:
-        came = {i: i for i, x in enumerate(spare) if x > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, room in edges[i].items():
-                if room > 1e-9 and j not in came:
-                    came[j] = i
-                    if spare[j] < 0:
-                        end = j
-                        break
-                    queue.append(j)
-        if end is None:
-            return [i in came for i in range(len(blocks))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path, strict=False))
-        flow = min(spare[path[-1]], -spare[end], *(edges[i][j] for i, j in steps))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for i, j in steps:
-            edges[i][j] -= flow
-            edges[j][i] += flow
+    while (distance := _distances(spare, edges)) is not None:
+        _push(spare, edges, distance)
+    reached = _reached([i for i, x in enumerate(spare) if x > TINY], edges)
+    return [i in reached for i in range(len(blocks))]
+
+
+def _reached(start: list[int], edges: list[dict[int, float]]) -> dict[int, int]:
+    """The blocks that flow can still reach, with their distance from the source's."""
+    distance, queue = dict.fromkeys(start, 0), deque(start)
+    while queue:
+        i = queue.popleft()
+        for j, room in edges[i].items():
+            if room > TINY and j not in distance:
+                distance[j] = distance[i] + 1
+                queue.append(j)
+    return distance
+
+
+def _distances(spare: list[float], edges: list[dict[int, float]]) -> dict[int, int] | None:
+    """Distances from the source, or None if no way to the sink is left."""
+    distance = _reached([i for i, x in enumerate(spare) if x > TINY], edges)
+    return distance if any(spare[i] < -TINY for i in distance) else None
+
+
+def _push(spare: list[float], edges: list[dict[int, float]], distance: dict[int, int]) -> None:
+    """Fill all shortest ways to the sink; each edge that leads nowhere is tried once."""
+    onward = {i: [j for j in edges[i] if distance.get(j) == distance[i] + 1] for i in distance}
+    for source in [i for i, x in enumerate(spare) if x > TINY]:
+        path = [source]
+        while spare[source] > TINY and path:
+            here = path[-1]
+            if spare[here] < -TINY:
+                steps = [*zip(path, path[1:])]
+                flow = min(spare[source], -spare[here], *(edges[i][j] for i, j in steps))
+                spare[source] -= flow
+                spare[here] += flow
+                for i, j in steps:
+                    edges[i][j] -= flow
+                    edges[j][i] += flow
+                full = next((k for k, (i, j) in enumerate(steps) if edges[i][j] <= TINY), len(path) - 1)
+                path = path[:full + 1]
+            elif onward[here] and edges[here][onward[here][-1]] > TINY:
+                path.append(onward[here][-1])
+            elif onward[here]:
+                onward[here].pop()
+            else:
+                path.pop()
+                if path:
+                    onward[path[-1]].pop()

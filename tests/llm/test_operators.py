@@ -8,7 +8,9 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from equiscan.llm.bm25_search import search
 from equiscan.llm.components import connected_components
 from equiscan.llm.decontamination import find_contamination, remove_contaminated
-from equiscan.llm.html_extraction import extract_main_text, main_text
-from equiscan.llm.language_id import fit_language_model, identify_language
+from equiscan.llm.html_extraction import (
+    ACROSS, NEXT, SAME_PARENT, blocks_of, content_side, extract_main_text, leaning, main_text)
+from equiscan.llm.language_id import fit_language_model, has_letter, identify_language
 from equiscan.llm.license_scan import license_templates, scan_licenses
 from equiscan.llm.quality import fit_quality_model, score_quality
 from equiscan.llm.sentencepiece_codec import Pieces, decode, default_model, encode
@@ -267,3 +270,50 @@ def test_main_text(spark):
                                   "page_id long, html string").withColumn("main_text", F.lit("mine"))
     assert {r.page_id: len(r.main_text) for r in extract_main_text(pages).collect()}[1] == 0
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_cut_is_the_cheapest_labelling():
+    """Small pages without hints, made up for the test, against every labelling."""
+    draw = random.Random(8)
+    changed = 0
+    for _ in range(60):
+        html = "".join(f"<{draw.choice(['p', 'li', 'div', 'h2'])}>" + "word " * draw.choice([1, 3, 12, 30])
+                       + draw.choice(["", ".", "<a href=x>some link here</a>"]) + draw.choice(["", "</div>"])
+                       for _ in range(draw.randint(1, 9)))
+        blocks = blocks_of(html)
+        joined, last = Counter(), {}
+        for i, block in enumerate(blocks):
+            if block.parent in last:
+                joined[last[block.parent], i] += SAME_PARENT
+            if i:
+                joined[i - 1, i] += NEXT if blocks[i - 1].parent == block.parent else ACROSS
+            last[block.parent] = i
+
+        def cost(labels, blocks=blocks, joined=joined):
+            own = sum(abs(leaning(b)) for b, keep in zip(blocks, labels) if keep != (leaning(b) > 0))
+            return own + sum(weight for (i, j), weight in joined.items() if labels[i] != labels[j])
+
+        found = content_side(blocks)
+        assert cost(found) == pytest.approx(min(map(cost, product([False, True], repeat=len(blocks)))))
+        changed += found != [leaning(b) > 0 for b in blocks]
+    assert changed > 10
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="overflow-hidden"><p>{}</article>', '<div class="layout with-sidebar"><article><p>{}</article></div>',
+    '<div class="has-sticky-header"><main><p>{}</main></div>', '<div class="sidebar-layout"><article>{}</article></div>'])
+def test_articles_stay_in_wrappers_named_after_their_looks(page):
+    text = "This is the article, and it is long enough to be read."
+    assert main_text(page.format(text) + '<div class="post-comments"><article class=comment>I agree with all of it, '
+                     'every word.</article></div><div class=site-footer>Imprint and terms of use.</div>') == text
+
+
+def test_broken_markup_takes_no_longer_than_its_length():
+    start = time.monotonic()
+    main_text("<a " * 300_000)
+    main_text("<p>one sentence of words.<li><a>x</a>" * 20_000)
+    assert time.monotonic() - start < 20
+
+
+def test_numbers_are_no_letters():
+    assert not any(map(has_letter, ["", "½ ² ① 12_", "!?"])) and all(map(has_letter, ["1ß", "日", "½a"]))
