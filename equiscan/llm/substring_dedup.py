@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equiscan.llm.text import WHITE_SPACE, SpanHash, Words, doc_key, mixed, text_chunks, texts
+from equiscan.llm.text import WHITE_SPACE, SpanHash, Words, doc_key, mixed, released, text_chunks, texts
 
 WIDTH = 20
 ROWS = 2
@@ -61,7 +61,7 @@ def substring_dedup(docs: DataFrame, width: int = WIDTH, cell_bits: int = CELL_B
     marked = (keyed.join(cuts.hint("shuffle_hash"), ["_doc", "_check"], "left")
               .select("_row", "_cuts"))
     out = rest.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    return marked.mapInArrow(_removal(width), out.schema)
+    return marked.mapInArrow(released(_removal(width)), out.schema)
 
 
 def repeated_windows(docs: DataFrame, width: int = WIDTH, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -73,7 +73,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, cell_bits: int = CELL_
     keyed = docs.select(doc_key().alias("_doc"), "text")
     inner = max(1, (2 * width) // 5)
     cells = keyed.select("text").mapInArrow(
-        _count_shingles(width, inner, cell_bits), "part int, once binary, twice binary")
+        released(_count_shingles(width, inner, cell_bits)), "part int, once binary, twice binary")
     merged = (cells.repartition(F.col("part")).sortWithinPartitions("part")
               .mapInArrow(_merge_cells(min(RANGE_BITS, cell_bits)), "part int, cells binary"))
     sketch = np.zeros((ROWS << cell_bits) // 8, np.uint8)
@@ -83,12 +83,16 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, cell_bits: int = CELL_
     shared = spark.sparkContext.broadcast(sketch)
 
     found = keyed.mapInArrow(
-        _candidate_windows(width, inner, cell_bits, lambda: shared.value),
-        "a long, b long, _doc long, start int, _check long, length int, known boolean")
-    place = F.struct("_doc", "start")
-    earliest = F.min(place).over(Window.partitionBy("a", "b"))
-    return (found.withColumn("_earliest", earliest).where(F.col("known") | (place > F.col("_earliest")))
-            .select("_doc", "_check", "start", "length"))
+        released(_candidate_windows(width, inner, cell_bits, lambda: shared.value)),
+        "a long, b long, _doc long, _check long").repartition(F.col("a"))
+    # b is the window's first word and more of its hash; its sign marks a settled run, with the length instead.
+    known, start = F.col("b") < 0, F.shiftright(F.col("b").bitwiseAND((1 << 63) - 1), 32)
+    rest = F.col("b").bitwiseAND((1 << 32) - 1)
+    place = F.struct("_doc", start.alias("start"))
+    earliest = F.min(place).over(Window.partitionBy("a", rest))
+    return (found.withColumn("_earliest", earliest).where(known | (place > F.col("_earliest")))
+            .select("_doc", "_check", start.cast("int").alias("start"),
+                    F.when(known, rest).otherwise(1).cast("int").alias("length")))
 
 
 def _shingles(words: Words, hashing: SpanHash, prefix: np.ndarray, width: int,
@@ -199,7 +203,8 @@ def _candidate_windows(width: int, inner: int, cell_bits: int,
                 docs = chunk.column("_doc").to_numpy(zero_copy_only=False)
                 checks = np.fromiter(map(zlib.crc32, items), np.int64, len(items))
                 held.append((first_hash.of(words, prefix, first, width).view(np.int64),
-                             second_hash.of(words, second_hash.prefix(words), first, width).view(np.int64),
+                             (second_hash.of(words, second_hash.prefix(words), first, width)
+                              >> np.uint64(32)).view(np.int64),
                              docs[text], first - words.first[text], checks[text]))
                 size += len(text)
                 if size >= BLOCK:
@@ -210,14 +215,16 @@ def _candidate_windows(width: int, inner: int, cell_bits: int,
 
     def grouped(held: list[tuple[np.ndarray, ...]]) -> Batches:
         """The earliest of equal windows, then runs of windows that are later ones."""
-        a, b, doc, start, check = (np.concatenate(x) for x in zip(*held, strict=True))
+        given = [np.concatenate(x) for x in zip(*held, strict=True)]
         held.clear()
-        order = np.lexsort((start, doc, b, a))
-        a, b, doc, start, check = (x[order] for x in (a, b, doc, start, check))
+        order = np.lexsort((given[3], given[2], given[1], given[0]))
+        a, b, doc, start, check = (x[order] for x in given)
         new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
         known = (doc != doc[head]) | (start != start[head])
-        yield rows(a[~known], b[~known], doc[~known], start[~known], check[~known], 1, False)
+        # In the order of the documents, ids and checksums repeat from row to row and pack well.
+        a, b, *place = (x[np.sort(order[~known])] for x in given)
+        yield rows(a, place[1] << 32 | b, place[0], place[2])
         if known.any():
             doc, start, check = doc[known], start[known], check[known]
             order = np.lexsort((start, check, doc))
@@ -227,16 +234,12 @@ def _candidate_windows(width: int, inner: int, cell_bits: int,
             begin = np.flatnonzero(new)
             length = np.diff([*begin, len(new)])
             doc, start, check = doc[begin], start[begin], check[begin]
-            # A settled run needs no partner: its document and start are its key.
-            yield rows(mixed(doc.view(np.uint64)).view(np.int64), start, doc, start, check, length, True)
-
-    def rows(a, b, doc, start, check, length, known) -> pa.RecordBatch:
-        n = len(doc)
-        return pa.record_batch(
-            [pa.array(a), pa.array(b.astype(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
-             pa.array(check), pa.array(np.broadcast_to(length, n).astype(np.int32)),
-             pa.array(np.full(n, known))],
-            ["a", "b", "_doc", "start", "_check", "length", "known"])
+            # A settled run needs no partner, so any well spread key will do.
+            key = mixed(doc.view(np.uint64) + start.astype(np.uint64)).view(np.int64)
+            yield rows(key, (start << 32 | length) + np.iinfo(np.int64).min, doc, check)
+
+    def rows(a, b, doc, check) -> pa.RecordBatch:
+        return pa.record_batch([a, b, doc, check], ["a", "b", "_doc", "_check"])
 
     return find
 
