@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from equiscan.llm.text import fixed_sample, text_chunks, texts
+from equiscan.llm.text import fixed_sample, released, text_chunks, texts
 
 LONGEST = 3
 #: N-grams are told apart by this many buckets.
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts that are compared with the landmarks at once.
+TOGETHER = 128
+_MAYBE_LETTERS = re.compile(r"[^\W\d_]+")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,7 +78,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rest = docs.drop("lang_pred", "score")
     out = T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()),
                         T.StructField("score", T.DoubleType())])
-    return rest.mapInArrow(_prediction(lambda: shared.value), out)
+    return rest.mapInArrow(released(_prediction(lambda: shared.value)), out)
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and enclosed numbers are none."""
+    return any(any(map(str.isalpha, run[0])) for run in _MAYBE_LETTERS.finditer(text))
 
 
 def kernel(present: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
@@ -117,14 +124,14 @@ def _prediction(model: Callable[[], LanguageModel]) -> Callable[[Batches], Batch
         names = np.array([*fitted.languages, UNKNOWN], object)
         for batch in batches:
             for chunk in text_chunks(batch):
-                for start in range(0, chunk.num_rows, 512):
-                    part = chunk.slice(start, 512)
+                for start in range(0, chunk.num_rows, TOGETHER):
+                    part = chunk.slice(start, TOGETHER)
                     items = texts(part)
                     best, score = np.full(len(items), -1), np.zeros(len(items))
                     if fitted.languages:
                         scores = fitted.scores(presence(items).astype(np.float32))
                         best, score = scores.argmax(1), np.clip((scores.max(1) + 1) / 2, 0, 1)
-                        blank = [not _LETTER.search(x.decode("utf-8", "replace")) for x in items]
+                        blank = [not has_letter(x.decode("utf-8", "replace")) for x in items]
                         best[blank], score[blank] = -1, 0
                     yield pa.RecordBatch.from_arrays(
                         [*part.columns, pa.array(names[best], pa.string()), pa.array(score, pa.float64())],

@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from equiscan.llm.text import text_chunks
+from equiscan.llm.text import released, text_chunks
 
 MODEL = "piece_bpe_32k.model"
 #: A space inside the model's pieces.
 MARK = "▁"
 #: Distinct words whose ids a worker process keeps before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,10 +39,11 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the ids of the whole ``text`` with begin and end.
 
-    A null text counts as empty.  A column of ``docs`` named ``ids`` is replaced.
+    A null text counts as empty.  A column of ``docs`` named ``ids`` is replaced.  With
+    ``decoded`` the text becomes what its ids stand for, in the same pass.
     ``model`` is the model file; its bytes travel with the tasks, so only the
     driver needs the file.
     """
@@ -50,7 +51,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     rest = docs.drop("ids")
     out = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return rest.mapInArrow(_encoding(lambda: shared.value), out)
+    return rest.mapInArrow(released(_encoding(lambda: shared.value, decoded)), out)
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -59,18 +60,24 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
     rest = encoded.drop("decoded")
     out = T.StructType([*rest.schema, T.StructField("decoded", T.StringType())])
-    return rest.mapInArrow(_decoding(lambda: shared.value), out)
+    return rest.mapInArrow(released(_decoding(lambda: shared.value)), out)
 
 
-def _encoding(model: Callable[[], bytes]) -> Callable[[Batches], Batches]:
+def _encoding(model: Callable[[], bytes], decoded: bool) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         pieces = pieces_of(model())
+        pieces.forget()
         for batch in batches:
             for chunk in text_chunks(batch, size=2 << 20):
                 items = [x or "" for x in chunk.column("text").to_pylist()]
                 ids, offsets = pieces.encode(items)
+                names, columns = chunk.schema.names, chunk.columns
+                if decoded:
+                    texts = [pieces.decode(ids[i:j]) for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+                    columns[names.index("text")] = pa.array(texts, pa.string())
                 column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*chunk.columns, column], [*chunk.schema.names, "ids"])
+                yield pa.RecordBatch.from_arrays([*columns, column], [*names, "ids"])
+        pieces.forget()
 
     return run
 
@@ -132,7 +139,7 @@ class Pieces:
         self.alone = np.zeros(size, bool)
         for part in (left, right):
             self.alone[part[rank[joined] <= rank[part]]] = True
-        self._forget()
+        self.forget()
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or -1."""
@@ -201,7 +208,7 @@ class Pieces:
         symbol[symbol < 0] = [b for x in spelled for b in x]
         return np.repeat(word, times), symbol
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start the memory of encoded words afresh; its first two entries stand for begin and end."""
         self.index = defaultdict(int, {(): 0, (0,): 1})
         self.index.default_factory = self.index.__len__
@@ -211,7 +218,7 @@ class Pieces:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with begin and end, and where each text's ids start."""
         if len(self.index) > REMEMBERED:
-            self._forget()
+            self.forget()
         known = len(self.index)
         words, edge = [], [0]
         for text in texts:

@@ -7,7 +7,8 @@ however many or however long the rows are.  A single text is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 CHUNK_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, by any path that Spark's readers open."""
@@ -60,6 +63,24 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text",
             yield batch.slice(start, end - start)
 
 
+def released(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run`` with its freed memory returned to the system when its task ends.
+
+    Worker processes outlive their tasks, and would keep it through the next stages.
+    """
+
+    def whole(batches: Batches) -> Batches:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim is not None:
+                trim(0)
+
+    return whole
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The texts of a batch in UTF-8, null as empty."""
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
