@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equiscan.llm import jobs
 from equiscan.llm.decontamination import remove_contaminated
 from equiscan.llm.language_id import UNKNOWN, identify_language
-from equiscan.llm.sentencepiece_codec import decode, encode
+from equiscan.llm.sentencepiece_codec import encode
 from equiscan.llm.simhash_dedup import keep_one_per_component
 from equiscan.llm.substring_dedup import substring_dedup
 from equiscan.llm.text import read_table
@@ -45,9 +45,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    out = decode(encode(docs).drop("text"))
-    return out.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                      F.col("decoded").alias("text"))
+    out = encode(docs.select("doc_id", "lang", "source", "text"), decoded=True)
+    return out.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
