@@ -7,9 +7,10 @@ without its first and without its last word are (Toivonen's method):
 1. A sample of the documents proposes sequences, with a lowered threshold.
 2. One pass over all documents counts the proposed sequences, and with them the negative
    border: those that weren't proposed although both of their parts were.
-3. Where a border sequence turns out to be frequent, the sample had missed it.  It joins
-   the proposals, and a further pass counts only what these add.  When no border sequence
-   is frequent, no frequent one is left uncounted.
+3. Where border sequences turn out to be frequent, the sample had missed them.  They join
+   the proposals, and an expansion pass counts them and every longer sequence around them
+   whose parts are proposed or new.  That closes the search: no frequent sequence is left
+   uncounted.
 
 The proposals travel as a bitmap of hashes that grows with their number up to a fixed
 size.  A sequence that shares a bit with a proposal is counted without need, which
@@ -20,7 +21,6 @@ hashes; what is returned was counted by its words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equiscan.llm.text import mixed, settle, text_chunks, texts
+from equiscan.llm.text import mixed, released, settle, text_chunks, texts
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -36,6 +36,8 @@ LEAST_COUNT = 100
 SAMPLE = 1 / 16
 #: A bitmap of proposals takes 2**27 bytes at most.
 MOST_BITS = 30
+#: Border phrases are counted by the upper 40 bits of their hashes.  Where two meet, both are counted again.
+SHORT = ~((1 << 24) - 1) & ((1 << 64) - 1)
 #: Text that a task counts at once; about twenty times as much memory is used meanwhile.
 BLOCK_BYTES = 1 << 21
 
@@ -99,13 +101,15 @@ Test = Callable[[np.ndarray], np.ndarray]
 def _counted(words: _Words, longest: int, asked: Test, before: Test) -> Iterator[tuple]:
     """For each length: a place, the hash and the count of each phrase, and which ones to count.
 
-    Phrases with a part that isn't ``asked`` for are left out.  The last two values mark the
-    asked and the border phrases that no pass over the earlier proposals has counted.
+    The last two values mark the asked and the border phrases that the pass over the proposals
+    ``before`` has not counted.  That first pass ends at the border; a later one also counts
+    what contains a new border phrase, so that no further one is needed.
     """
+    later = before is not _nothing
     vocabulary = max(1, len(words.known))
     at = np.arange(len(words.codes))
     key = words.lang * vocabulary + words.codes
-    seen = np.full(len(at), before is not _nothing)
+    seen = np.full(len(at), later)
     for size in range(1, longest + 1):
         if not len(at):
             return
@@ -113,10 +117,11 @@ def _counted(words: _Words, longest: int, asked: Test, before: Test) -> Iterator
         hashes = words.hashes(at[first], size)
         wanted, met = asked(hashes), seen[first]
         settled = met & before(hashes)
-        yield size, at[first], hashes, counts, wanted & ~settled, ~wanted & ~met
+        border = ~wanted & ~met
+        yield size, at[first], hashes, counts, wanted & ~settled, border
         number = np.zeros(len(words.codes) + 1, np.int64)
         goes_on, was_there = np.zeros(len(number), bool), np.zeros(len(number), bool)
-        number[at], goes_on[at], was_there[at] = own, wanted[own], settled[own]
+        number[at], goes_on[at], was_there[at] = own, (wanted | (border & later))[own], settled[own]
         at = at[goes_on[at] & words.joined[at + size - 1]]
         at = at[goes_on[at + 1]]
         key = number[at] * vocabulary + words.codes[at + size]
@@ -181,23 +186,26 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
                 yield pa.record_batch([hashes.view(np.int64), counts], ["hash", "count"])
 
     enough = max(2, int(least * sample / 2))
-    proposed = settle(rows.sample(sample, seed=1).mapInArrow(propose, "hash long, count long")
+    proposed = settle(rows.sample(sample, seed=1).mapInArrow(released(propose), "hash long, count long")
                       .groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= enough)
                       .select("hash"))
     bits = min(MOST_BITS, max(20, (16 * proposed.count()).bit_length()))
-    asked, before, found = _Proposals(spark, proposed, bits), None, []
-    while True:
-        counted = settle(rows.mapInArrow(_count(longest, asked.test(), before.test() if before else _nothing),
-                                         "lang string, phrase string, hash long, count long")
-                         .groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
-                         .where((F.col("count") >= least) | (F.col("hash").isNull() & F.col("phrase").isNull())))
-        found.append(counted.where("hash is null"))
-        missed = counted.where("hash is not null")
-        if missed.isEmpty():
-            break
-        asked, before = _Proposals(spark, missed, bits, asked.cells), asked
+    asked = _Proposals(spark, proposed, bits)
+
+    def counted(now: Test, before: Test) -> DataFrame:
+        total = F.col("hash").isNull() & F.col("phrase").isNull()
+        return settle(rows.mapInArrow(released(_count(longest, now, before)),
+                                      "lang string, phrase string, hash long, count long")
+                      .groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
+                      .where((F.col("count") >= least) | total))
+
+    first = counted(asked.test(), _nothing)
+    found, missed = first.where("hash is null"), first.where("hash is not null")
+    if not missed.isEmpty():
+        more = _Proposals(spark, missed, bits, asked.cells)
+        found = found.unionByName(counted(more.test(), asked.test()))
     size = F.when(F.col("phrase").isNotNull(), F.size(F.split("phrase", " ")))
-    return reduce(DataFrame.unionByName, found).select("lang", "phrase", size.alias("size"), "count")
+    return found.select("lang", "phrase", size.alias("size"), "count")
 
 
 def _count(longest: int, asked: Test, before: Test) -> Callable[[Batches], Batches]:
@@ -215,7 +223,11 @@ def _count(longest: int, asked: Test, before: Test) -> Callable[[Batches], Batch
             if before is _nothing:
                 yield rows(np.bincount(words.lang, minlength=len(words.langs)), words.langs)
             for size, at, hashes, counts, asked_now, border in _counted(words, longest, asked, before):
-                yield rows(counts[border], hashes=pa.array(hashes[border].view(np.int64)))
+                if before is _nothing:
+                    short = hashes[border] & np.uint64(SHORT)
+                    yield rows(counts[border], hashes=pa.array(short.view(np.int64)))
+                else:
+                    asked_now |= border
                 at = at[asked_now]
                 yield rows(counts[asked_now], words.langs.take(pa.array(words.lang[at])), words.phrases(at, size))
 
