@@ -266,8 +266,6 @@ def duplicate_bar_report(raw_bars: DataFrame) -> DataFrame:
 
 VALIDATION_RULES = ("unknown_ticker", "before_start", "after_as_of", "no_prices",
                     "high_below_low", "close_outside_range", "non_positive")
-# Reasons that keep a row out of the price load.
-BLOCKING_RULES = VALIDATION_RULES[:3]
 
 
 def validate_price_bars(raw_bars: DataFrame, master: DataFrame, start: dt.date = PRICE_START,

@@ -34,16 +34,6 @@ def statement_transpose(items: DataFrame, keys: tuple[str, ...] = ("source_seq",
                  line_item_value(NET_INCOME_ITEM).alias("net_income")))
 
 
-def pivot_line_items(items: DataFrame, names: list[str],
-                     keys: tuple[str, ...] = ("source_seq",)) -> DataFrame:
-    """All named line items as columns, one row per statement column.
-
-    The names are given, so the pivot needs no pass to discover them.
-    """
-    cleaned = items.withColumn("value", nan_to_null("value"))
-    return cleaned.groupBy(*keys).pivot("line_item", names).agg(F.max("value"))
-
-
 def prices_wide_to_long(wide: DataFrame, date_col: str = "Date",
                         id_cols: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Unpivot a download frame with one ``struct<Close, High, Low>`` per ticker.

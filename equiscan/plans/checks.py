@@ -13,7 +13,7 @@ from equiscan.operators.dedupe import bar_versions
 from equiscan.plans.income import INCOME_KEY, compute_income_data
 from equiscan.plans.incremental import months_in
 from equiscan.plans.prices import FILE_ORDER, compute_stock_data, load_series
-from equiscan.plans.tables import StoredTables, freeze, loaded_tables, purge_tables
+from equiscan.plans.tables import StoredTables, freeze, loaded_tables
 from equiscan.session import job_dir
 from equiscan.sources.landed import master_keys, read_landed, read_master, read_price_bars
 from equiscan.sources.landed import read_income_statements

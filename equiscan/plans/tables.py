@@ -1,9 +1,7 @@
 """The stored tables as computed from a folder of landed tables.
 
 Reporting jobs work on the loads' outputs.  ``loaded_tables`` computes them
-lazily (nothing is written), ``purged_tables`` removes incomplete stocks.
-The incomplete key set is frozen with a reliable checkpoint so that every
-table is purged with the same keys.
+lazily (nothing is written), ``screen_tables`` leaves out incomplete stocks.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscan.operators.quality import (
-    AS_OF, PERIOD_END, incomplete_period, incomplete_stocks, purge)
+    AS_OF, PERIOD_END, incomplete_period)
 from equiscan.operators.universe import fill_missing_sector
 from equiscan.plans.income import compute_income_data
 from equiscan.plans.prices import compute_stock_data
@@ -43,31 +41,6 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def purge_tables(tables: StoredTables, bad: DataFrame) -> StoredTables:
-    return StoredTables(purge(tables.master, bad), purge(tables.stock_data, bad),
-                        purge(tables.income, bad))
-
-
-def purged_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
-                  period_end: dt.date = PERIOD_END, fill_sectors: bool = True,
-                  freeze_keys: bool = False) -> StoredTables:
-    """Loaded tables without incomplete stocks; sectors filled when asked.
-
-    For a read-only report the key set stays part of the plan: the inputs are
-    immutable files, so it is the same set wherever it is used, and Spark
-    reuses the shuffles it shares with the tables.  ``freeze_keys`` writes it
-    to the checkpoint folder first, as a job that publishes the purge does.
-    """
-    tables = loaded_tables(spark, tables_dir)
-    bad = incomplete_stocks(tables.stock_data, tables.income, as_of, period_end)
-    if freeze_keys:
-        bad = freeze(bad)
-    out = purge_tables(tables, bad)
-    if fill_sectors:
-        out.master = fill_missing_sector(out.master)
-    return out
-
-
 def drop_missing_highs(bars: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """``stock_data`` without stocks whose ``as_of`` bar has no 52-week high.
 
