@@ -210,9 +210,9 @@ def test_licenses(spark, odd, empty):
     found = scan_licenses(docs, license_templates(spark)).collect()
     assert {(r.doc_id, r.license, r.contained) for r in found} == {(1, "MIT", 1.0), (4, "CC-BY-NC-4.0", 1.0)}
     long = license_templates(spark).where("length(text) > 150")
-    for license_, text in long.collect():
-        inside = spark.createDataFrame([(1, f"{prose(333)} {text} {prose(77)}")], "doc_id long, text string")
-        assert license_ in {r.license for r in scan_licenses(inside, long).collect()}
+    inside = [(license_, f"{prose(333)} {text} {prose(77)}") for license_, text in long.collect()]
+    found = scan_licenses(spark.createDataFrame(inside, "own string, text string"), long)
+    assert {r.own for r in found.where("own = license").collect()} == {license_ for license_, _ in inside}
     assert scan_licenses(odd, long).count() == scan_licenses(empty, long).count() == 0
 
 
