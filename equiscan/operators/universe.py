@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.functions import TRAILER_PREFIX, counted_symbol, trim_ws
@@ -132,6 +132,27 @@ def unmatched_index_members(master: DataFrame, members: DataFrame) -> DataFrame:
             .groupBy("symbol").agg(F.min("raw_symbol").alias("raw_symbol")))
 
 
+def membership_history(members: DataFrame, pages: DataFrame, master: DataFrame) -> DataFrame:
+    """When each symbol was an index member, from all saved pages of the member list.
+
+    ``members`` has the ``page_id`` and dashed ``symbol`` of every page, ``pages`` when each was
+    fetched.  Pages without members end no membership.  Of pages fetched at the same time the
+    one with the largest id counts.  ``valid_to`` is when the first later page left the symbol
+    out, NULL while it is listed.
+    """
+    listed = members.select("page_id", "symbol").distinct()
+    dated = pages.where("fetched_at IS NOT NULL").join(listed, "page_id", "left_semi")
+    counted = dated.groupBy("fetched_at").agg(F.max("page_id").alias("page_id"))
+    numbered = with_global_rank(counted, [F.col("fetched_at").asc()], "page_no")
+    run = F.col("page_no") - F.row_number().over(Window.partitionBy("symbol").orderBy("page_no"))
+    runs = (listed.join(numbered, "page_id").withColumn("run", run).groupBy("symbol", "run")
+            .agg(F.min("fetched_at").alias("valid_from"), (F.max("page_no") + 1).alias("page_no")))
+    after = numbered.select("page_no", F.col("fetched_at").alias("valid_to"))
+    stocks = master.select(F.col("ticker").alias("symbol"), F.col("stock_id").cast("bigint"))
+    return (runs.join(after, "page_no", "left").join(stocks, "symbol", "left")
+            .select("symbol", "valid_from", "valid_to", "stock_id"))
+
+
 def ticker_universe(master: DataFrame) -> DataFrame:
     """Non-NULL master tickers with their 1-based alphabetical position."""
     tickers = master.where(F.col("ticker").isNotNull()).select("stock_id", "ticker")
