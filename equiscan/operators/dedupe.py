@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from equiscan.sources.landed import PRICE_START, clean_prices, parse_period_end
 from equiscan.functions import normalize_ticker
+from equiscan.operators.spreading import is_long
 
 BAR_VALUES = ("price_close", "price_high", "price_low")
+DELIVERY_PARTS = 16
 
 
 def latest_bar(bars: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,6 +39,19 @@ def latest_bar(bars: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "_bar.batch_id", "_bar.fetched_at", *[f"_bar.{c}" for c in BAR_VALUES]))
 
 
+def spread_latest_bar(bars: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """``latest_bar`` over ``tasks`` tasks, its result dealt by the first key.
+
+    Each key's deliveries are first reduced in up to ``DELIVERY_PARTS`` places, so a key that
+    was fetched very often does not land whole in one task.
+    """
+    if not is_long(bars, tasks):
+        return latest_bar(bars, keys)
+    part = F.pmod(F.xxhash64("fetched_at", "batch_id"), F.lit(DELIVERY_PARTS))
+    dealt = bars.withColumn("_part", part).repartition(tasks, *keys, "_part")
+    return latest_bar(latest_bar(dealt, [*keys, "_part"]).repartition(tasks, keys[0]), keys)
+
+
 def dedupe_price_bars(raw_bars: DataFrame, start: dt.date = PRICE_START) -> DataFrame:
     """One bar per (normalised ticker, price_date) from ``start``, NaN as NULL."""
     bars = clean_prices(raw_bars.where(F.col("price_date") >= F.lit(start)))

@@ -1,10 +1,10 @@
 """Daily price ingestion: landed bars to the stored ``stock_data`` table.
 
 Plan: scan (date filter and column pruning pushed into Parquet) -> ticker
-normalisation and NaN cleaning -> join to the master (broadcast when the
-master is small) -> map-side partial dedupe -> exchange on
-(stock_id, price_date) -> final dedupe -> exchange on stock_id -> sorted
-windows for delta, RSI and the 52-week high -> rounding to storage types.
+normalisation and NaN cleaning -> broadcast join to the master's keys ->
+dedupe per (stock_id, price_date) -> exchange on stock_id, over as many tasks
+as the landed rows need -> sorted windows for delta, RSI and the 52-week high
+-> rounding to storage types.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiscan.operators.dedupe import BAR_VALUES, latest_bar
+from equiscan.operators.dedupe import BAR_VALUES, spread_latest_bar
 from equiscan.operators.indicators import (
     HIGH_WINDOW, RSI_PERIOD, gain, with_price_delta, with_rolling_high, with_rsi,
     with_ewm_mean)
 from equiscan.operators.quality import PRICE_LIMIT, too_large
+from equiscan.operators.spreading import tasks_for
 from equiscan.schemas import STOCK_DATA
 from equiscan.sources.landed import (
     PRICE_START, clean_prices, master_keys, read_landed, read_master)
@@ -38,8 +39,9 @@ def price_series(raw_bars: DataFrame, master: DataFrame,
     bars = clean_prices(raw_bars.where(F.col("price_date") >= F.lit(start))
                         .where(~too_large(PRICE_LIMIT, *BAR_VALUES))
                         .select("ticker", "price_date", "batch_id", "fetched_at", *BAR_VALUES))
-    bars = bars.join(master_keys(master), "ticker", "inner")
-    return latest_bar(bars, ["stock_id", "price_date"])
+    # One short row a stock: sent to every task, so that bars are not sorted by ticker.
+    bars = bars.join(F.broadcast(master_keys(master)), "ticker", "inner")
+    return spread_latest_bar(bars, ["stock_id", "price_date"], tasks_for(raw_bars))
 
 
 def load_series(spark: SparkSession, tables_dir: str,

@@ -18,6 +18,7 @@ from equiscan.functions import (
 from equiscan.operators.quality import AS_OF, PERIOD_END, incomplete_period
 from equiscan.operators.indicators import series_window, with_rolling_high
 from equiscan.operators.ranking import with_global_rank
+from equiscan.operators.spreading import spread, tasks_for
 from equiscan.plans.tables import StoredTables, drop_missing_highs, loaded_tables, screen_tables
 from equiscan.sources.html import current_members
 from equiscan.sources.landed import read_landed
@@ -160,6 +161,11 @@ def screen_latest_fiscal_year(spark: SparkSession, tables_dir: str, as_of: dt.da
         "rsi", "dip_pct", "rank")
 
 
+def by_date(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    """Screen rows of many dates dealt by date, over as many tasks as the landed bars need."""
+    return spread(rows, tasks_for(read_landed(spark, tables_dir, "price_bars")), "price_date")
+
+
 def screen_history(spark: SparkSession, tables_dir: str, period_type: str = PERIOD_TYPE,
                    period_end: dt.date = PERIOD_END, min_price: float = MIN_PRICE) -> DataFrame:
     """The screen on every trading date, ranked within each date.
@@ -172,6 +178,7 @@ def screen_history(spark: SparkSession, tables_dir: str, period_type: str = PERI
     income = tables.income.where((F.col("period_type") == F.lit(period_type))
                                  & (F.col("period_end") == F.lit(period_end)))
     rows = screen_frame(tables.stock_data, income, tables.master, min_price)
+    rows = by_date(spark, tables_dir, rows)
     w = Window.partitionBy("price_date").orderBy(*screen_order())
     return rows.select("price_date", "ticker", "rsi", "rsi_level", "dip_pct",
                        F.row_number().over(w).cast("int").alias("screen_rank"))
@@ -221,11 +228,12 @@ def screen_forward_returns(spark: SparkSession, tables_dir: str,
     date gets the percent change of its close ``h`` stored rows later, for
     each horizon ``h``, and its rank within that date's screen.
     """
-    rows = forward_candidates(spark, tables_dir, horizons, period_type, period_end, min_price)
+    rows = by_date(spark, tables_dir, forward_candidates(
+        spark, tables_dir, horizons, period_type, period_end, min_price))
     names = [f"return_{h}d" for h in horizons]
-    by_date = Window.partitionBy("price_date").orderBy(*screen_order())
+    w = Window.partitionBy("price_date").orderBy(*screen_order())
     return rows.select("price_date", "ticker",
-                       F.row_number().over(by_date).cast("int").alias("screen_rank"),
+                       F.row_number().over(w).cast("int").alias("screen_rank"),
                        "rsi", "rsi_level", "dip_pct", "price_close", *names)
 
 
@@ -305,15 +313,15 @@ def screen_drawdown_after_pick(spark: SparkSession, tables_dir: str,
         bars = with_min_ahead(bars, "price_close", h, m)
     income = tables.income.where((F.col("period_type") == F.lit(period_type))
                                  & (F.col("period_end") == F.lit(period_end)))
-    rows = screen_frame(bars, income, tables.master, min_price, carry=tuple(mins))
-    by_date = Window.partitionBy("price_date").orderBy(*screen_order())
+    rows = by_date(spark, tables_dir, screen_frame(bars, income, tables.master, min_price, carry=tuple(mins)))
+    w = Window.partitionBy("price_date").orderBy(*screen_order())
     now = F.col("price_close")
     drops = [F.when(F.col(m).isNotNull(), F.try_multiply(
                  F.try_divide((F.least(F.col(m), now) - now).cast("double"), now.cast("double")),
                  F.lit(100.0))).alias(f"drawdown_{h}d")
              for h, m in zip(horizons, mins)]
     return rows.select("price_date", "ticker",
-                       F.row_number().over(by_date).cast("int").alias("screen_rank"),
+                       F.row_number().over(w).cast("int").alias("screen_rank"),
                        "rsi_level", "price_close", *mins, *drops)
 
 
