@@ -1,7 +1,7 @@
 """Income ingestion: landed statement line items to ``stock_income_data``.
 
 Plan: scan -> ticker normalisation, NaN cleaning and period-end parsing ->
-join to the master (broadcast when small) -> conditional aggregate per
+broadcast join to the master's keys -> conditional aggregate per
 statement column (``source_seq``) with a map-side partial step -> first
 column per (stock_id, period_type, period_end) -> rounding -> write.
 """
@@ -16,6 +16,7 @@ from equiscan.operators.dedupe import first_statement
 from equiscan.operators.quality import AMOUNT_LIMIT, too_large
 from equiscan.operators.reshape import NET_INCOME_ITEM, REVENUE_ITEM
 from equiscan.operators.reshape import statement_transpose as transpose
+from equiscan.operators.spreading import spread, tasks_for
 from equiscan.schemas import REQUIRED_COLUMNS, STOCK_INCOME_DATA, conform_to_schema
 from equiscan.session import job_dir
 from equiscan.sources.landed import (
@@ -50,7 +51,9 @@ def compute_income_data(spark: SparkSession, tables_dir: str,
                         raw_items: DataFrame | None = None) -> DataFrame:
     """``stock_income_data`` computed from the landed statements (not written)."""
     read = read_statements(spark, tables_dir, master, raw_items)
-    return income_rows(statement_columns(read.rows))
+    tasks = tasks_for(read_landed(spark, tables_dir, "income_statements") if raw_items is None else raw_items)
+    columns = statement_columns(spread(read.rows, tasks, "source_seq"))
+    return income_rows(spread(columns, tasks, "stock_id"))
 
 
 def read_statements(spark: SparkSession, tables_dir: str, master: DataFrame | None = None,
@@ -64,7 +67,7 @@ def read_statements(spark: SparkSession, tables_dir: str, master: DataFrame | No
     date, _ = parse_period_end("period_end")
     known = (raw_items.withColumns({"ticker": normalize_ticker("ticker"),
                                     "value": nan_to_null("value"), "_date": date})
-             .join(master_keys(master), "ticker", "inner"))
+             .join(F.broadcast(master_keys(master)), "ticker", "inner"))
     rows = (known.where(F.col("_date").isNotNull())
             .select("stock_id", "ticker", "period_type", F.col("_date").alias("period_end"),
                     "line_item", "value", "source_seq", "batch_id"))

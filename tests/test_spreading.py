@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from equiscan.operators import spreading
+from equiscan.plans.income import compute_income_data
 from equiscan.plans.incremental import merge_price_rows, publish_price_tables
 from equiscan.plans.prices import compute_stock_data, price_series
 from equiscan.plans.screen import screen_history
@@ -13,6 +14,14 @@ from equiscan.store import TableStore
 from frames import assert_same_rows
 
 
+def test_statements_follow_their_rows(spark, sf001, monkeypatch):
+    want = compute_income_data(spark, sf001).toPandas()
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", read_landed(spark, sf001, "income_statements").count() // 20)
+    got = compute_income_data(spark, sf001)
+    assert got.rdd.getNumPartitions() >= 20
+    assert_same_rows(got.toPandas(), want)
+
+
 def test_tasks_follow_the_rows(spark, sf001, store_root, monkeypatch):
     bars, master = read_landed(spark, sf001, "price_bars"), read_master(spark, sf001)
     data, history = compute_stock_data(spark, sf001).toPandas(), screen_history(spark, sf001).toPandas()
