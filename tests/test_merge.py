@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from equiscan.plans.incremental import merge_price_rows, publish_price_tables, replayed_stocks
+from equiscan.plans.incremental import merge_price_rows, price_merge_writes, publish_price_tables, replayed_stocks
 from equiscan.plans.prices import compute_stock_data, price_series
 from equiscan.plans.rebuild import publish_database
 from equiscan.plans.reports import price_snapshot, stored_snapshot
@@ -58,6 +58,18 @@ def test_a_merge_replays_only_corrected_stocks(spark, master, store_root):
         k: (r.last_date, r.deltas, r.bars, r.highs) for k, r in whole.items()}
 
 
+def test_a_merge_copies_bars_of_stocks_without_new_ones(spark, master, store_root):
+    old = bars(spark, [(f"T{i}", day, 50.0 + day, 1) for i in range(3) for day in range(20)])
+    store = TableStore(spark, store_root)
+    publish_price_tables(store, price_series(old, master))
+    rows = price_merge_writes(store, bars(spark, [("T0", 5, 9.0, 2), ("T3", 5, 8.0, 2)]), master)["price_series"].df
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Aggregate")  # only one side of the union is grouped
+    got = {(r.stock_id, r.price_date): r.price_close for r in rows.collect()}
+    assert len(got) == rows.count() == 61
+    assert got[0, FIRST + dt.timedelta(days=5)] == 9.0 and got[1, FIRST + dt.timedelta(days=5)] == 55.0
+
+
 def test_merges_equal_a_reload_for_several_cutoffs(spark, sf001, tmp_path):
     landed, master = read_landed(spark, sf001, "price_bars"), read_master(spark, sf001)
     want = compute_stock_data(spark, sf001).toPandas()
