@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from equiscan.operators import spreading
+from equiscan.operators.changes import table_changes
 from equiscan.plans.income import compute_income_data
 from equiscan.plans.incremental import merge_price_rows, publish_price_tables
 from equiscan.plans.prices import compute_stock_data, price_series
@@ -35,3 +36,14 @@ def test_tasks_follow_the_rows(spark, sf001, store_root, monkeypatch):
     publish_price_tables(store, price_series(bars.where(part == 0), master))
     merge_price_rows(store, bars.where(part == 1), master)
     assert_same_rows(store.read("stock_data").toPandas(), data)
+
+
+def test_changes_follow_the_rows(spark, monkeypatch):
+    after = spark.range(200).select("id", (F.col("id") % 7).alias("value"))
+    before = after.where("id < 190").withColumn("value", F.when(F.col("id") < 5, -1).otherwise(F.col("value")))
+    want = table_changes(before, after, ["id"]).toPandas()
+    assert want["change"].value_counts().to_dict() == {"insert": 10, "update": 5}
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    got = table_changes(before, after, ["id"])
+    assert got.rdd.getNumPartitions() == 20
+    assert_same_rows(got.toPandas(), want)
